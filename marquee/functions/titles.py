@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +20,15 @@ _S = f"[{_BLANKS}]"
 
 # Patterns and replacements that give a reported title its lookup form, in the order they apply.
 # Each must change the first match only, so each is tied to the start or the end of the text.
-_CLEANING = (
+_SUFFIX_STEPS = (
     # An edition word and all that follows it.
     (rf"{_S}*(?:{'|'.join(REISSUE_WORDS + PREMIUM_WORDS)})[^\n]*\z", ""),
     # '25th Anniversary', '25 Year Anniversary' and all that follows.
     (rf"{_S}*\d+(?:{_S}*(?:th|st|nd|rd))?{_S}*(?:Year{_S}*)?{ANNIVERSARY_WORD}[^\n]*\z", ""),
     # A closing remark in brackets. A title that is in brackets as a whole is put back.
     (rf"\A(\([^\n]*\))\z|{_S}*\([^)]*\)\z", "$1"),
+)
+_TIDYING_STEPS = (
     # The first character that is no word character, white space, hyphen, colon or apostrophe.
     (rf"\A([\w{_BLANKS}\-:']*+)(?s:.)", "$1 "),
     # The first run of white space.
@@ -32,11 +38,24 @@ _CLEANING = (
 )
 
 
+def _replaced(text: Column, steps: Iterable[tuple[str, str]]) -> Column:
+    for pattern, replacement in steps:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def lookup_title(title: Column) -> Column:
-    """A reported title in lower case, without edition, anniversary, bracket and year suffixes."""
-    for pattern, replacement in _CLEANING:
-        title = F.regexp_replace(title, pattern, replacement)
-    return F.lower(F.trim(title))
+    """A reported title in lower case, without edition, anniversary, bracket and year suffixes.
+
+    Most titles have nothing to clean. Cheap tests let them skip the steps that cannot apply.
+    """
+    words = (*REISSUE_WORDS, *PREMIUM_WORDS, ANNIVERSARY_WORD)
+    has_suffix = reduce(or_, map(title.contains, words), title.endswith(")"))
+    is_untidy = ~title.rlike(r"\A[a-zA-Z :'-]*+\z") | title.contains("  ")
+    base = F.when(has_suffix, _replaced(title, _SUFFIX_STEPS)).otherwise(title)
+    cleaned = F.when(has_suffix | is_untidy, _replaced(base, _TIDYING_STEPS)).otherwise(title)
+    # Written so that the null test which a join infers looks at the title without cleaning it.
+    return F.when(title.isNotNull(), F.coalesce(F.lower(F.trim(cleaned)), F.lit("")))
 
 
 def movie_title(title: Column) -> Column:

@@ -51,6 +51,8 @@ def daily_series(staged: DataFrame, movies: DataFrame, title: str | None) -> Dat
         .join(_titled(movies, title), "clean_title")
         .withColumn("revenue_per_theater", revenue_per_theater())
         .select("title", "revenue_date", "revenue", "theaters", "revenue_per_theater")
+        # The sort samples its input first. Behind a shuffle, that does not repeat the scan.
+        .hint("rebalance")
         .orderBy("revenue_date")
     )
 

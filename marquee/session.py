@@ -13,6 +13,8 @@ SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Recording a Python call site for every column slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
