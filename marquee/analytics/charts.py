@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import monday_of
 from marquee.functions.numbers import ratio, total
+from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import top, with_rank
 from marquee.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def daily_leaders(staged: DataFrame, limit: int = 10) -> DataFrame:
         (F.col("rival_revenue") == F.col("revenue")) & (F.col("rival") <= F.col("id"))
     )
     previous = (
-        rivals.join(own, "revenue_date")
+        join_skewed(rivals, own, ["revenue_date"])
         .where(not_behind)
         .groupBy("revenue_date", "id")
         .agg(F.count("*").alias("previous_position"))

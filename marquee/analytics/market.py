@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.classes import distributor_category
 from marquee.functions.dates import fiscal_quarter, fiscal_year, in_calendar, is_weekend
 from marquee.functions.numbers import or_zero, ratio, total
+from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import top
 
 # A year of whole weeks, so that like weekdays are compared.
@@ -29,10 +30,11 @@ def fiscal_totals(staged: DataFrame, distributors: DataFrame) -> DataFrame:
             total("revenue").alias("revenue"),
             total(F.when(is_weekend(day), F.col("revenue"))).alias("weekend_revenue"),
         )
-        .join(distributors.select("distributor", "distributor_category"), "distributor", "left")
-        .fillna({"distributor_category": "Unknown"})
     )
-    totals = releases.rollup(*groups).agg(
+    classed = join_skewed(releases, distributors, ["distributor"], "left").fillna(
+        {"distributor_category": "Unknown"}
+    )
+    totals = classed.rollup(*groups).agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
         or_zero(total("revenue")).alias("revenue"),
         or_zero(total("weekend_revenue")).alias("weekend_revenue"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.documents import listed_names
 from marquee.functions.numbers import or_zero, total
+from marquee.operators.joins import join_skewed
 from marquee.plans.daily import with_gross
 from marquee.sources.scratch import materialize
 
@@ -90,7 +91,7 @@ def influence(movies: DataFrame, steps: int = 20) -> DataFrame:
     scores = people.select("person", F.lit(1.0).alias("influence"))
     for step in range(1, steps + 1):
         scores = (
-            links.join(scores, "person")
+            join_skewed(links, scores, ["person"])
             .select("person", received.alias("received"))
             .groupBy("person")
             .agg((1 - DAMPING + DAMPING * F.sum("received")).alias("influence"))

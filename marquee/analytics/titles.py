@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import or_zero, ratio, total
 from marquee.functions.titles import showing_kind
+from marquee.operators.joins import join_alike, join_skewed
 from marquee.operators.ordering import cumulative_counts, median
-from marquee.operators.keyed import join_alike
 from marquee.plans.daily import with_gross
 from marquee.plans.weekly import WEEK
 from marquee.sources.scratch import materialize
@@ -45,7 +45,7 @@ def separate_runs(staged: DataFrame) -> DataFrame:
     )
     run = ["clean_title", "run_number"]
     takings = (
-        releases.join(spans.select(*run, "span"), ["clean_title", "span"])
+        join_skewed(releases, spans.select(*run, "span"), ["clean_title", "span"])
         .groupBy(run)
         .agg(F.count_distinct("id").alias("release_count"), total("revenue").alias("revenue"))
     )
@@ -64,9 +64,9 @@ def revenue_by_showing(staged: DataFrame) -> DataFrame:
         return or_zero(total(F.when(F.col("kind").isin(*kinds), F.col("revenue"))))
 
     whole = total("revenue")
+    is_extra = (F.col("kind") != "standard") & (F.col("clean_title") != "")
     return (
-        staged.where(F.col("clean_title") != "")
-        .groupBy("clean_title", "original_title", "id")
+        staged.groupBy("clean_title", "original_title", "id")
         .agg(whole.alias("revenue"))
         .withColumn("kind", showing_kind(F.col("original_title")))
         .groupBy("clean_title")
@@ -74,7 +74,7 @@ def revenue_by_showing(staged: DataFrame) -> DataFrame:
             F.count_distinct("id").alias("release_count"),
             *[of_kind(kind).alias(f"{kind}_revenue") for kind in ("standard", "reissue", "premium")],
             F.when(whole > 0, ratio(of_kind("reissue", "premium"), whole)).alias("extra_share"),
-            F.bool_or(F.col("kind") != "standard").alias("has_extras"),
+            F.bool_or(is_extra).alias("has_extras"),
         )
         .where("has_extras")
         .drop("has_extras")

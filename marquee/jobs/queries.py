@@ -17,6 +17,7 @@ from marquee.jobs import enrichment, incremental, ingest, marts, refresh, stagin
 from marquee.jobs.schema_sync import upsert_with_schema
 from marquee.operators.keyed import latest
 from marquee.plans import daily
+from marquee.plans.dimensions import movie_dimension
 from marquee.plans.enrichment import REFRESH_DAYS, classify, title_list
 from marquee.plans.models import Models
 from marquee.plans.staging import ROW_KEY
@@ -157,7 +158,8 @@ def staging_job(
 ) -> DataFrame:
     """Stage the raw revenue, enrich the due titles, and return what became of each title."""
     warehouse = Warehouse.scratch(spark).adopt(folder)
-    refresh.stage_and_enrich(warehouse, run_time, refresh_days=refresh_days)
+    staging.rebuild_staging(warehouse.raw_revenues.read(), warehouse, run_time)
+    refresh.enrich(warehouse, run_time, refresh_days=refresh_days)
     return warehouse.enrichment_run.read().select(schemas.ENRICHMENT_RUN.names)
 
 
@@ -210,7 +212,7 @@ def daily_fact_incremental(
 ) -> DataFrame:
     """Bring the daily fact of `last_run` up to date and return the rows that change."""
     warehouse, loaded = _with_stale_fact(spark, folder, "daily_fact", last_run, run_time)
-    return incremental.update_daily_fact(loaded, warehouse, run_time)
+    return incremental.update_daily_fact(loaded, warehouse.dim_movies.read(), warehouse, run_time)
 
 
 def weekly_fact_incremental(
@@ -222,9 +224,9 @@ def weekly_fact_incremental(
     """Apply new revenue and the answers to the weekly fact of `last_run`; return what changes."""
     warehouse, loaded = _with_stale_fact(spark, folder, "weekly_fact", last_run, run_time)
     answers = classify(read_input(spark, folder, "lookup_responses"))
-    refetched = enrichment.upsert_documents(answers, warehouse)
-    marts.build_marts(warehouse, run_time, only="dim_movies")
-    return incremental.update_weekly_fact(loaded, refetched, warehouse, run_time)
+    enrichment.upsert_documents(answers, warehouse)
+    movies = materialize(movie_dimension(warehouse.movie_documents.read()))
+    return incremental.update_weekly_fact(loaded, movies, warehouse, run_time)
 
 
 def full_refresh_job(
@@ -232,5 +234,16 @@ def full_refresh_job(
 ) -> DataFrame:
     """Run the whole night, from source to marts, and return the weekly fact."""
     warehouse = Warehouse.scratch(spark).adopt(folder)
-    refresh.full_refresh(read_input(spark, folder, "revenue_feed"), warehouse, run_time)
+    refresh.refresh(read_input(spark, folder, "revenue_feed"), warehouse, run_time)
+    return warehouse.weekly_fact.read().select(schemas.WEEKLY_FACT.names)
+
+
+def incremental_refresh_job(
+    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Run the night on marts that already exist, redoing only what changed; return the weekly fact."""
+    warehouse = Warehouse.scratch(spark).adopt(folder)
+    refresh.set_up(warehouse, run_time)
+    feed = read_input(spark, folder, "revenue_feed")
+    refresh.refresh(feed, warehouse, run_time, incremental=True)
     return warehouse.weekly_fact.read().select(schemas.WEEKLY_FACT.names)

@@ -23,11 +23,13 @@ def answered_titles(answers: DataFrame, movies: DataFrame) -> DataFrame:
     """Each title that was answered with a stored movie: the newest answer and the earliest time."""
     return (
         answers.where((F.col("outcome") == "found") & F.col("clean_title").isNotNull())
-        .join(movies, "imdb_id", "left_semi")
+        .groupBy("clean_title", "imdb_id")
+        .agg(F.max(F.struct(*ANSWER_ORDER)).alias("newest"), F.min("requested_at").alias("first"))
+        .join(movies.select("imdb_id"), "imdb_id")
         .groupBy("clean_title")
         .agg(
-            F.max_by("imdb_id", F.struct(*ANSWER_ORDER)).alias("answered_imdb_id"),
-            F.min("requested_at").alias("first_answered_at"),
+            F.max_by("imdb_id", "newest").alias("answered_imdb_id"),
+            F.min("first").alias("first_answered_at"),
         )
     )
 

@@ -9,6 +9,7 @@ from marquee.functions.classes import distributor_category
 from marquee.functions.numbers import total
 from marquee.functions.titles import spelling_form
 from marquee.operators.components import component_roots
+from marquee.operators.joins import join_skewed
 from marquee.sources.scratch import materialize
 
 
@@ -45,10 +46,10 @@ def release_groups(staged: DataFrame, movies: DataFrame, answers: DataFrame) ->
     )
     alone = {"release_count": 1, "title_count": 0, "movie_count": 0}
     return (
-        nodes.where(kind == "release")
-        .join(groups, "root", "left")
+        join_skewed(nodes.where(kind == "release"), groups, ["root"], "left")
         .fillna(alone)
-        .select(F.col("member").alias("id"), F.coalesce("group_id", "member").alias("group_id"), *alone)
+        .withColumns({"id": F.col("member"), "group_id": F.coalesce("group_id", "member")})
+        .select("id", "group_id", *alone)
     )
 
 
@@ -63,6 +64,6 @@ def distributor_spellings(distributors: DataFrame) -> DataFrame:
         distributor_category(merged).alias("merged_category"),
     )
     changes = F.col("merged_category") != F.col("distributor_category")
-    return names.join(groups, "form").select(
+    return join_skewed(names, groups, ["form"]).select(
         "distributor", *groups.drop("form").columns, changes.alias("category_changes")
     )

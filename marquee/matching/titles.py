@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import or_zero, total
 from marquee.functions.titles import bare_title
 from marquee.operators.edit_distance import near_texts
+from marquee.operators.joins import join_skewed
 from marquee.sources.scratch import materialize
 
 
@@ -25,11 +26,9 @@ def unmatched(staged: DataFrame, movies: DataFrame) -> DataFrame:
         .when(F.isnull("candidate_imdb_id"), "no_movie")
         .otherwise("punctuation")
     )
-    return (
-        _without_movie(titles, movies)
-        .select("*", bare)
-        .join(lookalikes, "bare", "left")
-        .select(*titles.columns, reason.alias("reason"), "candidate_imdb_id")
+    missing = _without_movie(titles, movies).select("*", bare)
+    return join_skewed(missing, lookalikes, ["bare"], "left").select(
+        *titles.columns, reason.alias("reason"), "candidate_imdb_id"
     )
 
 
@@ -127,7 +126,7 @@ def with_nearest_movie(releases: DataFrame, movies: DataFrame) -> DataFrame:
             F.col("best.days").alias("days_from_release"),
         )
     )
-    return releases.join(choices, key)
+    return join_skewed(releases, choices, key)
 
 
 def assigned_releases(staged: DataFrame, movies: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_skewed
 from marquee.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def _distinct(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour."""
-    return edges.join(_least_neighbours(edges, "low"), "low", "left").select(
+    return join_skewed(edges, _least_neighbours(edges, "low"), ["low"], "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 
@@ -31,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other lesser neighbours to its least neighbour."""
     moves = F.col("low") != F.col("least")
-    return edges.join(_least_neighbours(edges, "high"), "high").select(
+    return join_skewed(edges, _least_neighbours(edges, "high"), ["high"]).select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
         (moves | F.col("moved")).alias("moved"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_alike
+
 
 def latest(rows: DataFrame, key: Sequence[str], rank: Sequence[str], *also: Column) -> DataFrame:
     """One row per key: the greatest by the `rank` columns in turn, null lowest.
@@ -19,13 +21,6 @@ def latest(rows: DataFrame, key: Sequence[str], rank: Sequence[str], *also: Colu
     return winners.select("*", "_winner.*").drop("_winner")
 
 
-def join_alike(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns."""
-    renamed = {name: f"_right_{name}" for name in on}
-    alike = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), alike, how).drop(*renamed.values())
-
-
 def upserted(current: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """`current` with the rows of `batch`, one per key, in place of those with the same key."""
     kept = join_alike(current, batch.select(*key), key, "left_anti")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.keyed import join_alike
+from marquee.operators.joins import join_alike
 from marquee.sources.scratch import materialize
 
 # The number of rows above which a group is spread over several tasks.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions.keys import date_key, surrogate_key
 from marquee.functions.numbers import ratio, relative_change, relative_drop, total
+from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import CROWDED_ABOVE, along_series, crowded_groups
 from marquee.plans.staging import ROW_KEY
 from marquee.sources.scratch import materialize
@@ -23,13 +24,21 @@ def revenue_per_theater() -> Column:
 def linked_revenue(staged: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows of the daily fact: each staged row once per movie of its title, or once with none."""
     links = movies.select("clean_title", "movie_key", "released_date")
-    return staged.join(links, "clean_title", "left")
+    return join_skewed(staged, links, ["clean_title"], "left")
 
 
 def with_gross(movies: DataFrame, staged: DataFrame) -> DataFrame:
     """Add `gross`, each movie's revenue in the daily fact; null if there is nothing to add."""
     by_title = staged.groupBy("clean_title").agg(total("revenue").alias("gross"))
-    return movies.join(by_title, "clean_title", "left")
+    return join_skewed(movies, by_title, ["clean_title"], "left")
+
+
+def _crowded_movies(staged: DataFrame, movies: DataFrame, above: int) -> DataFrame | None:
+    titles = crowded_groups(staged, ["clean_title"], above)
+    if titles is None:
+        return None
+    keys = materialize(movies.join(titles, "clean_title").select("movie_key"))
+    return None if keys.isEmpty() else keys
 
 
 def daily_fact(
@@ -42,9 +51,7 @@ def daily_fact(
     `crowded_above` rows are counted first and spread over many tasks; `staged` is read twice and
     should be a stored table.
     """
-    crowded = crowded_groups(staged, ["clean_title"], crowded_above)
-    if crowded is not None:
-        crowded = materialize(movies.join(crowded, "clean_title").select("movie_key"))
+    crowded = _crowded_movies(staged, movies, crowded_above)
     rows = linked_revenue(staged, movies).select(
         *ROW_KEY,
         "movie_key",

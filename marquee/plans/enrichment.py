@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions.documents import json_object
 from marquee.operators.columns import computed_once, fitted_to
+from marquee.operators.joins import join_skewed
 from marquee.operators.keyed import latest
 from marquee.operators.ordering import CROWDED_ABOVE, along_series, crowded_groups, in_order
 from marquee.plans.dimensions import with_movie_fields
@@ -56,6 +57,11 @@ def due_titles(titles: DataFrame, today: date, refresh_days: int = REFRESH_DAYS)
     return in_order(due, [F.desc("max_date"), F.asc_nulls_last("clean_title")]).drop("group_size")
 
 
+def recent_responses(responses: DataFrame, today: date, refresh_days: int) -> DataFrame:
+    """The answers that are too recent for their title to be due again."""
+    return responses.where(_request_day() >= today - timedelta(days=refresh_days))
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add each answer's `outcome` (found, not_found, quota or failed) and the found `imdb_id`."""
     status, answer = F.col("http_status"), F.col("answer")
@@ -171,7 +177,7 @@ def lookup_state(requests: DataFrame) -> DataFrame:
         .agg(F.max(moment).alias("success"), F.max_by("imdb_id", moment).alias("found_id"))
     )
     return (
-        attempts.join(successes, "clean_title", "left")
+        join_skewed(attempts, successes, ["clean_title"], "left")
         .groupBy("clean_title", "found_id")
         .agg(
             F.count("*").alias("attempts"),
@@ -184,6 +190,23 @@ def lookup_state(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_hour() -> Column:
+    """The start of the clock hour in which a request was sent."""
+    hours = F.make_dt_interval(F.lit(0), F.hour("requested_at"))
+    return (_request_day().cast("timestamp_ntz") + hours).alias("hour_start")
+
+
+def hourly_health(requests: DataFrame) -> DataFrame:
+    """Per hour among `outcomes`: requests by outcome, the failure rate and the first quota answer."""
+    outcome = F.col("outcome")
+    return requests.groupBy(request_hour()).agg(
+        F.count("*").alias("requests"),
+        *[F.count_if(outcome == name).alias(name) for name in ("found", *ERROR_OUTCOMES, "quota")],
+        (F.count_if(outcome == "failed") / F.count("*")).alias("failure_rate"),
+        F.min(F.when(outcome == "quota", F.col("requested_at"))).alias("first_quota_at"),
+    )
+
+
 def movie_versions(
     documents: DataFrame, answers: DataFrame, crowded_above: int = CROWDED_ABOVE
 ) -> DataFrame:

@@ -6,13 +6,16 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee import schemas
+from marquee.functions.titles import movie_title
 from marquee.plans.daily import daily_fact, linked_revenue
 from marquee.plans.dimensions import date_dimension, distributor_dimension, movie_dimension
 from marquee.plans.staging import stage
 from marquee.plans.weekly import weekly_fact, weekly_rollup
+from marquee.session import side_by_side
 from marquee.sources.inputs import INPUT_SCHEMAS, read_input
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
@@ -101,3 +104,24 @@ class Models:
             schemas.WEEKLY_FACT,
             lambda: weekly_fact(weekly_rollup(self.staged, self.movies)),
         )
+
+    def marts(self, *names: str) -> dict[str, DataFrame]:
+        """The named dimensions and facts, or all five, by table name."""
+        getters = {
+            "dim_dates": lambda: self.dates,
+            "dim_distributors": lambda: self.distributors,
+            "dim_movies": lambda: self.movies,
+            "daily_fact": lambda: self.daily,
+            "weekly_fact": lambda: self.weekly,
+        }
+        wanted = names or tuple(getters)
+        side_by_side(self._spark, lambda: self.staged, lambda: self.movies)
+        return dict(zip(wanted, side_by_side(self._spark, *map(getters.get, wanted)), strict=True))
+
+    def of_title(self, title: str | None) -> Models:
+        """These models with only the movies of one title and the staged rows that match them."""
+        narrowed = Models(self._spark, self._folder)
+        narrowed.movies = materialize(self.movies.where(F.col("title") == F.lit(title)))
+        wanted = movie_title(F.lit(title).cast("string"))
+        narrowed.staged = self.staged.where(F.col("clean_title") == wanted)
+        return narrowed

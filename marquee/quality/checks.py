@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.operators.joins import join_skewed
 from marquee.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -111,7 +112,7 @@ def failing_rows(check: Check, tables: Tables) -> DataFrame:
     rows = tables[check.table]
     if check.rule in _ROW_RULES:
         return rows.where(_ROW_RULES[check.rule](check.column))
-    return rows.join(_failing_values(check, tables), check.column, "left_semi").select(rows.columns)
+    return join_skewed(rows, _failing_values(check, tables), [check.column], "left_semi")
 
 
 def store_failing_rows(check: Check, tables: Tables, warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from marquee.plans.models import Models
 from marquee.quality import checks, freshness, raw_audit, reconciliation
 from marquee.quality.checks import MART_CHECKS, Check
 from marquee.schemas import MONEY_TOTAL
+from marquee.session import side_by_side
 from marquee.sources.inputs import DEFAULT_RUN_TIME
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
@@ -29,21 +30,12 @@ _ROW_KEYS = {"daily_fact": "revenue_key", "weekly_fact": "weekly_revenue_key"}
 
 def quality_suite_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the declared column checks on the five marts and count the failures of each."""
-    models = Models(spark, folder, reuse=True)
-    tables = {
-        "dim_dates": models.dates,
-        "dim_distributors": models.distributors,
-        "dim_movies": models.movies,
-        "daily_fact": models.daily,
-        "weekly_fact": models.weekly,
-    }
-    return checks.run_checks(MART_CHECKS, tables)
+    return checks.run_checks(MART_CHECKS, Models(spark, folder, reuse=True).marts())
 
 
 def failing_fact_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """List the fact rows that fail a sign or key check, and store them whole under `target`."""
-    models = Models(spark, folder, reuse=True)
-    facts = {"daily_fact": models.daily, "weekly_fact": models.weekly}
+    facts = Models(spark, folder, reuse=True).marts(*_ROW_KEYS)
     store = Warehouse(spark, target) if target else Warehouse.scratch(spark)
 
     def listed(check: Check) -> DataFrame:
@@ -57,7 +49,8 @@ def failing_fact_rows(spark: SparkSession, folder: str, target: str | None = Non
             value.cast(MONEY_TOTAL).alias("bad_value"),
         )
 
-    return reduce(DataFrame.union, map(listed, CORRECTABLE_CHECKS))
+    extracts = [partial(listed, check) for check in CORRECTABLE_CHECKS]
+    return reduce(DataFrame.union, side_by_side(spark, *extracts))
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import read_decimal, read_int
+from marquee.operators.joins import join_skewed
 from marquee.operators.keyed import latest
 from marquee.operators.ordering import cumulative_counts, quantile
 from marquee.plans.staging import RAW_RANK, ROW_KEY, has_key
@@ -28,7 +29,7 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
         .otherwise("restated")
     )
     return (
-        keyed.join(counts.where(F.col("row_count") > 1), ROW_KEY)
+        join_skewed(keyed, counts.where(F.col("row_count") > 1), ROW_KEY)
         .select(*ROW_KEY, "row_count", "ingestion_timestamp", *_FIGURES)
         .distinct()
         .groupBy(*ROW_KEY, "row_count")

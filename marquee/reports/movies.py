@@ -1,4 +1,4 @@
-"""Reports on single movies. A title is always compared as a value, so it may hold quotes."""
+"""Reports on single movies. To report on one title, pass the models of `Models.of_title`."""
 
 from __future__ import annotations
 
@@ -7,26 +7,20 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import in_calendar
 from marquee.functions.numbers import ratio, total
+from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import in_order
 from marquee.plans.daily import revenue_per_theater
 from marquee.plans.weekly import WEEK
 
 
-def _titled(movies: DataFrame, title: str | None) -> DataFrame:
-    return movies.where(F.col("title") == F.lit(title))
-
-
 def numbered_titles(movies: DataFrame) -> DataFrame:
     """All distinct movie titles, numbered in order."""
     titles = movies.select("title").distinct()
     return in_order(titles, [F.asc_nulls_last("title")]).select("position", "title")
 
 
-def run_summaries(staged: DataFrame, movies: DataFrame, title: str | None = None) -> DataFrame:
-    """Total revenue, mean theaters and best day of every movie, or of those with one title."""
-    if title is not None:
-        movies = _titled(movies, title)
-        staged = staged.join(movies.select("clean_title").distinct(), "clean_title", "left_semi")
+def run_summaries(staged: DataFrame, movies: DataFrame) -> DataFrame:
+    """Total revenue, mean theaters and best day of each movie."""
     runs = staged.groupBy("clean_title").agg(
         total("revenue").alias("revenue"),
         F.sum("theaters").alias("theaters"),
@@ -34,7 +28,7 @@ def run_summaries(staged: DataFrame, movies: DataFrame, title: str | None = None
         F.max("revenue").alias("best_day"),
     )
     return (
-        runs.join(movies, "clean_title")
+        join_skewed(movies, runs, ["clean_title"])
         .groupBy("title", "year", "director", "imdb_rating", "released_date")
         .agg(
             total("revenue").alias("total_revenue"),
@@ -44,11 +38,11 @@ def run_summaries(staged: DataFrame, movies: DataFrame, title: str | None = None
     )
 
 
-def daily_series(staged: DataFrame, movies: DataFrame, title: str | None) -> DataFrame:
-    """One title's daily figures in date order."""
+def daily_series(staged: DataFrame, movies: DataFrame) -> DataFrame:
+    """The movies' daily figures in date order."""
     return (
         staged.where(in_calendar(F.col("revenue_date")))
-        .join(_titled(movies, title), "clean_title")
+        .join(movies, "clean_title")
         .withColumn("revenue_per_theater", revenue_per_theater())
         .select("title", "revenue_date", "revenue", "theaters", "revenue_per_theater")
         # The sort samples its input first. Behind a shuffle, that does not repeat the scan.
@@ -57,10 +51,10 @@ def daily_series(staged: DataFrame, movies: DataFrame, title: str | None) -> Dat
     )
 
 
-def weekly_series(weekly: DataFrame, movies: DataFrame, title: str | None) -> DataFrame:
-    """One title's weekly figures in week order."""
+def weekly_series(weekly: DataFrame, movies: DataFrame) -> DataFrame:
+    """The movies' weekly figures in week order."""
     return (
-        weekly.join(_titled(movies, title).select("movie_key", "title"), "movie_key")
+        weekly.join(movies.select("movie_key", "title"), "movie_key")
         .select(
             "title",
             *WEEK,

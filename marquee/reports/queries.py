@@ -77,23 +77,26 @@ def title_list(spark: SparkSession, folder: str) -> DataFrame:
 def movie_summary(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
     """Summarize the run of every movie, or of one title."""
     models = Models(spark, folder)
-    return movies.run_summaries(models.staged, models.movies, title)
+    if title is not None:
+        models = models.of_title(title)
+    return movies.run_summaries(models.staged, models.movies)
 
 
-def _chosen(models: Models, title: str | None) -> str | None:
+def _of_chosen_title(spark: SparkSession, folder: str, title: str | None) -> Models:
     if title is not None:
-        return title
+        return Models(spark, folder).of_title(title)
+    models = Models(spark, folder, reuse=True)
     best = rankings.top_titles(models.staged, models.movies, limit=1).first()
-    return best["title"] if best else None
+    return models.of_title(best["title"] if best else None)
 
 
 def movie_daily_series(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
     """Give the daily figures of one title, by default the highest-earning."""
-    models = Models(spark, folder)
-    return movies.daily_series(models.staged, models.movies, _chosen(models, title))
+    models = _of_chosen_title(spark, folder, title)
+    return movies.daily_series(models.staged, models.movies)
 
 
 def movie_weekly_series(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
     """Give the weekly figures of one title, by default the highest-earning."""
-    models = Models(spark, folder)
-    return movies.weekly_series(models.weekly, models.movies, _chosen(models, title))
+    models = _of_chosen_title(spark, folder, title)
+    return movies.weekly_series(models.weekly, models.movies)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import in_calendar
 from marquee.functions.numbers import ratio, total
+from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import top
 from marquee.plans.dimensions import movies_per_title
 
@@ -39,10 +40,9 @@ def top_titles(
     Movies with the same title are one entry, unless `merge_namesakes` is off.
     """
     entry = ["title"] if merge_namesakes else ["title", "imdb_id"]
+    takings = staged.groupBy(*per, "clean_title").agg(total("revenue").alias("revenue"))
     totals = (
-        staged.groupBy(*per, "clean_title")
-        .agg(total("revenue").alias("revenue"))
-        .join(movies.select("clean_title", *entry), "clean_title")
+        join_skewed(movies, takings, ["clean_title"])
         .groupBy(*per, *entry)
         .agg(total("revenue").alias("total_revenue"))
     )
@@ -76,11 +76,13 @@ def top_titles_of_periods(
 
 def distributor_shares(staged: DataFrame, movies: DataFrame, limit: int = 10) -> DataFrame:
     """The largest distributors by revenue of known movies, with their shares among themselves."""
-    totals = (
+    takings = (
         staged.where(F.col("distributor").isNotNull())
         .groupBy("distributor", "clean_title")
         .agg(total("revenue").alias("revenue"))
-        .join(movies_per_title(movies), "clean_title")
+    )
+    totals = (
+        join_skewed(takings, movies_per_title(movies), ["clean_title"])
         .groupBy("distributor")
         .agg(
             total(F.col("revenue") * F.col("movie_count")).alias("total_revenue"),

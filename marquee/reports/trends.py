@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import CALENDAR_START, in_calendar
 from marquee.functions.numbers import or_zero, ratio, total
+from marquee.operators.joins import join_skewed
 from marquee.plans.daily import revenue_per_theater
 from marquee.plans.dimensions import movies_per_title
 
@@ -30,9 +31,9 @@ def _daily_sums(staged: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
     """Sums per day over the fact rows that have a calendar day and a distributor."""
     namesakes = movies_per_title(movies).where(F.col("movie_count") > 1)
     copies = F.coalesce("movie_count", F.lit(1))
+    rows = staged.where(in_calendar(F.col("revenue_date")) & F.col("distributor").isNotNull())
     return (
-        staged.where(in_calendar(F.col("revenue_date")) & F.col("distributor").isNotNull())
-        .join(namesakes, "clean_title", "left")
+        join_skewed(rows, namesakes, ["clean_title"], "left")
         .groupBy(*by, "revenue_date")
         .agg(
             total(F.col("revenue") * copies).alias("revenue"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import read_iso_date
 from marquee.operators.columns import computed_once
+from marquee.operators.joins import join_skewed
 from marquee.schemas import TEXT, declare
 from marquee.sources.landing import watch_landed
 from marquee.sources.scratch import materialize
@@ -71,7 +72,7 @@ def archived_lines(files: DataFrame) -> DataFrame:
         "file_name",
         "landed_at",
         F.posexplode(F.split("content", r"\r?\n")).alias("place", "line"),
-    )
+    ).hint("rebalance")
 
 
 def _fields(line: Column) -> Column:
@@ -81,8 +82,8 @@ def _fields(line: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), inner)
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def validated(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +102,7 @@ def validated(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         F.array_size("names").alias("width"),
         *[(F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in wanted],
     )
-    body = lines.join(headers, "file").where(F.col("place") != F.col("header_place"))
+    body = join_skewed(lines, headers, ["file"]).where(F.col("place") != F.col("header_place"))
     values = {name: _unquoted(F.get("fields", f"{name}_at")) for name in wanted}
     values["revenue_date"] = read_iso_date(values.pop("date"))
     whole = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))

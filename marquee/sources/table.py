@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +26,13 @@ _WHOLE = "all"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column with few, never null values, and how to derive it if rows lack it."""
+    """A partition column with few, never null values, and how to derive it if rows lack it.
+
+    Files are sorted by `clustered_by`, which lets a filter on that column skip most of their pages.
+    """
 
     column: str
+    clustered_by: str
     derive: Callable[[], Column] | None = None
 
 
@@ -97,6 +102,12 @@ class StoredTable:
             if batch.startswith(prefix) and batch not in seen:
                 yield batch, self._scan(version, folders)
 
+    def rows_since(self, follower: StoredTable) -> DataFrame:
+        """The rows of all named batches after the last one that `follower` has seen."""
+        version, seen = self._current(), follower._current().batches
+        later = takewhile(lambda batch: batch not in seen, reversed(version.batches))
+        return self._scan(version, [name for batch in later for name in version.batches[batch]])
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which `rows` fall."""
         value = F.col(self.partitioning.column).cast("string")
@@ -206,7 +217,9 @@ class StoredTable:
             return {_WHOLE: folder}
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         column = self.partitioning.column
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(self._resolve(folder))
+        spread = rows.hint("rebalance", column)
+        ordered = spread.sortWithinPartitions(column, self.partitioning.clustered_by)
+        ordered.write.partitionBy(column).parquet(self._resolve(folder))
         return {
             name.removeprefix(f"{column}="): f"{folder}/{name}"
             for name in Location(self.spark, self._resolve(folder)).children()

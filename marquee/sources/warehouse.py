@@ -51,7 +51,7 @@ class Warehouse:
 
         # The figures as reported settle ties with rows that arrive later.
         staging = declare(schemas.STAGE_REVENUE, _STAMP, revenue_text=TEXT, theaters_text=TEXT)
-        self.stage_revenue = self._monthly("stage_revenue", staging, "revenue_date")
+        self.stage_revenue = self._monthly("stage_revenue", staging, "revenue_date", "clean_title")
 
         run = declare(schemas.ENRICHMENT_RUN, _STAMP, requested_at=TIME, request_id=LONG, body=TEXT)
         self.enrichment_run = self.table("enrichment_run", run)
@@ -68,14 +68,21 @@ class Warehouse:
             "dim_distributors", declare(schemas.DIM_DISTRIBUTORS, _STAMP)
         )
         self.daily_fact = self._monthly(
-            "daily_fact", declare(schemas.DAILY_FACT, _STAMP), "revenue_date"
+            "daily_fact", declare(schemas.DAILY_FACT, _STAMP), "revenue_date", "movie_key"
         )
         self.weekly_fact = self.table(
-            "weekly_fact", declare(schemas.WEEKLY_FACT, _STAMP), Partitioning("year")
+            "weekly_fact", declare(schemas.WEEKLY_FACT, _STAMP), Partitioning("year", "movie_key")
+        )
+        self.refresh_log = self.table(
+            "refresh_log", declare(_STAMP, rows_ingested=LONG, titles_fetched=LONG)
         )
 
-        self.release_months = self._monthly("release_months", schemas.RELEASE_MONTHS, "first_date")
-        self.movie_weeks = self._monthly("movie_weeks", schemas.MOVIE_WEEKS, "week_start")
+        self.release_months = self._monthly(
+            "release_months", schemas.RELEASE_MONTHS, "first_date", "distributor"
+        )
+        self.movie_weeks = self._monthly(
+            "movie_weeks", schemas.MOVIE_WEEKS, "week_start", "imdb_id"
+        )
         self.lookup_state = self.table("lookup_state", schemas.LOOKUP_STATE)
         self.lookup_health = self.table("lookup_health", schemas.LOOKUP_HEALTH)
 
@@ -101,6 +108,6 @@ class Warehouse:
         """Where the named stream keeps its progress, next to the tables it writes."""
         return f"{self.root}/_streams/{stream}"
 
-    def _monthly(self, name: str, schema: StructType, day: str) -> StoredTable:
-        by_month = Partitioning("revenue_month", lambda: month_text(F.col(day)))
+    def _monthly(self, name: str, schema: StructType, day: str, clustered_by: str) -> StoredTable:
+        by_month = Partitioning("revenue_month", clustered_by, lambda: month_text(F.col(day)))
         return self.table(name, declare(schema, revenue_month=TEXT), by_month)

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee import schemas
 from marquee.jobs.enrichment import record_requests, upsert_documents
-from marquee.plans.enrichment import classify, lookup_state, newest_found
+from marquee.operators.joins import history_of, with_keys_in
+from marquee.plans.enrichment import (
+    classify,
+    hourly_health,
+    lookup_state,
+    newest_found,
+    request_hour,
+)
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming.runner import start
 
-OUTCOMES = ("found", "not_found", "failed", "quota")
-
 
 def keep_enrichment(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -28,14 +32,10 @@ def keep_enrichment(
     def apply(rows: DataFrame, batch: str) -> None:
         answers = materialize(rows)
         record_requests(answers, warehouse)
-
-        def ledger_by(column: str) -> DataFrame:
-            in_batch = answers.select(column).distinct()
-            return warehouse.lookup_ledger.read().join(in_batch, column, "left_semi")
-
-        newest = newest_found(ledger_by("imdb_id")).select("request_id")
-        upsert_documents(answers.join(newest, "request_id", "left_semi"), warehouse)
-        state = materialize(lookup_state(ledger_by("clean_title")))
+        ledger = warehouse.lookup_ledger.read()
+        newest = newest_found(with_keys_in(ledger, answers, ["imdb_id"]))
+        upsert_documents(with_keys_in(answers, newest, ["request_id"]), warehouse)
+        state = materialize(lookup_state(with_keys_in(ledger, answers, ["clean_title"])))
         warehouse.lookup_state.upsert(state, ["clean_title"])
 
     return start("enrichment", classify(responses), apply, warehouse, every)
@@ -46,30 +46,18 @@ def keep_lookup_health(
 ) -> StreamingQuery:
     """Keep requests, failures and the first quota answer per hour current.
 
-    Request ids and hourly counts live in Spark's state store. There is no watermark, since an
-    answer counts however late it lands; each batch writes only the hours that it changes.
+    An answer counts however late it lands, so no watermark could ever clear Spark's state store.
+    The hours that a batch touches are counted again from the ledger of requests instead.
     """
-    outcome = F.col("outcome")
-    hours = (
-        classify(responses)
-        .select("request_id", "requested_at", outcome)
-        .dropDuplicates(["request_id"])
-        .groupBy(F.window("requested_at", "1 hour"))
-        .agg(
-            F.count("*").alias("requests"),
-            *[F.count_if(outcome == name).alias(name) for name in OUTCOMES],
-            F.min(F.when(outcome == "quota", F.col("requested_at"))).alias("first_quota_at"),
-        )
-        .withColumns(
-            {
-                "hour_start": F.col("window.start"),
-                "failure_rate": F.col("failed") / F.col("requests"),
-            }
-        )
-        .select(schemas.LOOKUP_HEALTH.names)
-    )
 
-    def apply(changed: DataFrame, batch: str) -> None:
-        warehouse.lookup_health.upsert(materialize(changed), ["hour_start"])
+    def timed(requests: DataFrame) -> DataFrame:
+        return requests.select("*", request_hour(), F.col("requested_at").cast("date").alias("day"))
+
+    def apply(rows: DataFrame, batch: str) -> None:
+        answers = materialize(rows)
+        record_requests(answers, warehouse)
+        ledger = timed(warehouse.lookup_ledger.read())
+        touched = history_of(ledger, timed(answers), ["hour_start"], "day")
+        warehouse.lookup_health.upsert(materialize(hourly_health(touched)), ["hour_start"])
 
-    return start("lookup_health", hours, apply, warehouse, every, output_mode="update")
+    return start("lookup_health", classify(responses).drop("body"), apply, warehouse, every)

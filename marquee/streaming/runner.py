@@ -16,7 +16,6 @@ def start(
     apply: Callable[[DataFrame, str], None],
     warehouse: Warehouse,
     every: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `apply` with each batch and a name for it that stays the same when it is replayed.
 
@@ -30,8 +29,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.stream_checkpoint(name))
+        stream.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(name))
         .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
