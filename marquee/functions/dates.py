@@ -15,16 +15,18 @@ _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 _YEAR = r"(?!0000)\d{4}"
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A moment in the warehouse's convention: UTC without a zone."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    """The clock, in the warehouse's convention: UTC without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    return as_utc(datetime.now(UTC))
 
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal that no time zone setting can shift."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def in_calendar(day: Column) -> Column:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import instant
 from marquee.operators.ordering import in_order
 
 # The time without a load after which a table draws a warning, and an error.
@@ -14,6 +15,33 @@ WARN_AFTER = timedelta(hours=24)
 ERROR_AFTER = timedelta(hours=48)
 
 
+def _verdict(checked_at: Column, warn_after: timedelta, error_after: timedelta) -> list[Column]:
+    age = checked_at - F.col("last_loaded_at")
+    status = (
+        F.when(age <= F.lit(warn_after), "pass")
+        .when(age <= F.lit(error_after), "warn")
+        .otherwise("error")
+    )
+    return [
+        checked_at.alias("checked_at"),
+        F.col("last_loaded_at"),
+        (age.cast("decimal(20,6)").cast("double") / 3600).alias("age_hours"),
+        status.alias("status"),
+    ]
+
+
+def current_freshness(
+    table: DataFrame,
+    stamp: str,
+    now: datetime,
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
+) -> DataFrame:
+    """One row that judges the table's latest `stamp`. A table never loaded is an error."""
+    last_load = table.agg(F.max(stamp).alias("last_loaded_at"))
+    return last_load.select(_verdict(instant(now), warn_after, error_after))
+
+
 def freshness_history(
     table: DataFrame,
     stamp: str,
@@ -37,19 +65,8 @@ def freshness_history(
     first = F.when(F.col("position") == 1, F.date_add("load_day", 1)).otherwise(F.col("seen_on"))
     last = F.least(F.date_sub("next", 1), F.lit(last_check.date()))
     checked_at = F.col("day").cast("timestamp_ntz") + time_of_day
-    age = checked_at - F.col("last_loaded_at")
-    status = (
-        F.when(age > F.lit(error_after), "error")
-        .when(age > F.lit(warn_after), "warn")
-        .otherwise("pass")
-    )
     return (
         in_order(loads, ["seen_on"], neighbour="seen_on")
         .withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .select(
-            checked_at.alias("checked_at"),
-            "last_loaded_at",
-            (age.cast("decimal(20,6)").cast("double") / 3600).alias("age_hours"),
-            status.alias("status"),
-        )
+        .select(_verdict(checked_at, warn_after, error_after))
     )

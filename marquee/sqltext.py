@@ -10,6 +10,10 @@ import re
 from pathlib import Path
 
 
+def has_statement(name: str) -> bool:
+    return any(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
+
+
 def statement(name: str) -> str:
     """The statement in `<name>.sql`, with all that it builds on put in place."""
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")

@@ -50,10 +50,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_statement(actual: DataFrame, name: str, folder: str) -> None:
-    """The same columns, types and rows as the named statement gives."""
+def assert_matches_statement(actual: DataFrame, name: str, folder: str) -> int:
+    """The same columns, types and rows as the named statement gives. Returns the number of rows."""
     expected = run_sql(folder, statement(name))
-    types = [str(kind).lower() for kind in expected.types]
-    columns = [(c, _SPARK_TYPE_NAMES.get(t, t)) for c, t in zip(expected.columns, types, strict=True)]
+    types = [_SPARK_TYPE_NAMES.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
+    columns = list(zip(expected.columns, types, strict=True))
     assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)
