@@ -47,10 +47,11 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     file = F.col("_metadata")
     delivery = F.regexp_extract(file["file_path"], r"/delivery=([^/]+)/[^/]+\z", 1)
     label = F.split(F.url_decode(F.translate(delivery, "~", "%")), r"\|", 2)
+    own_name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
     modified = file["file_modification_time"].cast("timestamp_ntz")
     return text.select(
         file["file_path"].alias("file"),
-        F.when(delivery == "", file["file_name"]).otherwise(label[1]).alias("file_name"),
+        F.when(delivery == "", own_name).otherwise(label[1]).alias("file_name"),
         F.when(delivery == "", F.convert_timezone(None, F.lit("UTC"), modified))
         .otherwise(label[0].cast("timestamp_ntz"))
         .alias("landed_at"),

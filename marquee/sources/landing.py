@@ -12,6 +12,9 @@ from marquee.sources.scratch import scratch_path
 # JSON would otherwise be written with milliseconds only.
 _FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# By default a stream passes over files that are a week older than the newest it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "100000d"}
+
 
 def land(rows: DataFrame, folder: str, file_format: str, rows_per_file: int = 0) -> None:
     """Add rows to a landing folder."""
@@ -38,7 +41,7 @@ def watch_landed(
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(recursiveFileLookup="true", **options).load(folder)
+    return reader.options(**_EVERY_FILE, **options).load(folder)
 
 
 def replay(rows: DataFrame, file_format: str, batches: int) -> DataFrame:
