@@ -50,7 +50,9 @@ def day_index(staged: DataFrame, sweeps: int = 10) -> DataFrame:
     month_mean = F.avg("effect").over(Window.partitionBy(F.trunc(date, "month")))
     for sweep in range(1, sweeps + 1):
         rows = without_release_effect(week_effect, day_effect)
-        weeks = rows.groupBy("run_week").agg(F.avg(level - day_effect(F.col("day"))).alias("effect"))
+        weeks = rows.groupBy("run_week").agg(
+            F.avg(level - day_effect(F.col("day"))).alias("effect")
+        )
         week_effect = _as_lookup(weeks, "run_week")
         days = (
             rows.groupBy("day")

@@ -30,7 +30,7 @@ def release_sketches(raw: DataFrame) -> DataFrame:
 
 
 def release_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct releases by distributor and year, by either and overall, from any loads' sketches."""
+    """Distinct releases by distributor and year, by either and overall, by merging sketches."""
     levels = F.lit(["distributor_year", "distributor", "year", "all"])
     estimates = sketches.cube("distributor", "year").agg(
         levels[F.grouping_id().cast("int")].alias("level"),

@@ -5,7 +5,8 @@ WITH weekends AS (
     WHERE revenue > 0 AND isodow(revenue_date) >= 5
     GROUP BY ALL
 )
-SELECT w.*, rank() OVER (PARTITION BY w.weekend_start ORDER BY w.weekend_revenue DESC) AS chart_rank,
+SELECT w.*,
+    rank() OVER (PARTITION BY w.weekend_start ORDER BY w.weekend_revenue DESC) AS chart_rank,
     (row_number() OVER (PARTITION BY w.id ORDER BY w.weekend_start))::INTEGER AS weekend_number,
     w.weekend_revenue::DOUBLE / earlier.weekend_revenue::DOUBLE - 1 AS change
 FROM weekends w

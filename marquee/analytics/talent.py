@@ -39,33 +39,48 @@ def _credits(movies: DataFrame) -> DataFrame:
     return (
         movies.groupBy(F.sort_array(people).alias("people"))
         .agg(F.min("imdb_id").alias("team"), F.count("*").alias("movies"))
-        .select("team", "movies", F.size("people").alias("size"), F.explode("people").alias("person"))
+        .withColumns({"size": F.size("people"), "person": F.explode("people")})
         .where(F.col("size") > 1)
+        .drop("people")
+    )
+
+
+def _people(credits: DataFrame) -> DataFrame:
+    """Per person: total `weight`, largest team, and `circle`, a 128-bit digest of their teams."""
+    main = F.max(F.struct("size", "team"))
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in range(2)]
+    return credits.groupBy("person").agg(
+        F.sum(F.col("movies") * (F.col("size") - 1)).alias("weight"),
+        main["team"].alias("main_team"),
+        main["size"].alias("main_size"),
+        F.array(*digest).alias("circle"),
     )
 
 
 def _partner_counts(credits: DataFrame, people: DataFrame) -> DataFrame:
-    """Each person's exact number of distinct partners, listing as few of them as possible.
+    """Each person's number of distinct partners, without pairing the people of a team.
 
-    A person's largest team counts by its size, and so do colleagues who were in one team only.
-    Just the remaining colleagues of the smaller teams can be met twice and are compared by name.
+    People with the same teams have the same partners and are handled as one circle. Its largest
+    team counts by its size. Only its other teams are searched, for circles outside that one.
     """
-    members = credits.select("team", "person").join(people, "person")
-    one_timers = members.groupBy("team").agg(F.count_if(F.col("teams") == 1).alias("partners"))
-    regulars = members.where(F.col("teams") > 1).select("team", F.col("person").alias("colleague"))
-    smaller = members.where(F.col("team") != F.col("main_team")).select("person", "main_team", "team")
-    met_outside = (
-        smaller.join(regulars, "team")
+    circles = people.groupBy("circle", "main_team", "main_size").agg(
+        F.min("person").alias("person"), F.count("*").alias("partners")
+    )
+    members = materialize(credits.select("team", "person").join(circles, "person"))
+    colleagues = members.select("team", F.col("circle").alias("colleagues"), "partners")
+    inside = colleagues.select(F.col("team").alias("main_team"), "colleagues")
+    outside = (
+        members.where(F.col("team") != F.col("main_team"))
+        .select("circle", "main_team", "team")
+        .join(colleagues, "team")
         .drop("team")
         .distinct()
-        .join(regulars.toDF("main_team", "colleague"), ["main_team", "colleague"], "left_anti")
+        .join(inside, ["main_team", "colleagues"], "left_anti")
+        .groupBy("circle")
+        .agg(F.sum("partners").alias("partners"))
     )
-    return (
-        people.select("person", (F.col("main_size") - 1).cast("long").alias("partners"))
-        .union(smaller.join(one_timers, "team").select("person", "partners"))
-        .union(met_outside.select("person", F.lit(1)))
-        .groupBy("person")
-        .agg(F.sum("partners").alias("partner_count"))
+    return join_skewed(people, outside, ["circle"], "left").select(
+        "person", (F.col("main_size") - 1 + F.zeroifnull("partners")).alias("partner_count")
     )
 
 
@@ -76,15 +91,7 @@ def influence(movies: DataFrame, steps: int = 20) -> DataFrame:
     team sends, less their own part. A team of n therefore costs n rows per step, not n squared.
     """
     credits = materialize(_credits(movies))
-    main = F.max(F.struct("size", "team"))
-    people = materialize(
-        credits.groupBy("person").agg(
-            F.sum(F.col("movies") * (F.col("size") - 1)).alias("weight"),
-            F.count("*").alias("teams"),
-            main["team"].alias("main_team"),
-            main["size"].alias("main_size"),
-        )
-    )
+    people = materialize(_people(credits))
     links = materialize(credits.join(people, "person").select("person", "team", "movies", "weight"))
     sent = F.col("influence") * F.col("movies") / F.col("weight")
     received = F.sum(sent).over(Window.partitionBy("team")) - sent

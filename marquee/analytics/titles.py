@@ -26,8 +26,9 @@ def separate_runs(staged: DataFrame) -> DataFrame:
     span_days = LONGEST_STEP + 1
     day = F.col("revenue_date")
     day_bit = F.expr(f"shiftleft(1, pmod(unix_date(revenue_date), {span_days}))")
+    span = F.floor(F.unix_date(day) / span_days).alias("span")
     releases = materialize(
-        staged.groupBy("clean_title", F.floor(F.unix_date(day) / span_days).alias("span"), "id").agg(
+        staged.groupBy("clean_title", span, "id").agg(
             F.min(day).alias("start_date"),
             F.max(day).alias("end_date"),
             F.bit_or(day_bit).alias("day_bits"),
@@ -49,10 +50,11 @@ def separate_runs(staged: DataFrame) -> DataFrame:
         .groupBy(run)
         .agg(F.count_distinct("id").alias("release_count"), total("revenue").alias("revenue"))
     )
+    length = F.datediff("end_date", "start_date") + 1
     return (
         spans.groupBy(run)
         .agg(*bounds, F.sum("days").alias("days_reported"))
-        .withColumn("days_missing", F.datediff("end_date", "start_date") + 1 - F.col("days_reported"))
+        .withColumn("days_missing", length - F.col("days_reported"))
         .join(takings, run)
     )
 
@@ -72,7 +74,9 @@ def revenue_by_showing(staged: DataFrame) -> DataFrame:
         .groupBy("clean_title")
         .agg(
             F.count_distinct("id").alias("release_count"),
-            *[of_kind(kind).alias(f"{kind}_revenue") for kind in ("standard", "reissue", "premium")],
+            of_kind("standard").alias("standard_revenue"),
+            of_kind("reissue").alias("reissue_revenue"),
+            of_kind("premium").alias("premium_revenue"),
             F.when(whole > 0, ratio(of_kind("reissue", "premium"), whole)).alias("extra_share"),
             F.bool_or(is_extra).alias("has_extras"),
         )
@@ -89,7 +93,8 @@ def rating_profile(staged: DataFrame, movies: DataFrame) -> DataFrame:
     )
     rating = F.col("imdb_rating").cast("double")
     level = F.when(rating.isNotNull(), F.ln("gross"))
-    defined = (F.count(rating) >= 3) & (F.min(rating) < F.max(rating)) & (F.min(level) < F.max(level))
+    both_vary = (F.min(rating) < F.max(rating)) & (F.min(level) < F.max(level))
+    defined = (F.count(rating) >= 3) & both_vary
     correlation = ratio(F.covar_pop(rating, level), F.stddev_pop(rating) * F.stddev_pop(level))
     ratings = earning.groupBy(group).agg(
         F.avg(rating).alias("avg_rating"), F.when(defined, correlation).alias("rating_correlation")
@@ -108,7 +113,8 @@ def class_transitions(weekly: DataFrame) -> DataFrame:
     origin = ["run_stage", "from_category"]
     departures = F.sum("transitions").over(Window.partitionBy(*origin))
     return (
-        weekly.withColumns({"from_category": F.col("performance_category"), "to_category": following})
+        weekly.withColumn("to_category", following)
+        .withColumnRenamed("performance_category", "from_category")
         .where(F.col("to_category").isNotNull())
         .groupBy(*origin, "to_category")
         .agg(F.count("*").alias("transitions"))

@@ -146,7 +146,7 @@ def api_usage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Add the answers to the usage log and return it with what each day gained."""
     warehouse = Warehouse.scratch(spark).adopt(folder, "api_usage_log")
     answers = classify(read_input(spark, folder, "lookup_responses"))
-    gains = enrichment.count_requests(answers, warehouse).withColumnRenamed("request_count", "added")
+    gains = enrichment.count_requests(answers, warehouse).toDF("usage_date", "added")
     return warehouse.api_usage_log.read().join(gains, "usage_date", "left").fillna({"added": 0})
 
 
@@ -241,7 +241,7 @@ def full_refresh_job(
 def incremental_refresh_job(
     spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Run the night on marts that already exist, redoing only what changed; return the weekly fact."""
+    """Run the night on existing marts, redoing only what changed; return the weekly fact."""
     warehouse = Warehouse.scratch(spark).adopt(folder)
     refresh.set_up(warehouse, run_time)
     feed = read_input(spark, folder, "revenue_feed")

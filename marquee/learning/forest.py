@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.ordering import in_fixed_layout
 from marquee.sources.scratch import materialize
 
 # Stands for an unknown feature. It lies below all real values, so a tree can split it off.
@@ -37,11 +38,12 @@ def with_prediction(
         .where(F.col("trains") | F.col("scored"))
         .select(*keep, *inputs, *roles)
     )
-    vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(table)
-    if table.where("trains").isEmpty():
-        return table.where("scored").select(*keep, F.lit(None).cast("double").alias("prediction"))
+    training, scored = table.where("trains").select(*inputs, "label"), table.where("scored")
+    if training.isEmpty():
+        return scored.select(*keep, F.lit(None).cast("double").alias("prediction"))
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     forest = RandomForestRegressor(
         numTrees=24, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=0
     )
-    model = forest.fit(vectors.where("trains"))
-    return model.transform(vectors.where("scored")).select(*keep, "prediction")
+    model = forest.fit(assembler.transform(in_fixed_layout(training)))
+    return model.transform(assembler.transform(scored)).select(*keep, "prediction")

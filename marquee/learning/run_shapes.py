@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.analytics.releases import opening_weeks
 from marquee.functions.numbers import or_zero, ratio
-from marquee.operators.ordering import top
+from marquee.operators.ordering import in_fixed_layout, top
 from marquee.sources.scratch import materialize
 
 SHAPE_WEEKS = 8
@@ -23,7 +23,7 @@ def _grouped(shapes: DataFrame, kinds: int) -> DataFrame:
     """Give distinct shapes, weighted by their `count`, a `group`, leaving none of `kinds` empty."""
     if shapes.count() <= kinds:
         return top(shapes, ["shape"], kinds).withColumnRenamed("position", "group")
-    points = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    points = in_fixed_layout(shapes).withColumn("features", array_to_vector(F.col("shape")))
     starts = [("k-means||", 0), *(("random", seed) for seed in range(_FURTHER_STARTS))]
     for mode, seed in starts:
         means = KMeans(k=kinds, weightCol="count", initMode=mode, seed=seed, maxIter=100)
@@ -34,7 +34,7 @@ def _grouped(shapes: DataFrame, kinds: int) -> DataFrame:
 
 
 def shape_clusters(weeks: DataFrame, opened_before: date, kinds: int = 4) -> DataFrame:
-    """Cluster releases by how their revenue spreads over eight weeks; 1 is the most front-loaded."""
+    """Cluster releases by how revenue spreads over eight weeks; 1 is the most front-loaded."""
     revenues = [or_zero(f"week{week}") for week in range(1, SHAPE_WEEKS + 1)]
     releases = materialize(
         opening_weeks(weeks, SHAPE_WEEKS)

@@ -42,7 +42,9 @@ def release_groups(staged: DataFrame, movies: DataFrame, answers: DataFrame) ->
     kind = F.col("kind")
     groups = nodes.groupBy("root").agg(
         F.min(F.when(kind == "release", F.col("member"))).alias("group_id"),
-        *[F.count_if(kind == name).alias(f"{name}_count") for name in ("release", "title", "movie")],
+        F.count_if(kind == "release").alias("release_count"),
+        F.count_if(kind == "title").alias("title_count"),
+        F.count_if(kind == "movie").alias("movie_count"),
     )
     alone = {"release_count": 1, "title_count": 0, "movie_count": 0}
     return (
@@ -57,8 +59,9 @@ def distributor_spellings(distributors: DataFrame) -> DataFrame:
     """Each distributor name with the main spelling, total and size class of its group."""
     names = distributors.withColumn("form", spelling_form(F.col("distributor")))
     merged = total("total_revenue")
+    precedence = F.struct(-F.col("total_revenue"), "distributor")
     groups = names.groupBy("form").agg(
-        F.min_by("distributor", F.struct(-F.col("total_revenue"), "distributor")).alias("main_name"),
+        F.min_by("distributor", precedence).alias("main_name"),
         F.count("*").alias("spelling_count"),
         merged.alias("merged_revenue"),
         distributor_category(merged).alias("merged_category"),

@@ -41,7 +41,9 @@ def _without_movie(titles: DataFrame, movies: DataFrame) -> DataFrame:
 def near_matches(staged: DataFrame, movies: DataFrame, min_length: int = 5) -> DataFrame:
     """For each unmatched title, the nearest movie within two edits and how many there are."""
     known = materialize(
-        movies.groupBy("clean_title").agg(F.min("imdb_id").alias("imdb_id"), F.count("*").alias("n"))
+        movies.groupBy("clean_title").agg(
+            F.min("imdb_id").alias("imdb_id"), F.count("*").alias("namesakes")
+        )
     )
     titles = _without_movie(staged.select("clean_title").distinct(), known)
     pairs = near_texts(titles, known.select("clean_title")).where(F.length("sought") >= min_length)
@@ -53,7 +55,7 @@ def near_matches(staged: DataFrame, movies: DataFrame, min_length: int = 5) -> D
             best["imdb_id"].alias("imdb_id"),
             best["known"].alias("movie_clean_title"),
             best["distance"].alias("distance"),
-            F.sum("n").alias("candidate_count"),
+            F.sum("namesakes").alias("candidate_count"),
         )
     )
 
@@ -102,13 +104,14 @@ def with_nearest_movie(releases: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.count("imdb_id").alias("movies"), F.min("imdb_id").alias("movie"))
     )
     title = Window.partitionBy("clean_title")
-    dated = F.when(F.isnotnull("movie") & F.isnotnull("first_date"), F.struct("movie", "first_date"))
+    has_premiere = F.isnotnull("movie") & F.isnotnull("first_date")
+    premiere = F.when(has_premiere, F.struct("movie", "first_date"))
 
     def nearest(order: Column) -> Column:
-        seen = F.last(dated, ignorenulls=True).over(title.orderBy(order))
+        seen = F.last(premiere, ignorenulls=True).over(title.orderBy(order))
         days = F.datediff("first_date", seen["first_date"])
-        option = F.struct(F.abs(days).alias("gap"), seen["movie"].alias("movie"), days.alias("days"))
-        return F.when(seen.isNotNull(), option)
+        fields = [F.abs(days).alias("gap"), seen["movie"].alias("movie"), days.alias("days")]
+        return F.when(seen.isNotNull(), F.struct(*fields))
 
     choices = (
         timeline.withColumns(

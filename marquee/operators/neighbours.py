@@ -66,7 +66,7 @@ def nearest_neighbours(
     reach = max(reach, count)
     axes = len(coordinates)
     bits = _KEY_BITS // axes
-    on_curves = points.select("id", *coordinates, _grids(coordinates, radius, 4**bits, curves)).select(
+    on_curves = points.select("*", _grids(coordinates, radius, 4**bits, curves)).select(
         "curve",
         _interleaved(axes, range(bits, 2 * bits)).alias("coarse"),
         _interleaved(axes, range(bits)).alias("fine"),

@@ -18,6 +18,8 @@ from marquee.sources.scratch import materialize
 # The number of rows above which a group is spread over several tasks.
 CROWDED_ABOVE = 100_000
 
+_ROWS_PER_PARTITION = 1_000_000
+
 Order = Sequence[Column | str]
 
 
@@ -32,6 +34,15 @@ def top(rows: DataFrame, order: Order, limit: int, group: Sequence[str] = ()) ->
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def in_fixed_layout(rows: DataFrame) -> DataFrame:
+    """Materialized rows in partitions and an order that depend on nothing but their values.
+
+    Random draws are seeded per partition, so only then does a seed give the same model each time.
+    """
+    partitions = 4 + rows.count() // _ROWS_PER_PARTITION
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def _within_task(
     rows: DataFrame, group: Sequence[str], order: Order, neighbour: str | None, weight: str | None
 ) -> DataFrame:
@@ -102,8 +113,8 @@ def crowded_groups(
     rows: DataFrame, group: Sequence[str], above: int = CROWDED_ABOVE
 ) -> DataFrame | None:
     """The keys of the groups with more than `above` rows, or None if there are none."""
-    crowded = rows.groupBy(*group).count().where(F.col("count") > above).select(*group)
-    return None if crowded.isEmpty() else materialize(crowded)
+    crowded = materialize(rows.groupBy(*group).count().where(F.col("count") > above).drop("count"))
+    return None if crowded.isEmpty() else crowded
 
 
 def along_series(

@@ -22,7 +22,7 @@ def revenue_per_theater() -> Column:
 
 
 def linked_revenue(staged: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows of the daily fact: each staged row once per movie of its title, or once with none."""
+    """The daily fact's rows: each staged row once per movie of its title, or once with none."""
     links = movies.select("clean_title", "movie_key", "released_date")
     return join_skewed(staged, links, ["clean_title"], "left")
 

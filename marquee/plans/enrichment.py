@@ -197,7 +197,7 @@ def request_hour() -> Column:
 
 
 def hourly_health(requests: DataFrame) -> DataFrame:
-    """Per hour among `outcomes`: requests by outcome, the failure rate and the first quota answer."""
+    """Per hour among `outcomes`: requests by outcome, failure rate and first quota answer."""
     outcome = F.col("outcome")
     return requests.groupBy(request_hour()).agg(
         F.count("*").alias("requests"),

@@ -2,7 +2,9 @@ WITH observations AS (
     SELECT imdb_id, payload, last_updated::TIMESTAMP AS valid_from, NULL AS request_id
     FROM movie_documents
     UNION ALL
-    SELECT imdb_id, body, requested_at, request_id FROM ${classified_answers} WHERE outcome = 'found'
+    SELECT imdb_id, body, requested_at, request_id
+    FROM ${classified_answers}
+    WHERE outcome = 'found'
 ), counted AS (
     WITH movie_documents AS (FROM observations)
     SELECT *, to_json([title, imdb_rating::VARCHAR, imdb_votes::VARCHAR, box_office_total::VARCHAR])

@@ -37,7 +37,7 @@ def current_freshness(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
-    """One row that judges the table's latest `stamp`. A table never loaded is an error."""
+    """One row that rates the table's latest `stamp`. A table never loaded is an error."""
     last_load = table.agg(F.max(stamp).alias("last_loaded_at"))
     return last_load.select(_verdict(instant(now), warn_after, error_after))
 

@@ -17,7 +17,6 @@ from marquee.quality.checks import MART_CHECKS, Check
 from marquee.schemas import MONEY_TOTAL
 from marquee.session import side_by_side
 from marquee.sources.inputs import DEFAULT_RUN_TIME
-from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 
 # The checks whose failures are mended in the source data, and the key that names a failing row.
@@ -66,7 +65,7 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 def source_freshness(
     spark: SparkSession, folder: str, last_check: datetime = DEFAULT_RUN_TIME.replace(hour=12)
 ) -> DataFrame:
-    """Judge the raw table's freshness on every day of its life."""
+    """Rate the raw table's freshness on every day of its life."""
     return freshness.freshness_history(Models(spark, folder).raw, "ingestion_timestamp", last_check)
 
 

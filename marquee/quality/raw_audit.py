@@ -73,7 +73,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def load_delays(raw: DataFrame) -> DataFrame:
     """Per distributor, how many days after the takings their first report was loaded."""
     first_load = F.min("ingestion_timestamp").cast("date").alias("first_load")
-    reports = latest(raw.where(has_key()).select(*ROW_KEY, *RAW_RANK), ROW_KEY, RAW_RANK, first_load)
+    keyed = raw.where(has_key()).select(*ROW_KEY, *RAW_RANK)
+    reports = latest(keyed, ROW_KEY, RAW_RANK, first_load)
     delays = reports.withColumn("delay", F.datediff("first_load", "revenue_date"))
     return (
         cumulative_counts(delays, ["distributor"], "delay", few_values=True)

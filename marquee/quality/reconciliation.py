@@ -65,7 +65,7 @@ def box_office_agreement(
 def orphaned_movies(
     daily: DataFrame, weekly: DataFrame, old_movies: DataFrame, new_movies: DataFrame
 ) -> DataFrame:
-    """The movie keys in facts built on `old_movies` that `new_movies` lacks, and their successors."""
+    """The keys in facts built on `old_movies` that `new_movies` lacks, and their successors."""
 
     def usage(name: str, fact: DataFrame, revenue: str) -> DataFrame:
         return fact.groupBy(F.lit(name).alias("table_name"), "movie_key").agg(

@@ -34,8 +34,8 @@ def deliver(files: DataFrame, folder: str) -> None:
     label = F.url_encode(F.concat_ws("|", F.col("landed_at").cast("string"), "file_name"))
     delivery = F.replace(F.translate(label, "%", "~"), F.lit("*"), F.lit("~2A"))
     writers = files.sparkSession.sparkContext.defaultParallelism
-    deliveries = files.select(delivery.alias("delivery"), "content").repartition(writers, "delivery")
-    deliveries.write.mode("append").partitionBy("delivery").text(folder, lineSep="\r\n")
+    labelled = files.select(delivery.alias("delivery"), "content").repartition(writers, "delivery")
+    labelled.write.mode("append").partitionBy("delivery").text(folder, lineSep="\r\n")
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     )
     for left, right in zip(got, wanted, strict=False):
         if len(left) != len(right) or not all(map(_same, left, right)):
-            raise AssertionError(f"got {left}, expected {right} ({len(got)} and {len(wanted)} rows)")
+            raise AssertionError(f"got {left} of {len(got)}, expected {right} of {len(wanted)}")
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 

@@ -89,8 +89,9 @@ def stopped_before() -> Callable[[StoredTable], AbstractContextManager]:
                 raise Stopped(f"stopped before {table.path}")
             publish(table, version)
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+        with pytest.MonkeyPatch.context() as patch:
             patch.setattr(StoredTable, "_publish", publish_or_stop)
-            yield
+            with pytest.raises(Exception, match="stopped before"):
+                yield
 
     return stopping

@@ -71,7 +71,8 @@ def run(release: str, first: str, revenues: Iterable[object], **values: str | No
 
 
 def payload(movie: str, title: str | None, **fields: object) -> str:
-    return json.dumps({"Title": title, "Year": "2025", "imdbID": movie, "Response": "True"} | fields)
+    basics = {"Title": title, "Year": "2025", "imdbID": movie, "Response": "True"}
+    return json.dumps(basics | fields)
 
 
 def document(movie: str, title: str | None, updated: str = "2025-03-01", **fields: object) -> tuple:

@@ -25,7 +25,7 @@ def test_from_set_up_to_a_report(spark, tmp_path, capsys):
     assert "58 of 58 checks passed" in run("check", root)
 
     (tmp_path / "drop").mkdir()
-    (tmp_path / "drop" / "late.csv").write_text("id,date,title,revenue\na,2025-03-01,Paper Kite,3\n")
+    (tmp_path / "drop/late.csv").write_text("id,date,title,revenue\na,2025-03-01,Paper Kite,3\n")
     run("stream", root, "files-into-raw", str(tmp_path / "drop"))
     assert "0 rows ingested" in run("refresh", root, source, "--only-with-backlog", "--incremental")
     assert "123.00" in run("query", "top_titles_by_period", root, "--periods", "last_month")

@@ -112,9 +112,10 @@ def test_theater_quantiles_are_within_half_a_percent_of_rank(spark, request, dat
     everything = taken["revenue"] / taken["theaters"]
     groups = dict(list(everything.groupby(taken["distributor"]))) | {None: everything}
     rows = queries.approx_theater_quantiles(spark, folder).collect()
-    assert {row.distributor: row.row_count for row in rows} == {k: len(v) for k, v in groups.items()}
+    assert len(rows) == len(groups)
     for row in rows:
-        values = groups[row.distributor]
+        values = groups.pop(row.distributor)
+        assert row.row_count == len(values)
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert (values == estimate).any()
             assert (values <= estimate).mean() >= share - 0.005

@@ -94,7 +94,8 @@ def test_whole_numbers_are_rounded_once(check):
 def test_quotient_in_cents_is_rounded_once(check):
     chance = random.Random(2)
     pairs = [(Decimal("125.00"), 25001), (Decimal("0.01"), 2), (Decimal("0.01"), -2)]
-    pairs += [(Decimal(chance.randint(-9999, 9999)) / 100, chance.randint(1, 40)) for _ in range(999)]
+    amounts = [Decimal(chance.randint(-9999, 9999)) / 100 for _ in range(999)]
+    pairs += [(amount, chance.randint(1, 40)) for amount in amounts]
     cases = {(a, b): float((a / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs}
     check(numbers.quotient_in_cents, "a decimal(38,2), b long", cases | {(Decimal(1), 0): None})
 

@@ -80,7 +80,7 @@ def test_forecasts_do_not_look_ahead(spark, small_folder):
         known = following.join(weeks, ["id", "run_week"], "left_semi")
         return final.select("id", "predicted_revenue").union(known.select("id", "predicted_next"))
 
-    altered = models.staged.withColumn("revenue", F.col("revenue") * factor)
+    altered = models.staged.withColumn("revenue", F.col("revenue") * factor).repartition(3)
     assert_same_rows(predictions(altered), predictions(models.staged))
 
 
@@ -89,7 +89,8 @@ def test_run_shapes_form_tight_ordered_clusters(spark, medium_folder, weeks):
     revenues = early.pivot(index="id", columns="run_week", values="revenue").fillna(0)
     shapes = revenues.div(revenues.sum(axis=1), axis=0)
 
-    result = queries.run_shape_clusters(spark, medium_folder).toPandas().set_index("id").sort_index()
+    clustered = queries.run_shape_clusters(spark, medium_folder)
+    result = clustered.toPandas().set_index("id").sort_index()
     centres = shapes.groupby(result["cluster"]).mean()
     assert list(centres.index) == [1, 2, 3, 4]
     assert centres[1].is_monotonic_decreasing

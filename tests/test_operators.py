@@ -82,10 +82,8 @@ def test_differences_lead_from_the_old_table_to_the_new(spark):
     old = frame(spark, [("a", 1), ("b", None), ("c", 3), (None, 4)], "k string, v int")
     new = frame(spark, [("b", None), ("c", None), (None, 5), ("d", None)], "k string, v int")
     changes = keyed.differences(old, new, ["k"])
-    assert_same_rows(
-        changes,
-        [("a", 1, "deleted"), ("c", None, "updated"), (None, 5, "updated"), ("d", None, "inserted")],
-    )
+    updates = [("c", None, "updated"), (None, 5, "updated")]
+    assert_same_rows(changes, [("a", 1, "deleted"), *updates, ("d", None, "inserted")])
     assert_same_rows(keyed.with_differences(old, changes, ["k"]), new)
     assert_same_rows(keyed.with_differences(new, changes, ["k"]), new)
 
@@ -96,7 +94,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((1500, n) for n in range(1000, 1400))]
     edges += [(2000, 2000), (2001, None), (3001, 3000), (3000, 3001)]
     expected = [(n, 0) for n in range(1, 300)] + [(n, 1000) for n in [*range(1001, 1400), 1500]]
-    assert_same_rows(component_roots(frame(spark, edges, "a int, b int")), [*expected, (3001, 3000)])
+    roots = component_roots(frame(spark, edges, "a int, b int"))
+    assert_same_rows(roots, [*expected, (3001, 3000)])
 
 
 @pytest.mark.parametrize("crowded_above", [256, 3])
@@ -123,7 +122,8 @@ def test_near_texts_miss_no_pair(spark, crowded_above):
 def test_nearest_neighbours_with_a_third_of_the_points_in_one_place(spark, many_blocks, size):
     points = np.random.default_rng(6).normal(size=(size, 3))
     points[: size // 3] = 0.5
-    rows = frame(spark, [(n, *p) for n, p in enumerate(points)], "id int, x double, y double, z double")
+    numbered = [(number, *point) for number, point in enumerate(points)]
+    rows = frame(spark, numbered, "id int, x double, y double, z double")
     found = nearest_neighbours(rows, ["x", "y", "z"], radius=10, count=5).toPandas()
 
     wanted = min(5, size - 1)

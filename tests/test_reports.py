@@ -36,7 +36,7 @@ def test_a_title_may_hold_quotes_and_series_come_in_order(spark, folder):
     assert [row.revenue for row in daily.collect()] == [1, 2, 3, 4, 5]
     weekly = queries.movie_weekly_series(spark, folder, QUOTED).select("year", "week_of_year_iso")
     assert rows_of(weekly) == [(2024, 1), (2024, 52), (2025, 1)]
-    assert [row.total_revenue for row in queries.movie_summary(spark, folder, QUOTED).collect()] == [15]
+    assert rows_of(queries.movie_summary(spark, folder, QUOTED).select("total_revenue")) == [(15,)]
     assert queries.movie_summary(spark, folder, "' OR ''='").isEmpty()
 
 

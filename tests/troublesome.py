@@ -50,7 +50,7 @@ RAW = [
     *run("edge", "2025-01-06", [200, *[...] * 6, 100, *[...] * 6, 80, *[...] * 6, 0], title="Edge"),
     raw("edge2", "2025-01-27", "-5", title="Edge", theaters="-10"),
     # Short and long gaps, unreadable days, a spike, a dip, and pauses of 14 and 15 days.
-    *run("gaps", "2025-01-03", [70, "N/A", ..., 10, *[...] * 6, 3, *[...] * 7, 1, "-"], title="Gap"),
+    *run("gap", "2025-01-03", [70, "N/A", ..., 10, *[...] * 6, 3, *[...] * 7, 1, "-"], title="Gap"),
     *run("flat", "2025-01-03", [7] * 21, title="Flat 3D", distributor="NORTH"),
     *run("jump", "2025-01-03", [7] * 7 + [29, 28, 1] + [7] * 11, title="Flat Re-release"),
     *run("pause", "2025-01-03", [1, *[...] * 13, 1, *[...] * 14, 1], title="Pause", theaters=None),
