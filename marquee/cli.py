@@ -20,6 +20,7 @@ from marquee.jobs import ingest, marts, refresh, staging
 from marquee.plans.models import Models
 from marquee.quality.checks import MART_CHECKS, run_checks
 from marquee.quality.freshness import current_freshness
+from marquee.reports.ad_hoc import query_marts
 from marquee.session import build_session
 from marquee.sources.csv_files import watch_lines
 from marquee.sources.landing import watch_landed
@@ -145,14 +146,22 @@ def _add_option(parser: ArgumentParser, name: str, kind: Any) -> None:
     parser.add_argument(f"--{name.replace('_', '-')}", type=read, nargs="+" if many else None)
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     options = {name: getattr(args, name) for name in _query_options(args.query)}
     given = {name: value for name, value in options.items() if value is not None}
-    result = args.query(spark, args.folder, **given)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    return args.query(spark, args.folder, **given)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run your own SQL on the marts."""
+    parameters = dict(pair.split("=", 1) for pair in args.bind)
+    return query_marts(spark, args.folder, args.statement, **parameters)
+
+
+def _add_result(command: ArgumentParser, compute: Callable[..., DataFrame]) -> None:
+    command.set_defaults(compute=compute)
+    command.add_argument("folder", help="a warehouse's root folder or a data folder")
+    command.add_argument("--output", help="write the whole result to this new Parquet folder")
 
 
 def _parser() -> ArgumentParser:
@@ -189,13 +198,17 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
+    own = commands.add_parser("sql", help=_sql.__doc__, description=_sql.__doc__)
+    _add_result(own, _sql)
+    own.add_argument("statement")
+    own.add_argument("--bind", action="append", default=[], metavar="NAME=VALUE")
+
     queries = commands.add_parser("query", help="Run a query on a warehouse or a data folder.")
     names = queries.add_subparsers(required=True, metavar="name")
     for name, query in all_queries().items():
         command = names.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query)
-        command.add_argument("folder")
-        command.add_argument("--output", help="write the whole result to this new Parquet folder")
+        _add_result(command, _query)
         for option, kind in _query_options(query).items():
             _add_option(command, option, kind)
     return parser
@@ -207,7 +220,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
     spark = build_session(args.cores)
-    if args.command == "query":
-        _query(spark, args)
-        return 0
-    return args.job(Warehouse(spark, args.warehouse), args) or 0
+    if "job" in args:
+        return args.job(Warehouse(spark, args.warehouse), args) or 0
+    result = args.compute(spark, args)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+    return 0

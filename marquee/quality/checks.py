@@ -119,7 +119,7 @@ def store_failing_rows(check: Check, tables: Tables, warehouse: Warehouse) -> Da
     """Write the rows that fail a check to a table of their own under `failures`; return them."""
     rows = failing_rows(check, tables)
     table = warehouse.table(f"failures/{check.table}.{check.column}.{check.rule}", rows.schema)
-    table.replace(rows)
+    table.replace(rows, schema=rows.schema)
     return table.read()
 
 

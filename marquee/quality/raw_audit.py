@@ -18,10 +18,10 @@ _FIGURES = ["title", "revenue", "theaters", "distributor"]
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """The release days with several raw rows, as 'copy', 'conflict' (in one load) or 'restated'.
 
-    Few keys repeat, so they are found by a count on the key alone before versions are compared.
+    Copies are counted and dropped first. Few keys repeat, and only their versions are compared.
     """
-    keyed = raw.where(has_key())
-    counts = keyed.groupBy(ROW_KEY).agg(F.count("*").alias("row_count"))
+    reports = raw.where(has_key()).groupBy(*ROW_KEY, "ingestion_timestamp", *_FIGURES).count()
+    counts = reports.groupBy(ROW_KEY).agg(F.sum("count").alias("rows"))
     revenue = read_decimal(F.col("revenue"))
     kind = (
         F.when(F.col("version_count") == 1, "copy")
@@ -29,11 +29,10 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
         .otherwise("restated")
     )
     return (
-        join_skewed(keyed, counts.where(F.col("row_count") > 1), ROW_KEY)
-        .select(*ROW_KEY, "row_count", "ingestion_timestamp", *_FIGURES)
-        .distinct()
-        .groupBy(*ROW_KEY, "row_count")
+        join_skewed(reports, counts.where(F.col("rows") > 1), ROW_KEY)
+        .groupBy(ROW_KEY)
         .agg(
+            F.sum("count").alias("row_count"),
             F.count("*").alias("reports"),
             F.count_distinct("ingestion_timestamp").alias("load_count"),
             F.count_distinct(F.struct(*_FIGURES)).alias("version_count"),

@@ -5,8 +5,11 @@ They go through Hadoop's file system client, so they work on every path that Spa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -52,9 +55,22 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self.uri()} was written by another job")
 
-    def new_temporary_folder(self, prefix: str) -> str:
+    def folder_until_exit(self, prefix: str) -> str:
         """Make a folder with a fresh name in this one. It is removed when the application ends."""
+        made = self._new_folder(prefix)
+        self._system.deleteOnExit(made)
+        return made.toString()
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a folder with a fresh name in this one. It is removed when the block ends."""
+        made = self._new_folder(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)
+
+    def _new_folder(self, prefix: str) -> JavaObject:
         folder = self._path.suffix(f"/{prefix}-{uuid4().hex}")
         self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
+        return folder

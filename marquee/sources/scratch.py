@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +15,11 @@ from marquee.sources.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session can do without."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -24,13 +29,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
-    shared = _shared_folder(spark)
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
-        _application_folders[owner] = Location(spark, shared).new_temporary_folder("marquee")
-    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex}"
+        _application_folders[owner] = Location(spark, shared).folder_until_exit("marquee")
+    return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts as long as the application, or the `short_lived_scratch` block."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of a block when it ends, so that a stream can run for ever."""
+    with Location(spark, _application_folder(spark)).temporary_folder("block") as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

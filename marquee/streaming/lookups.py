@@ -30,7 +30,7 @@ def keep_enrichment(
     """
 
     def apply(rows: DataFrame, batch: str) -> None:
-        answers = materialize(rows)
+        answers = materialize(rows.distinct())
         record_requests(answers, warehouse)
         ledger = warehouse.lookup_ledger.read()
         newest = newest_found(with_keys_in(ledger, answers, ["imdb_id"]))
@@ -54,7 +54,7 @@ def keep_lookup_health(
         return requests.select("*", request_hour(), F.col("requested_at").cast("date").alias("day"))
 
     def apply(rows: DataFrame, batch: str) -> None:
-        answers = materialize(rows)
+        answers = materialize(rows.distinct())
         record_requests(answers, warehouse)
         ledger = timed(warehouse.lookup_ledger.read())
         touched = history_of(ledger, timed(answers), ["hour_start"], "day")

@@ -55,7 +55,8 @@ def keep_distributor_totals(
     staging, summaries = warehouse.stage_revenue, warehouse.release_months
 
     def apply(rows: DataFrame, batch: str) -> None:
-        months = staging.partitions_of(stage_batch(rows, warehouse))
+        touched = staging.partitions_of(stage_batch(rows, warehouse))
+        months = {*touched, *(staging.folders().keys() - summaries.folders().keys())}
         renewed = release_totals(staging.read(months), F.col("revenue_month"))
         summaries.replace_partitions(renewed, months)
         warehouse.dim_distributors.replace(stamped(distributor_totals(summaries.read()), utc_now()))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.sources.scratch import short_lived_scratch
 from marquee.sources.warehouse import Warehouse
 
 
@@ -25,7 +26,8 @@ def start(
     context = warehouse.spark.sparkContext
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        apply(rows, f"{name}:{context.getLocalProperty('sql.streaming.queryId')}:{number}")
+        with short_lived_scratch(warehouse.spark):
+            apply(rows, f"{name}:{context.getLocalProperty('sql.streaming.queryId')}:{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

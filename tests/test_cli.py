@@ -31,6 +31,9 @@ def test_from_set_up_to_a_report(spark, tmp_path, capsys):
     assert "123.00" in run("query", "top_titles_by_period", root, "--periods", "last_month")
     assert "failed daily_fact.theaters not_null: 1" in run("check", root, status=1)
 
+    own = "SELECT sum(revenue) FROM daily_fact JOIN dim_movies USING (movie_key) WHERE title = :t"
+    assert "123.00" in run("sql", root, own, "--bind", "t=Paper Kite")
+
     output = str(tmp_path / "series")
     run("query", "movie_daily_series", root, "--title", "Paper Kite", "--output", output)
     assert spark.read.parquet(output).count() == 3

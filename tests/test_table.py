@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.jobs.schema_sync import upsert_with_schema
 from marquee.schemas import INT, TEXT, declare
 from marquee.sources.files import Location
-from marquee.sources.scratch import CHECKPOINT_SETTING, materialize
+from marquee.sources.scratch import materialize, shared_folder, short_lived_scratch
 from marquee.sources.table import Partitioning, StoredTable
 from tests.compare import assert_same_rows
 from tests.rows import frame
@@ -80,6 +80,11 @@ def test_schema_sync_adds_and_drops_columns(spark, table):
     )
 
 
-def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
-    shared = Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri()
-    assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_lie_in_the_shared_folder_and_a_block_frees_its_own(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = Location(spark, materialize(lasting).inputFiles()[0])
+        assert passing.exists()
+    assert not passing.exists()
+    assert passing.uri().startswith(Location(spark, shared_folder(spark)).uri())
+    assert lasting.count() == 3
