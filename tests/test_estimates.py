@@ -75,15 +75,7 @@ def test_comparables_are_nearly_all_truly_nearest(spark, request, data):
 @pytest.mark.parametrize("data", ["odd_folder", "medium_folder"])
 def test_release_estimates_are_close(spark, request, data):
     folder = request.getfixturevalue(data)
-    exact = run_sql(
-        folder,
-        """
-        SELECT distributor, year(revenue_date), count(*), count(DISTINCT id)
-        FROM raw_revenues
-        WHERE id IS NOT NULL AND revenue_date IS NOT NULL AND distributor IS NOT NULL
-        GROUP BY CUBE (1, 2)
-        """,
-    ).fetchall()
+    exact = run_sql(folder, statement("exact_distinct_releases")).fetchall()
     rows = queries.approx_distinct_releases(spark, folder).collect()
     estimates = {(row.distributor, row.year): row for row in rows}
     assert len(rows) == len(exact)
