@@ -10,6 +10,7 @@ from marquee.functions.keys import date_key, surrogate_key
 from marquee.functions.numbers import ratio, relative_change, relative_drop, total
 from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import CROWDED_ABOVE, along_series, crowded_groups
+from marquee.plans.dimensions import MOVIE_LINK
 from marquee.plans.staging import ROW_KEY
 from marquee.sources.scratch import materialize
 
@@ -23,8 +24,7 @@ def revenue_per_theater() -> Column:
 
 def linked_revenue(staged: DataFrame, movies: DataFrame) -> DataFrame:
     """The daily fact's rows: each staged row once per movie of its title, or once with none."""
-    links = movies.select("clean_title", "movie_key", "released_date")
-    return join_skewed(staged, links, ["clean_title"], "left")
+    return join_skewed(staged, movies.select(MOVIE_LINK), ["clean_title"], "left")
 
 
 def with_gross(movies: DataFrame, staged: DataFrame) -> DataFrame:

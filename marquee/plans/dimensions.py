@@ -31,6 +31,9 @@ DOCUMENT_FIELDS = (
     "imdbVotes",
 )
 
+# All that the facts take from the movie dimension.
+MOVIE_LINK = ["clean_title", "movie_key", "released_date"]
+
 
 def date_dimension(
     spark: SparkSession, first: date = dates.CALENDAR_START, last: date = dates.CALENDAR_END

@@ -22,6 +22,7 @@ from marquee.functions.numbers import (
     relative_drop,
     total,
 )
+from marquee.plans.dimensions import MOVIE_LINK
 
 WEEK = ["year", "week_of_year_iso"]
 
@@ -55,8 +56,7 @@ def weekly_rollup(staged: DataFrame, movies: DataFrame, iso_year: bool = False)
         )
     )
     week_number = (F.datediff("week_start_date", "released_date") / 7).cast("int") + 1
-    links = movies.select("clean_title", "movie_key", "released_date")
-    return weeks.join(links, "clean_title").select(
+    return weeks.join(movies.select(MOVIE_LINK), "clean_title").select(
         "movie_key",
         *weeks.drop("clean_title").columns,
         "released_date",

@@ -67,8 +67,13 @@ class StoredTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
+    @property
+    def version(self) -> int:
+        """How often the table has been written."""
+        return self._current().number
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold the current rows, by partition value."""

@@ -73,9 +73,7 @@ class Warehouse:
         self.weekly_fact = self.table(
             "weekly_fact", declare(schemas.WEEKLY_FACT, _STAMP), Partitioning("year", "movie_key")
         )
-        self.refresh_log = self.table(
-            "refresh_log", declare(_STAMP, rows_ingested=LONG, titles_fetched=LONG)
-        )
+        self.refresh_log = self.table("refresh_log", declare(_STAMP, schemas.REFRESH_LOG))
 
         self.release_months = self._monthly(
             "release_months", schemas.RELEASE_MONTHS, "first_date", "distributor"

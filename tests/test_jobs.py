@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.jobs import enrichment, ingest, marts, refresh, staging
+from marquee.jobs.incremental import update_daily_fact, update_weekly_fact
 from marquee.plans.enrichment import classify
 from marquee.sources.inputs import read_input
 from marquee.sources.warehouse import LOAD_STAMP, Warehouse
@@ -105,7 +106,7 @@ def test_a_night_updates_the_bookkeeping(undisturbed):
         [("c", day("2025-03-01")), ("k", day("2025-03-01")), ("l", today), ("r", today)],
     )
     assert undisturbed.fetch_state.read().count() == 5
-    assert_same_rows(undisturbed.refresh_log.read(), [(NIGHT, 4, 2)])
+    assert_same_rows(undisturbed.refresh_log.read(), [(NIGHT, 4, 2, 3)])
     assert set(undisturbed.daily_fact.folders()) == {"2024-06", "2025-01", "2025-02", "2025-03"}
     assert set(undisturbed.weekly_fact.folders()) == {"2024", "2025"}
     assert_same_rows(undisturbed.daily_fact.read().select(LOAD_STAMP).distinct(), [(NIGHT,)])
@@ -129,14 +130,41 @@ def test_a_night_stopped_at_every_table_ends_the_same(warehouse, feed, undisturb
 def test_an_incremental_night_equals_a_full_one(warehouse, feed, undisturbed, stopped_before):
     refresh.set_up(warehouse, EARLIER)
     daily, weekly = warehouse.daily_fact.folders(), warehouse.weekly_fact.folders()
-    with stopped_before(warehouse.weekly_fact):
+    with stopped_before(warehouse.fetch_list):
         refresh.refresh(feed, warehouse, NIGHT, incremental=True)
-    refresh.refresh(feed, warehouse, NIGHT, incremental=True)
+    refresh.refresh(feed, warehouse, NIGHT + timedelta(hours=1), incremental=True)
     assert _contents(warehouse) == _contents(undisturbed)
     assert warehouse.daily_fact.folders()["2024-06"] == daily["2024-06"]
     assert warehouse.weekly_fact.folders()["2024"] == weekly["2024"]
 
 
+def test_marts_left_out_of_step_are_rebuilt(warehouse, feed, undisturbed, stopped_before):
+    refresh.set_up(warehouse, EARLIER)
+    with stopped_before(warehouse.daily_fact):
+        refresh.refresh(feed, warehouse, NIGHT)
+    refresh.refresh(feed, warehouse, NIGHT + timedelta(hours=1), incremental=True)
+    assert _contents(warehouse) == _contents(undisturbed)
+
+
+@pytest.mark.parametrize(
+    ("fact", "update"), [("daily_fact", update_daily_fact), ("weekly_fact", update_weekly_fact)]
+)
+def test_a_fact_update_can_be_stopped_and_repeated(
+    warehouse, feed, undisturbed, stopped_before, fact, update
+):
+    refresh.set_up(warehouse, EARLIER)
+    ingest.ingest(feed, warehouse, NIGHT)
+    loaded = warehouse.raw_revenues.rows_since(warehouse.refresh_log)
+    staging.merge_into_staging(loaded, warehouse, NIGHT)
+    arguments = loaded, undisturbed.dim_movies.read(), warehouse, NIGHT
+    with stopped_before(getattr(warehouse, fact)):
+        update(*arguments)
+    changes = update(*arguments).collect()
+    assert {row.change for row in changes} == {"inserted", "updated", "deleted"}
+    assert update(*arguments).isEmpty()
+    assert_same_rows(*(getattr(w, fact).read().drop(LOAD_STAMP) for w in (warehouse, undisturbed)))
+
+
 def test_a_later_run_completes_a_stopped_ingest(warehouse, feed, folder, stopped_before):
     with stopped_before(warehouse.ingestion_log):
         ingest.ingest(feed, warehouse, NIGHT)

@@ -1,7 +1,5 @@
 """Stored tables and scratch space."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
