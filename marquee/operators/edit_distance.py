@@ -79,9 +79,9 @@ def near_texts(sought: DataFrame, known: DataFrame, crowded_above: int = 256) ->
         return distinct.withColumns({"bucket": F.lit(0).cast("long"), "rest": F.col("text")})
 
     def paired(probes: DataFrame, index: DataFrame) -> DataFrame:
-        return probes.select("bucket", F.col("text").alias("sought")).join(
-            index.select("bucket", F.col("text").alias("known")), "bucket"
-        )
+        # The planner sizes both sides by their texts, not their many keys, and must not broadcast.
+        filed = index.select("bucket", F.col("text").alias("known")).hint("merge")
+        return probes.select("bucket", F.col("text").alias("sought")).join(filed, "bucket")
 
     probes, index = unfiled(sought), unfiled(known)
     candidates = []

@@ -24,6 +24,9 @@ HEADER_NAMES = ("id", "date", "title", "revenue", "theaters", "distributor")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
+# Deliveries are spread over this many folders, each of which Spark lists in one task.
+_SHELVES = 64
+
 
 def deliver(files: DataFrame, folder: str) -> None:
     """Unpack archived files (`file_name`, `landed_at`, `content`) into a landing folder.
@@ -33,9 +36,10 @@ def deliver(files: DataFrame, folder: str) -> None:
     """
     label = F.url_encode(F.concat_ws("|", F.col("landed_at").cast("string"), "file_name"))
     delivery = F.replace(F.translate(label, "%", "~"), F.lit("*"), F.lit("~2A"))
-    writers = files.sparkSession.sparkContext.defaultParallelism
-    labelled = files.select(delivery.alias("delivery"), "content").repartition(writers, "delivery")
-    labelled.write.mode("append").partitionBy("delivery").text(folder, lineSep="\r\n")
+    shelf = F.pmod(F.xxhash64("file_name"), _SHELVES)
+    labelled = files.select(shelf.alias("shelf"), delivery.alias("delivery"), "content")
+    spread = labelled.repartition(files.sparkSession.sparkContext.defaultParallelism, "delivery")
+    spread.write.mode("append").partitionBy("shelf", "delivery").text(folder, lineSep="\r\n")
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
