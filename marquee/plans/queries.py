@@ -1,4 +1,4 @@
-"""The models that are not stored, computed for a data folder or a warehouse."""
+"""Models that take no write, for a data folder or a warehouse."""
 
 from __future__ import annotations
 

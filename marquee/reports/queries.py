@@ -31,11 +31,13 @@ def top_titles_by_period(
     return rankings.top_titles_of_periods(models.staged, models.movies, end, periods, limit)
 
 
-def revenue_trend(spark: SparkSession, folder: str, period_days: int | None = None) -> DataFrame:
+def revenue_trend(
+    spark: SparkSession, folder: str, period_days: int | None = None, category: str | None = None
+) -> DataFrame:
     """Give total revenue and mean revenue per theater for every day, or for the last days."""
     models = Models(spark, folder)
     since = trends.latest_day(models.staged) - timedelta(period_days) if period_days else None
-    return trends.daily_trend(models.staged, models.movies, since)
+    return trends.daily_trend(models.staged, models.movies, models.distributors, since, category)
 
 
 def revenue_trend_by_category(

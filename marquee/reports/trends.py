@@ -50,12 +50,31 @@ def _trend() -> list[Column]:
     ]
 
 
-def daily_trend(staged: DataFrame, movies: DataFrame, since: date | None = None) -> DataFrame:
-    """Total revenue and mean revenue per theater for every day, or for those `since` a day."""
+def _classed_sums(
+    staged: DataFrame, movies: DataFrame, distributors: DataFrame, category: str | None
+) -> DataFrame:
+    """`_daily_sums` per distributor, with its class: of all classes or of one."""
+    classes = distributors.select("distributor", "distributor_category")
+    if category:
+        classes = classes.where(F.col("distributor_category") == category)
+    return _daily_sums(staged, movies, "distributor").join(classes, "distributor")
+
+
+def daily_trend(
+    staged: DataFrame,
+    movies: DataFrame,
+    distributors: DataFrame,
+    since: date | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """Revenue and mean revenue per theater by day, optionally `since` a day and of one class."""
     if since:
         staged = staged.where(F.col("revenue_date") >= since)
-    days = _daily_sums(staged, movies).groupBy("revenue_date").agg(*_trend())
-    return days.orderBy("revenue_date")
+    if category:
+        sums = _classed_sums(staged, movies, distributors, category)
+    else:
+        sums = _daily_sums(staged, movies)
+    return sums.groupBy("revenue_date").agg(*_trend()).orderBy("revenue_date")
 
 
 def trend_by_category(
@@ -67,13 +86,9 @@ def trend_by_category(
     category: str | None = None,
 ) -> DataFrame:
     """The daily trend of each distributor class, or of one, over periods that end on `end`."""
-    classes = distributors.select("distributor", "distributor_category")
-    if category:
-        classes = classes.where(F.col("distributor_category") == category)
     recent = staged.where(F.col("revenue_date") >= end - timedelta(days=max(period_days)))
     days = (
-        _daily_sums(recent, movies, "distributor")
-        .join(classes, "distributor")
+        _classed_sums(recent, movies, distributors, category)
         .groupBy("distributor_category", "revenue_date")
         .agg(*_trend())
     )

@@ -45,6 +45,7 @@ def test_period_category_and_length_are_parameters(spark, folder):
     assert_same_rows(month.select("title", "total_revenue"), [(QUOTED, Decimal("5.00"))])
     assert queries.top_titles_all_time(spark, folder, limit=1).count() == 1
     assert queries.revenue_trend(spark, folder, period_days=2).count() == 3
+    assert queries.revenue_trend(spark, folder, category="Minor").count() == 5
     medium = queries.revenue_trend_by_category(spark, folder, [30, 100], "Medium")
     assert_same_rows(medium.select("period_days", "revenue_date"), [(100, day("2024-10-01"))])
 

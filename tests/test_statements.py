@@ -1,4 +1,6 @@
-"""Every query that plain SQL can state is held against that statement."""
+"""Every query that plain SQL can state is held against that statement, on odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,16 +11,30 @@ from tests.compare import assert_matches_statement
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def row_counts(request, spark, odd_folder, empty_folder):
+    """The selected comparisons, run several at a time because each mostly waits for small jobs."""
+    folders = {"odd": odd_folder, "empty": empty_folder}
+
+    def compare(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        if has_statement(name):
+            return assert_matches_statement(result, name, folders[tables])
+        return result.count()
+
+    cases = [t.callspec.params for t in request.session.items if t.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement_on_odd_rows(spark, odd_folder, name):
-    result = QUERIES[name](spark, odd_folder)
-    assert assert_matches_statement(result, name, odd_folder) > 0
+def test_query_matches_its_statement(row_counts, name, tables):
+    assert row_counts[name, tables].result() > 0
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if has_statement(name):
-        assert_matches_statement(result, name, empty_folder)
-    else:
-        assert result.isEmpty()
+def test_query_copes_without_rows(row_counts, name, tables):
+    assert row_counts[name, tables].result() == 0 or has_statement(name)
