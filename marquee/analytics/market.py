@@ -10,29 +10,34 @@ from marquee.functions.dates import fiscal_quarter, fiscal_year, in_calendar, is
 from marquee.functions.numbers import or_zero, ratio, total
 from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import top
+from marquee.sources.scratch import materialize
 
 # A year of whole weeks, so that like weekdays are compared.
 _YEAR_DAYS = 364
 
 
-def fiscal_totals(staged: DataFrame, distributors: DataFrame) -> DataFrame:
+def fiscal_totals(staged: DataFrame) -> DataFrame:
     """Revenue and releases by fiscal year, quarter and distributor class, with subtotals.
 
-    `level` is the number of those three that a row is grouped by.
+    `level` is the number of those three that a row is grouped by. Days outside the calendar count
+    only towards the class.
     """
-    day = F.col("revenue_date")
+    day = F.when(in_calendar(F.col("revenue_date")), F.col("revenue_date"))
     quarter = [fiscal_year(day).alias("fiscal_year"), fiscal_quarter(day).alias("fiscal_quarter")]
     groups = ["fiscal_year", "fiscal_quarter", "distributor_category"]
-    releases = (
-        staged.where(in_calendar(day))
-        .groupBy(*quarter, "distributor", "id")
-        .agg(
+    releases = materialize(
+        staged.groupBy(*quarter, "distributor", "id").agg(
             total("revenue").alias("revenue"),
             total(F.when(is_weekend(day), F.col("revenue"))).alias("weekend_revenue"),
         )
     )
-    classed = join_skewed(releases, distributors, ["distributor"], "left").fillna(
-        {"distributor_category": "Unknown"}
+    classes = releases.groupBy("distributor").agg(
+        distributor_category(total("revenue")).alias("distributor_category")
+    )
+    classed = (
+        join_skewed(releases, classes, ["distributor"], "left")
+        .where(F.col("fiscal_year").isNotNull())
+        .fillna({"distributor_category": "Unknown"})
     )
     totals = classed.rollup(*groups).agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("level"),

@@ -22,8 +22,7 @@ def weekend_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 def fiscal_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue and releases by fiscal period and distributor class."""
-    models = Models(spark, folder)
-    return market.fiscal_totals(models.staged, models.distributors)
+    return market.fiscal_totals(Models(spark, folder).staged)
 
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from marquee.operators.keyed import latest
 from marquee.operators.ordering import cumulative_counts, quantile
 from marquee.plans.staging import RAW_RANK, ROW_KEY, has_key
 from marquee.schemas import MONEY_TOTAL
+from marquee.sources.scratch import materialize
 
 _FIGURES = ["title", "revenue", "theaters", "distributor"]
 
@@ -18,10 +19,10 @@ _FIGURES = ["title", "revenue", "theaters", "distributor"]
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """The release days with several raw rows, as 'copy', 'conflict' (in one load) or 'restated'.
 
-    Copies are counted and dropped first. Few keys repeat, and only their versions are compared.
+    Few keys repeat, so they are found by a count on the key alone before versions are compared.
     """
-    reports = raw.where(has_key()).groupBy(*ROW_KEY, "ingestion_timestamp", *_FIGURES).count()
-    counts = reports.groupBy(ROW_KEY).agg(F.sum("count").alias("rows"))
+    keyed = raw.where(has_key())
+    repeated = materialize(keyed.groupBy(ROW_KEY).count().where(F.col("count") > 1))
     revenue = read_decimal(F.col("revenue"))
     kind = (
         F.when(F.col("version_count") == 1, "copy")
@@ -29,7 +30,9 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
         .otherwise("restated")
     )
     return (
-        join_skewed(reports, counts.where(F.col("rows") > 1), ROW_KEY)
+        join_skewed(keyed, repeated, ROW_KEY, "left_semi")
+        .groupBy(*ROW_KEY, "ingestion_timestamp", *_FIGURES)
+        .count()
         .groupBy(ROW_KEY)
         .agg(
             F.sum("count").alias("row_count"),
