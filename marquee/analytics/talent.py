@@ -58,7 +58,7 @@ def _people(credits: DataFrame) -> DataFrame:
 
 
 def _partner_counts(credits: DataFrame, people: DataFrame) -> DataFrame:
-    """Each person's number of distinct partners, without pairing the people of a team.
+    """Each person's number of distinct partners, comparing as few people as it can.
 
     People with the same teams have the same partners and are handled as one circle. Its largest
     team counts by its size. Only its other teams are searched, for circles outside that one.

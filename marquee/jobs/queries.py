@@ -167,9 +167,9 @@ def daily_fact(
     spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Write the daily fact by month and return it."""
-    models = Models(spark, folder, reuse=True)
+    staged, movies = Models(spark, folder, reuse=True).staged_and_movies()
     table = Warehouse.scratch(spark).daily_fact
-    table.replace(stamped(daily.daily_fact(models.staged, models.movies), run_time))
+    table.replace(stamped(daily.daily_fact(staged, movies), run_time))
     return table.read().select(schemas.DAILY_FACT.names)
 
 

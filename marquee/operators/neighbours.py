@@ -29,7 +29,8 @@ def _grids(coordinates: Sequence[str], radius: float, cells: int, curves: int) -
         rotation, _ = np.linalg.qr(random.normal(size=(size, size)))
         fields = [f"'curve', {curve}"]
         for axis, shift in enumerate(random.uniform(radius, 3 * radius, size)):
-            terms = [f"{w * scale:.17e} * {c}" for w, c in zip(rotation[axis], coordinates)]
+            weights = zip(rotation[axis] * scale, coordinates, strict=True)
+            terms = [f"{weight:.17e} * {name}" for weight, name in weights]
             fields.append(f"'cell{axis}', floor({' + '.join(terms)} + {shift * scale:.17e})")
         grids.append(f"named_struct({', '.join(fields)})")
     return F.inline(F.expr(f"array({', '.join(grids)})"))
@@ -37,17 +38,15 @@ def _grids(coordinates: Sequence[str], radius: float, cells: int, curves: int) -
 
 def _interleaved(axes: int, bits: range) -> Column:
     """These bits of all cell numbers, dealt in turn into one number."""
-    return F.expr(
-        " | ".join(
-            "("
-            + " | ".join(
-                f"shiftleft(shiftright(cell{axis}, {bit}) & 1, {place * axes + axis})"
-                for place, bit in enumerate(bits)
-            )
-            + ")"
-            for axis in range(axes)
-        )
-    )
+
+    def spread(axis: int) -> Column:
+        moves = [
+            f"shiftleft(shiftright(cell{axis}, {bit}) & 1, {place * axes + axis})"
+            for place, bit in enumerate(bits)
+        ]
+        return F.expr(" | ".join(moves))
+
+    return sum(map(spread, range(axes)))
 
 
 def nearest_neighbours(

@@ -105,6 +105,10 @@ class Models:
             lambda: weekly_fact(weekly_rollup(self.staged, self.movies)),
         )
 
+    def staged_and_movies(self) -> list[DataFrame]:
+        """The two models that all others build on, derived side by side."""
+        return side_by_side(self._spark, lambda: self.staged, lambda: self.movies)
+
     def marts(self, *names: str) -> dict[str, DataFrame]:
         """The named dimensions and facts, or all five, by table name."""
         getters = {
@@ -115,7 +119,7 @@ class Models:
             "weekly_fact": lambda: self.weekly,
         }
         wanted = names or tuple(getters)
-        side_by_side(self._spark, lambda: self.staged, lambda: self.movies)
+        self.staged_and_movies()
         return dict(zip(wanted, side_by_side(self._spark, *map(getters.get, wanted)), strict=True))
 
     def of_title(self, title: str | None) -> Models:

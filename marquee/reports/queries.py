@@ -88,7 +88,7 @@ def _of_chosen_title(spark: SparkSession, folder: str, title: str | None) -> Mod
     if title is not None:
         return Models(spark, folder).of_title(title)
     models = Models(spark, folder, reuse=True)
-    best = rankings.top_titles(models.staged, models.movies, limit=1).first()
+    best = rankings.top_titles(*models.staged_and_movies(), limit=1).first()
     return models.of_title(best["title"] if best else None)
 
 

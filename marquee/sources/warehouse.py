@@ -90,7 +90,12 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def adopt(self, folder: str, *names: str) -> Warehouse:
-        """Start the named state tables, or all, from a data folder's files without copying them."""
+        """Start the named state tables, or all, from a data folder's files without copying them.
+
+        A table that the folder lacks starts empty.
+        """
+        if not Location(self.spark, folder).exists():
+            raise FileNotFoundError(f"there is no data folder {folder}")
         for name in names or STATE_TABLES:
             path = input_path(folder, name)
             if Location(self.spark, path).exists():

@@ -19,7 +19,8 @@ from tests.troublesome import recent_sample_with_odd_rows
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(4, {"spark.driver.memory": "4g"})
+    """Four threads, and a second attempt for a task that fails."""
+    session = build_session(4, {"spark.master": "local[4, 2]", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

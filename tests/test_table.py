@@ -1,10 +1,11 @@
 """Stored tables and scratch space."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from marquee.jobs.schema_sync import upsert_with_schema
-from marquee.schemas import INT, TEXT, declare
+from marquee.schemas import INT, LONG, TEXT, declare
 from marquee.sources.files import Location
 from marquee.sources.scratch import materialize, shared_folder, short_lived_scratch
 from marquee.sources.table import Partitioning, StoredTable
@@ -52,6 +53,25 @@ def test_a_failed_or_stopped_write_shows_nothing(table, stopped_before):
     assert_same_rows(table.read(), ROWS)
 
 
+def test_a_task_that_dies_half_way_leaves_no_rows_behind(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    numbers = spark.range(1000, numPartitions=3)
+    flaky = numbers.mapInArrow(dying_once, numbers.schema)
+    stored = StoredTable(spark, str(tmp_path / "numbers"), declare(id=LONG))
+    stored.append(flaky)
+    assert_same_rows(stored.read(), numbers)
+    assert_same_rows(materialize(flaky), numbers)
+
+
+def test_a_warehouse_cannot_start_from_a_missing_folder(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.adopt(str(tmp_path / "nowhere"))
+
+
 def test_a_follower_catches_up_batch_by_batch(spark, tmp_path, table):
     follower = StoredTable(spark, str(tmp_path / "follower"), SCHEMA)
     follower.append(table.read(), "first")
