@@ -7,6 +7,7 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from itertools import chain
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -21,8 +22,10 @@ from marquee.plans.models import Models
 from marquee.quality.checks import MART_CHECKS, run_checks
 from marquee.quality.freshness import current_freshness
 from marquee.reports.ad_hoc import query_marts
-from marquee.session import build_session
+from marquee.session import build_session, size_shuffles
 from marquee.sources.csv_files import watch_lines
+from marquee.sources.files import Location
+from marquee.sources.inputs import input_path
 from marquee.sources.landing import watch_landed
 from marquee.sources.metadata_service import MetadataService
 from marquee.sources.warehouse import LOAD_STAMP, Warehouse
@@ -173,7 +176,7 @@ def _parser() -> ArgumentParser:
     def job(name: str, run: Callable, with_source: bool = False) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(job=run)
-        command.add_argument("warehouse", help="the warehouse's root folder")
+        command.add_argument("folder", metavar="warehouse", help="the warehouse's root folder")
         command.add_argument("--run-time", type=_moment, default=utc_now(), help="default: now")
         if with_source:
             command.add_argument("source", help="the Parquet table to load from")
@@ -214,14 +217,25 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _revenue_bytes(spark: SparkSession, args: Namespace) -> int:
+    """The size of the revenue rows that a command may have to shuffle."""
+    stored = Warehouse(spark, args.folder).raw_revenues.folders().values()
+    data_folder = args.data if "data" in args else args.folder
+    paths = [*chain.from_iterable(stored), input_path(data_folder, "raw_revenues")]
+    if "source" in args:
+        paths.append(args.source)
+    return sum(Location(spark, path).size() for path in paths)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
     spark = build_session(args.cores)
+    size_shuffles(spark, _revenue_bytes(spark, args))
     if "job" in args:
-        return args.job(Warehouse(spark, args.warehouse), args) or 0
+        return args.job(Warehouse(spark, args.folder), args) or 0
     result = args.compute(spark, args)
     if args.output:
         result.write.parquet(args.output)

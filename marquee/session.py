@@ -25,6 +25,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_PARQUET_BYTES_PER_PARTITION = 64 * 2**20
+_MOST_PARTITIONS = 200_000
+
 
 def build_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +47,17 @@ def build_session(
     return SparkSession.builder.appName("marquee").config(map=chosen).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
+    """Start shuffles with enough partitions for so much input, unless the user has set a number.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregate.
+    """
+    wanted = min(parquet_bytes // _PARQUET_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    is_open = spark.conf.get(INITIAL_PARTITIONS, None) is None
+    if is_open and wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS, wanted)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's idle cores serve another; wait for all."""
     with ThreadPoolExecutor() as pool:

@@ -28,6 +28,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def children(self) -> list[str]:
         """The names in this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))

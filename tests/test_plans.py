@@ -11,6 +11,7 @@ from marquee.operators.joins import join_skewed
 from marquee.plans.daily import daily_fact
 from marquee.plans.models import Models
 from marquee.reports import queries as reports
+from marquee.session import INITIAL_PARTITIONS, size_shuffles
 from tests.rows import NIGHT
 
 
@@ -93,3 +94,12 @@ def test_a_hot_key_is_split_when_joined_with_its_own_total(spark, configure, pla
     result = joined.groupBy("k").agg(F.sum(number * F.col("count")))
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):
+    session = spark.newSession()
+    size_shuffles(session, 10**6)
+    assert session.conf.get(INITIAL_PARTITIONS, None) is None
+    size_shuffles(session, 2**40)
+    size_shuffles(session, 2**45)
+    assert session.conf.get(INITIAL_PARTITIONS) == "16384"
