@@ -46,7 +46,7 @@ def separate_runs(staged: DataFrame) -> DataFrame:
     )
     run = ["clean_title", "run_number"]
     takings = (
-        join_skewed(releases, spans.select(*run, "span"), ["clean_title", "span"])
+        join_skewed(releases, spans.select(*run, "span"), ["clean_title", "span"], "left")
         .groupBy(run)
         .agg(F.count_distinct("id").alias("release_count"), total("revenue").alias("revenue"))
     )

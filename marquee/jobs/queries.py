@@ -68,7 +68,7 @@ def schema_sync_load(
     files = read_input(spark, folder, "landing_files")
     is_early = F.col("landed_at") < instant(format_change)
     for number, (era, extra) in enumerate([(is_early, "chart_rank"), (~is_early, "currency")], 1):
-        lines = csv_files.validated(csv_files.archived_lines(files.where(era)), [extra])
+        lines = csv_files.validated_archive(files.where(era), [extra])
         good = lines.where(F.col("status") == "ok")
         batch = latest(good, ROW_KEY, ["landed_at", "file_name", "place"]).select(
             *schemas.REVENUE_REPORT.names, extra, F.lit(number).alias("batch")

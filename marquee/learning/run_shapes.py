@@ -50,8 +50,8 @@ def shape_clusters(weeks: DataFrame, opened_before: date, kinds: int = 4) -> Dat
     )
     squares = [F.pow(shape[week] - F.col("centre")[week], 2) for week in range(SHAPE_WEEKS)]
     return (
-        releases.join(shapes, "shape")
-        .join(centres, "group")
+        releases.join(shapes, "shape", "left")
+        .join(centres, "group", "left")
         .select(
             "id",
             shape[0].alias("opening_share"),

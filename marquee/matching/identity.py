@@ -67,6 +67,6 @@ def distributor_spellings(distributors: DataFrame) -> DataFrame:
         distributor_category(merged).alias("merged_category"),
     )
     changes = F.col("merged_category") != F.col("distributor_category")
-    return join_skewed(names, groups, ["form"]).select(
+    return join_skewed(names, groups, ["form"], "left").select(
         "distributor", *groups.drop("form").columns, changes.alias("category_changes")
     )

@@ -32,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other lesser neighbours to its least neighbour."""
     moves = F.col("low") != F.col("least")
-    return join_skewed(edges, _least_neighbours(edges, "high"), ["high"]).select(
+    return join_skewed(edges, _least_neighbours(edges, "high"), ["high"], "left").select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("least").alias("low"),
         (moves | F.col("moved")).alias("moved"),

@@ -3,8 +3,11 @@
 Adaptive execution splits a hot key only where both sides of the join come straight from a shuffle
 and nothing after it relies on the join's partitioning. That rules out the commonest case, a table
 joined with its own totals per key. A null-safe join is partitioned by expressions that no aggregate
-before or after it shares, so Spark is always free to split it, or to broadcast a side that it has
-measured and found small.
+before or after it shares, so Spark is always free to split it, or to broadcast a side that is under
+the size limit.
+
+Where every row finds a match, ask for a left join all the same. An inner join lets the planner
+broadcast the rows instead of the lookup if they are well compressed and so look smaller.
 """
 
 from __future__ import annotations

@@ -103,7 +103,7 @@ def in_order(
             completed[name] = F.when(at_edge, F.col(f"_{name}")).otherwise(F.col(name))
     return (
         _within_task(blocks, block, ["_row"], neighbour, weight)
-        .join(surroundings, block)
+        .join(surroundings, block, "left")
         .withColumns(completed)
         .select(*rows.columns, *completed, "group_size")
     )
@@ -144,7 +144,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     ranks = in_order(counts, [F.desc(value)], group, weight="count").select(
         *group, value, (F.col("position") - F.col("count") + 1).alias("rank")
     )
-    return join_alike(rows, ranks, [*group, value], "inner")
+    return join_alike(rows, ranks, [*group, value], "left")
 
 
 def cumulative_counts(

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are several times larger than their Parquet files, which the broadcast limit must know.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Jobs and stream batches repeat the same stages, so their compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import read_iso_date
 from marquee.operators.columns import computed_once
 from marquee.operators.joins import join_skewed
-from marquee.schemas import TEXT, declare
+from marquee.schemas import TEXT, TIME, declare
 from marquee.sources.landing import watch_landed
 from marquee.sources.scratch import materialize
 
@@ -43,41 +43,45 @@ def deliver(files: DataFrame, folder: str) -> None:
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files in a landing folder, as a stream whose batches go to `placed`.
-
-    A file that was not put there by `deliver` arrived when it was last modified.
-    """
+    """The lines of the files in a landing folder, as a stream of batches for `validated_batch`."""
     text = watch_landed(spark, folder, declare(value=TEXT), "text", files_per_batch, lineSep="\n")
-    file = F.col("_metadata")
-    delivery = F.regexp_extract(file["file_path"], r"/delivery=([^/]+)/[^/]+\z", 1)
-    label = F.split(F.url_decode(F.translate(delivery, "~", "%")), r"\|", 2)
-    own_name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
-    modified = file["file_modification_time"].cast("timestamp_ntz")
     return text.select(
-        file["file_path"].alias("file"),
-        F.when(delivery == "", own_name).otherwise(label[1]).alias("file_name"),
-        F.when(delivery == "", F.convert_timezone(None, F.lit("UTC"), modified))
-        .otherwise(label[0].cast("timestamp_ntz"))
-        .alias("landed_at"),
-        file["file_block_start"].alias("block"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
-def placed(batch: DataFrame) -> DataFrame:
-    """A batch of `watch_lines` with `place`, which orders the lines of a file."""
+def _described(files: DataFrame) -> DataFrame:
+    """Each file's name and arrival time: from the label of `deliver`, or else the file's own."""
+    delivery = F.regexp_extract("file", r"/delivery=([^/]+)/[^/]+\z", 1)
+    label = F.split(F.url_decode(F.translate(delivery, "~", "%")), r"\|", 2)
+    own_name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+    own_time = F.convert_timezone(None, F.lit("UTC"), F.col("modified").cast(TIME))
+    return files.select(
+        "file",
+        F.when(delivery == "", own_name).otherwise(label[1]).alias("file_name"),
+        F.when(delivery == "", own_time).otherwise(label[0].cast(TIME)).alias("landed_at"),
+    )
+
+
+def validated_batch(batch: DataFrame) -> DataFrame:
+    """Read each line in a batch of `watch_lines` by the header of its file.
+
+    `status` is 'malformed', 'bad_date', 'no_id' or 'ok'. Ok lines carry the reported values, the
+    others only `bad_line`. `place` orders the lines of one file.
+    """
     place = F.struct("block", F.monotonically_increasing_id().alias("row"))
-    return materialize(batch.withColumn("place", place).drop("block"))
+    lines = materialize(batch.withColumn("place", place))
+    return _validated(lines, _described(lines.select("file", "modified").distinct()))
 
 
-def archived_lines(files: DataFrame) -> DataFrame:
-    """The lines of archived files, with the columns that `placed` gives."""
-    return files.select(
-        F.col("file_name").alias("file"),
-        "file_name",
-        "landed_at",
-        F.posexplode(F.split("content", r"\r?\n")).alias("place", "line"),
-    ).hint("rebalance")
+def validated_archive(files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Like `validated_batch` for archived files; ok lines also carry the `extra` columns."""
+    files = files.withColumn("file", F.col("file_name"))
+    lines = files.select("file", F.posexplode(F.split("content", r"\r?\n")).alias("place", "line"))
+    return _validated(lines.hint("rebalance"), files.drop("content"), extra)
 
 
 def _fields(line: Column) -> Column:
@@ -91,23 +95,20 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def validated(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Read each line by the header of its file.
-
-    `status` is 'malformed', 'bad_date', 'no_id' or 'ok'. Ok lines carry the reported values and
-    the `extra` columns; the others carry only `bad_line`.
-    """
+def _validated(lines: DataFrame, files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     wanted = (*HEADER_NAMES, *extra)
     lines = lines.where(F.col("line") != "")
     first = lines.groupBy("file").agg(F.min(F.struct("place", "line")).alias("header"))
     names = F.transform(_fields(F.lower("header.line")), _unquoted)
-    headers = first.withColumn("names", names).select(
-        "file",
+    named = first.join(files, "file").withColumn("names", names)
+    headers = named.select(
+        *files.columns,
         F.col("header.place").alias("header_place"),
         F.array_size("names").alias("width"),
         *[(F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in wanted],
     )
-    body = join_skewed(lines, headers, ["file"]).where(F.col("place") != F.col("header_place"))
+    is_header = F.col("place").eqNullSafe(F.col("header_place"))
+    body = join_skewed(lines, headers, ["file"], "left").where(~is_header)
     values = {name: _unquoted(F.get("fields", f"{name}_at")) for name in wanted}
     values["revenue_date"] = read_iso_date(values.pop("date"))
     whole = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.dates import utc_now
 from marquee.jobs.ingest import append_raw
-from marquee.sources.csv_files import placed, validated
+from marquee.sources.csv_files import validated_batch
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse, stamped
 from marquee.streaming.revenue import stage_batch
@@ -17,7 +17,7 @@ from marquee.streaming.runner import start
 
 def _accepted(lines: DataFrame, batch: str, warehouse: Warehouse) -> DataFrame:
     """Put the bad lines in quarantine, with file and reason, and return the good ones."""
-    checked = materialize(validated(placed(lines)))
+    checked = materialize(validated_batch(lines))
     ok = F.col("status") == "ok"
     warehouse.quarantine.append(stamped(checked.where(~ok), utc_now()), batch)
     return checked.where(ok)

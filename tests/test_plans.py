@@ -12,6 +12,8 @@ from marquee.plans.daily import daily_fact
 from marquee.plans.models import Models
 from marquee.reports import queries as reports
 from marquee.session import INITIAL_PARTITIONS, size_shuffles
+from marquee.sources.csv_files import validated_archive
+from marquee.sources.inputs import read_input
 from tests.rows import NIGHT
 
 
@@ -78,6 +80,11 @@ def test_the_daily_fact_takes_one_shuffle_and_one_window(spark, small_folder, pl
     assert plan.count("Window [") == 1
 
 
+def test_headers_are_broadcast_and_never_the_lines(spark, small_folder, plan_of):
+    plan = plan_of(validated_archive(read_input(spark, small_folder, "landing_files")))
+    assert "LeftOuter, BuildRight" in plan
+
+
 def test_a_hot_key_is_split_when_joined_with_its_own_total(spark, configure, plan_of):
     configure(
         {
