@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import join_skewed
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import frees_scratch, materialize
 
 
 def _least_neighbours(edges: DataFrame, named: str) -> DataFrame:
@@ -39,6 +39,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each `node` of a two-column edge list to `root`, the least node it is connected to.
 

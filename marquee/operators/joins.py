@@ -17,6 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a materialized table of short keys and, if they are few, spare its join a shuffle."""
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
 
 def join_alike(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, where a null equals a null."""

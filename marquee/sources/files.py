@@ -49,11 +49,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):

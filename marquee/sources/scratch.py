@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. It also tells the planner the true size of the rows, so that a later
     join broadcasts them if they are small and shuffles them if they are not.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame materialize its result and free its other scratch tables."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "rows")
+        with short_lived_scratch(rows.sparkSession):
+            return _written(operator(rows, *arguments, **options), path)
+
+    return run
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
