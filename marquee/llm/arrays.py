@@ -5,6 +5,8 @@ The *bounds* of such rows are their start offsets followed by the total length.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -28,6 +30,14 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed
 
 
+def hash_columns(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each column of some rows of integers."""
+    hashes = mix(rows[0])
+    for row in rows[1:]:
+        hashes = mix(hashes ^ row.astype(np.uint64, copy=False))
+    return hashes
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """For each position and for the end, the next eight bytes as one number, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -72,13 +82,24 @@ def sorted_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(values))
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys but for their lowest bits, which have to carry their position.
+
+    Sorting plain numbers is several times faster than `argsort`.
+    """
+    bits = len(keys).bit_length()
+    tagged = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    return (tagged & (2**bits - 1)).view(np.int64)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct value, in the values' order, and each value's rank."""
-    order = np.argsort(values)
-    opens = opens_run(values[order])
-    ranks = np.empty(len(values), np.int64)
-    ranks[order] = np.cumsum(opens) - 1
-    return order[opens], ranks
+    """One position of each distinct value, and for each value the number of its distinct one."""
+    encoded = pa.array(values).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.int64)
+    places = np.empty(len(encoded.dictionary), np.int64)
+    places[codes] = np.arange(len(values))
+    return places, codes
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -89,10 +110,15 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered.take(places, mode="clip") == wanted, places, -1)
 
 
+def run_slices(values: np.ndarray) -> list[slice]:
+    """The runs of equal values."""
+    starts = np.flatnonzero(opens_run(values)).tolist()
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(values)])]
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     """Cut rows into slices that weigh less than `limit` without their last row."""
-    starts = np.flatnonzero(opens_run(bounds_of(weights)[:-1] // limit)).tolist()
-    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(weights)])]
+    return run_slices(bounds_of(weights)[:-1] // limit)
 
 
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

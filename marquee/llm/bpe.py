@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,7 @@ from marquee.llm.words import Texts
 # The split pattern of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 600_000
 _LONGEST_CACHED_PIECE = 40
 _BITS = [1 << place for place in range(256)]
 
@@ -93,24 +93,39 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class _PackedPieces(dict):
+    """Packed ids by pre-token. Short ones are remembered, in two generations of bounded size."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        packed = self._older.pop(piece, None)
+        if packed is None:
+            packed = array("I", merge_pairs(piece.encode(), self._ranks)).tobytes()
+        if len(self) >= _CACHED_PIECES:
+            self._older = self.copy()
+            self.clear()
+        if len(piece) <= _LONGEST_CACHED_PIECE:
+            self[piece] = packed
+        return packed
+
+
 class Codec:
-    """A vocabulary with its split pattern. It remembers the ids of recent short pre-tokens."""
+    """A vocabulary with its split pattern."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._ranks = ranks
         self._pattern = regex.compile(pattern)
+        self._pieces = _PackedPieces(ranks)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
-        remembered, packed = self._remembered, []
-        for text in texts.to_pylist():
-            parts = [
-                remembered(piece) if len(piece) <= _LONGEST_CACHED_PIECE else self._packed(piece)
-                for piece in self._pattern.findall(text, concurrent=False)
-            ]
-            packed.append(b"".join(parts))
+        split = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
         return pa.array(packed, pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -120,13 +135,6 @@ class Codec:
         tokens = pa.ListArray.from_arrays(ids.offsets, self._tokens.take(known))
         return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
 
-    def _packed(self, piece: str) -> bytes:
-        return array("I", merge_pairs(piece.encode(), self._ranks)).tobytes()
-
-    @cached_property
-    def _remembered(self):
-        return lru_cache(_CACHED_PIECES)(self._packed)
-
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self._ranks.items()}
@@ -142,6 +150,7 @@ def unpack_ids(packed: pa.Array) -> pa.ListArray:
 def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode each row's whole `text`, without special tokens: `doc_id`, `n_tokens`, `token_ids`.
 
+    `is_lossless` tells that the ids decode to the text again, as they do if `pattern` skips nothing.
     Every row gives one row, also a repeated one or one without an id. A null or empty text has no
     tokens. Other columns are ignored. Nothing is shuffled; the vocabulary is broadcast.
     """
@@ -149,10 +158,11 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
 
     def encode_texts(block: pa.RecordBatch) -> Columns:
         ids = unpack_ids(codec.value.encode(block["text"]))
-        return block["doc_id"], ids.value_lengths(), ids
+        is_lossless = pc.equal(codec.value.decode(ids), block["text"].cast(pa.binary()))
+        return block["doc_id"], ids.value_lengths(), ids, is_lossless
 
-    texts = documents.select("doc_id", valid_text())
-    return map_blocks(texts, encode_texts, "doc_id long, n_tokens long, token_ids array<int>")
+    schema = "doc_id long, n_tokens long, token_ids array<int>, is_lossless boolean"
+    return map_blocks(documents.select("doc_id", valid_text()), encode_texts, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

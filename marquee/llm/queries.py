@@ -7,11 +7,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import utc_now
-from marquee.llm import bpe, token_files, warc
+from marquee.llm import (
+    bpe,
+    contamination,
+    kneser_ney,
+    language,
+    near_duplicates,
+    quality,
+    range_join,
+    repeats,
+    token_files,
+    warc,
+)
 from marquee.sources.inputs import input_path
 from marquee.sources.scratch import scratch_path
 
@@ -28,6 +39,29 @@ def vocabulary_path(name: str, tokenizers: str | None = None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its group of exact and near copies."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, with a quarter of them held out from training."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
+    tagger = language.train_tagger(documents.where(~held_out))
+    return language.identify(documents, tagger).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_switches"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every embedding its number of close neighbours and its group."""
+    return range_join.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     documents = read_table(spark, folder, "documents")
@@ -65,3 +99,43 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = Non
     return token_files.read_tokens(spark, target).select(
         "doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut the repeated passages from every document, and give a digest of what is left."""
+    return repeats.cut_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade every document from toxic over poor to good, as learned from the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    ratings = quality.ratings_from_labels(read_table(spark, folder, "labels"))
+    return quality.grade(documents, quality.train_grader(documents, ratings))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the benchmark items that each document contains."""
+    items = read_table(spark, folder, "benchmark")
+    return contamination.find_items(read_table(spark, folder, "documents"), items)
+
+
+def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document under a trigram model, with a fifth of them held out from training."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(1, 5)
+    model = kneser_ney.train(documents.where(~held_out), scratch_path(spark, "model"))
+    return kneser_ney.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
