@@ -19,8 +19,17 @@ from tests.troublesome import recent_sample_with_odd_rows
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """Four threads, and a second attempt for a task that fails."""
-    session = build_session(4, {"spark.master": "local[4, 2]", "spark.driver.memory": "4g"})
+    """Four threads, a second attempt for a task that fails, and a JVM tuned for short jobs."""
+    settings = {
+        "spark.master": "local[4, 2]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+        ),
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    session = build_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
