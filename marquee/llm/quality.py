@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import lbfgs
-from marquee.llm.arrays import from_lists, opens_run, owners_of, ranges, row_sums, to_lists
+from marquee.llm.arrays import (
+    BYTE_MASKS,
+    from_lists,
+    mix,
+    octets,
+    opens_run,
+    owners_of,
+    ranges,
+    row_sums,
+    to_lists,
+)
 from marquee.llm.tables import labelled_sample, one_per_id, valid_text
 from marquee.llm.tasks import Columns, map_blocks
 from marquee.llm.words import Texts
@@ -27,6 +37,7 @@ TOXIC, POOR, GOOD = 0, 1, 2
 
 _FEATURE_BITS = 22
 _BLOCK_BYTES = 2**19
+_GAP_BYTES = 2
 # A measure of a text's form switches on one feature for each of these levels that it passes.
 _SHARE_LEVELS = np.linspace(0.05, 0.95, 19)
 _SIZE_LEVELS = 2 ** np.arange(1, 10.5, 0.5)
@@ -60,16 +71,27 @@ def ratings_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text and one of its distinct features, in order: its words and its form."""
-    raw, words = Texts.of(texts), Texts.of(pc.utf8_lower(texts)).letter_runs()
-    hashed = np.maximum((words.hashes() >> (64 - _FEATURE_BITS)).view(np.int64), _FORM_FEATURES)
-    pairs = np.sort(owners_of(words.counts) << _FEATURE_BITS | hashed)
-    pairs = pairs[opens_run(pairs)]
+    """Pairs of a text and one of its distinct features, in order.
+
+    The features are its words, what follows them, and measures of its form.
+    """
+    raw, lowered = Texts.of(texts), Texts.of(pc.utf8_lower(texts))
+    words = lowered.letter_runs()
+    owners = owners_of(words.counts)
+    hashed, ends = words.hashes(), words.starts + words.lengths
+    limits = np.minimum(np.append(words.starts[1:], ends[-1:] + 8), lowered.bounds[1:][owners])
+    gaps = octets(words.data)[ends] & BYTE_MASKS[np.minimum(limits - ends, _GAP_BYTES)]
+
+    def distinct(hashes: np.ndarray) -> np.ndarray:
+        features = np.maximum((hashes >> (64 - _FEATURE_BITS)).view(np.int64), _FORM_FEATURES)
+        tagged = np.sort(owners << _FEATURE_BITS | features)
+        return tagged[opens_run(tagged)]
 
     def count(first: str, last: str) -> np.ndarray:
         places = np.flatnonzero((raw.data >= ord(first)) & (raw.data <= ord(last)))
         return np.diff(np.searchsorted(places, raw.bounds))
 
+    pairs = distinct(hashed)
     size, n_words = np.maximum(np.diff(raw.bounds), 1), np.maximum(words.counts, 1)
     letters = row_sums(words.lengths, words.bounds)
     repeats = ~opens_run(hashed)
@@ -87,7 +109,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passed += [np.searchsorted(_SIZE_LEVELS, each) for each in (words.counts, letters / n_words)]
     firsts = np.arange(len(texts)) << _FEATURE_BITS
     form = [ranges(firsts + len(_SHARE_LEVELS) * k, levels) for k, levels in enumerate(passed)]
-    pairs = np.sort(np.concatenate([pairs, *form]))
+    pairs = np.sort(np.concatenate([pairs, distinct(mix(gaps)), *form]))
     return pairs >> _FEATURE_BITS, pairs & (2**_FEATURE_BITS - 1)
 
 
