@@ -20,14 +20,19 @@ def json_object(text: Column, fields: Iterable[str]) -> Column:
     """A struct of top-level fields as text; null unless `text` is one complete JSON object.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first of two
-    list items makes it read on to the end.
+    list items makes it read on to the end. The second item holds the text's own digest, so the text
+    cannot close the list early with an item of its own.
     """
     items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",{}]")),
-        ArrayType(declare(**dict.fromkeys(fields, TEXT))),
+        F.concat(F.lit("["), text, F.lit(',{"_seal":"'), F.md5(text), F.lit('"}]')),
+        ArrayType(declare(**dict.fromkeys([*fields, "_seal"], TEXT))),
         _STRICT_JSON,
     )
-    return F.transform(F.array(items), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+
+    def sealed(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["_seal"] == F.md5(text), parsed[0].dropFields("_seal"))
+
+    return F.transform(F.array(items), sealed)[0]
 
 
 def listed_names(text: Column) -> Column:
