@@ -9,7 +9,7 @@ from marquee.analytics.releases import run_days
 from marquee.functions.classes import WIDE_RELEASE_THEATERS
 from marquee.functions.documents import listed_names
 from marquee.functions.numbers import ratio
-from marquee.learning.forecasts import daily_figures, steady_revenue
+from marquee.learning.forecasts import SLIP_FACTOR, daily_figures, steady_revenue
 from marquee.matching.titles import with_nearest_movie
 from marquee.sources.scratch import materialize
 
@@ -17,8 +17,8 @@ _MEASURES = ["hold", "openings"]
 _NORMAL_95 = 1.96
 
 
-def _genre_weeks(staged: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per genre and Friday-to-Thursday week: wide `openings`, and how running releases `hold`.
+def _genre_weeks(staged: DataFrame, movies: DataFrame, slip_factor: float) -> DataFrame:
+    """Per set of `genres` and week from Friday: how many `opened` wide, and how the running `hold`.
 
     A release's hold is its change in log revenue between two full weeks, less its own usual change.
     Weeks in which it gains theaters say nothing about competition and are left out.
@@ -40,26 +40,43 @@ def _genre_weeks(staged: DataFrame, movies: DataFrame) -> DataFrame:
             F.median("theaters").alias("theaters"),
             F.min_by("clean_title", day).alias("clean_title"),
         )
-        .withColumn("steady", steady_revenue())
+        .withColumn("steady", steady_revenue(slip_factor))
         .withColumns({"change": change, "opens": F.col("week") <= F.col("first_date")})
         .withColumn("hold", F.col("change") - F.avg("change").over(Window.partitionBy("id")))
     )
     genres = (
         with_nearest_movie(weeks.where("opens").select("id", "clean_title", "first_date"), movies)
         .join(movies, "imdb_id")
-        .select("id", F.get(listed_names(F.col("genre")), 0).alias("genre"))
-        .dropna()
+        .select("id", F.sort_array(listed_names(F.col("genre"))).alias("genres"))
+        .where(F.size("genres") > 0)
     )
     opens_wide = F.col("opens") & (F.col("theaters") >= WIDE_RELEASE_THEATERS)
     return (
         weeks.join(genres, "id")
-        .groupBy("genre", "week")
+        .groupBy("genres", "week")
         .agg(
             F.count("hold").alias("running"),
             F.avg("hold").alias("hold"),
-            F.count_if(opens_wide).cast("double").alias("openings"),
+            F.count_if(opens_wide).alias("opened"),
         )
-        .where(F.col("running") > 0)
+    )
+
+
+def _with_openings(cells: DataFrame) -> DataFrame:
+    """Give running cells their week's wide `openings` that share a genre, each counted once."""
+    running, genre = cells.where("running > 0"), F.explode("genres").alias("genre")
+    rivals = cells.where("opened > 0").select("week", genre, "opened", F.col("genres").alias("rival"))
+    openings = (
+        running.select("genres", "week", genre)
+        .join(rivals, ["week", "genre"])
+        .drop("genre")
+        .distinct()
+        .groupBy("genres", "week")
+        .agg(F.sum("opened").cast("double").alias("openings"))
+    )
+    return (
+        running.join(openings, ["genres", "week"], "left")
+        .fillna({"openings": 0.0})
         .withColumn("contested", F.when(F.col("openings") > 0, F.col("running")).otherwise(0))
     )
 
@@ -73,21 +90,25 @@ def _centred(cells: DataFrame, within: str) -> DataFrame:
     return cells.join(means, within).withColumns(centred).select(cells.columns)
 
 
-def opening_effect(staged: DataFrame, movies: DataFrame) -> DataFrame:
+def opening_effect(
+    staged: DataFrame, movies: DataFrame, slip_factor: float = SLIP_FACTOR
+) -> DataFrame:
     """The share of a week's revenue that a running release loses per wide opening of its genre.
 
     Holds and openings are measured against other genres in the same week, which takes out the
-    season, and against the genre's other weeks. There is one row per first-named genre, and a null
-    genre for all together, with a 95 percent interval that treats each genre week as one
-    observation. `movies` needs the `genre` column.
+    season, and against the same genres' other weeks. There is one row per genre, in which every
+    movie that lists it counts, and a null genre for all movies together. The 95 percent interval
+    treats each set of genres in a week as one observation. `movies` needs the `genre` column.
     """
-    cells = _centred(_centred(materialize(_genre_weeks(staged, movies)), "week"), "genre")
+    cells = materialize(_with_openings(materialize(_genre_weeks(staged, movies, slip_factor))))
+    cells = _centred(_centred(cells, "week"), "genres")
+    each_and_all = F.explode(F.array_append("genres", F.lit(None).cast("string")))
     spread = F.col("running") * F.col("openings") ** 2
     joint = F.col("running") * F.col("openings") * F.col("hold")
     slope = ratio(F.sum(joint), F.sum(spread))
     scatter = F.sum(joint**2) - 2 * slope * F.sum(joint * spread) + slope**2 * F.sum(spread**2)
     margin = _NORMAL_95 * ratio(F.sqrt(F.greatest(scatter, F.lit(0.0))), F.sum(spread))
-    return cells.rollup("genre").agg(
+    return cells.withColumn("genre", each_and_all).groupBy("genre").agg(
         F.sum("running").alias("release_weeks"),
         F.sum("contested").alias("contested_weeks"),
         (-F.expm1(slope)).alias("revenue_lost"),

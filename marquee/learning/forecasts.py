@@ -17,11 +17,8 @@ from marquee.matching.titles import with_nearest_movie
 from marquee.plans.weekly import WEEK
 from marquee.sources.scratch import materialize
 
-# Genres whose runs tend to be shorter or longer than the rest.
-TELLING_GENRES = ("Horror", "Action", "Comedy", "Drama", "Family", "Animation", "Documentary")
-
 # A day above this multiple of its week's median is taken for a reporting slip.
-_SLIP_FACTOR = 8
+SLIP_FACTOR = 8.0
 
 
 def daily_figures() -> Column:
@@ -29,13 +26,13 @@ def daily_figures() -> Column:
     return F.sort_array(F.collect_list(F.col("revenue").cast("double"))).alias("figures")
 
 
-def steady_revenue() -> Column:
-    """A week's revenue with its median in place of any slipped figure."""
+def steady_revenue(slip_factor: float) -> Column:
+    """A week's revenue with its median in place of any day above `slip_factor` times that."""
     typical = F.col("figures")[((F.size("figures") - 1) / 2).cast("int")]
     return F.aggregate(
         "figures",
         F.lit(0.0),
-        lambda so_far, day: so_far + F.when(day > typical * _SLIP_FACTOR, typical).otherwise(day),
+        lambda so_far, day: so_far + F.when(day > typical * slip_factor, typical).otherwise(day),
     )
 
 
@@ -52,6 +49,7 @@ def final_gross(
     train_before: date,
     opened: tuple[date, date],
     horizon_weeks: int = 12,
+    slip_factor: float = SLIP_FACTOR,
 ) -> DataFrame:
     """Predict, from week one and the metadata, the total of the releases `opened` in a period.
 
@@ -64,7 +62,7 @@ def final_gross(
         daily_figures(),
         F.min_by(F.struct("clean_title", "original_title"), "revenue_date").alias("titles"),
         ratio(total(F.when(late_days, F.col("revenue"))), total("revenue")).alias("late_share"),
-    ).withColumn("steady", steady_revenue())
+    ).withColumn("steady", steady_revenue(slip_factor))
     horizon = Window.partitionBy("id")
     releases = materialize(
         weeks.where(F.col("run_week") <= horizon_weeks)
@@ -95,7 +93,6 @@ def final_gross(
         showing_kind(F.col("original_title")) == "standard",
         F.col("days_from_release"),
         F.col("imdb_rating"),
-        *[F.array_contains(listed_names(F.col("genre")), genre) for genre in TELLING_GENRES],
     ]
     shown = ["id", "first_date", "opening_revenue", "actual_revenue"]
     scored = with_prediction(
@@ -105,6 +102,7 @@ def final_gross(
         label=F.ln(ratio("steady_total", "steady")),
         train_on=first_date < train_before,
         score=first_date.between(*opened),
+        tags=listed_names(F.col("genre")),
     )
     return scored.select(*shown, _scaled("opening_revenue").alias("predicted_revenue"))
 
@@ -113,13 +111,15 @@ def _scaled(fallback: str) -> Column:
     return F.coalesce(F.col("steady") * F.exp("prediction"), F.col(fallback).cast("double"))
 
 
-def next_week(staged: DataFrame, train_before: date, score_from: date) -> DataFrame:
+def next_week(
+    staged: DataFrame, train_before: date, score_from: date, slip_factor: float = SLIP_FACTOR
+) -> DataFrame:
     """Predict each full week's successor from the release's own run so far and the calendar."""
     run = Window.partitionBy("id").orderBy("run_week")
     week, start, full = F.col("run_week"), F.col("week_start"), F.col("days") == 7
     follows = (F.lag(week).over(run) == week - 1) & full & F.lag(full).over(run)
     weeks = run_weeks(staged, daily_figures(), F.median("theaters").alias("screens"))
-    history = weeks.withColumn("steady", steady_revenue()).withColumns(
+    history = weeks.withColumn("steady", steady_revenue(slip_factor)).withColumns(
         {
             "hold": F.when(follows, F.ln(ratio("steady", F.lag("steady").over(run)))),
             "expansion": F.ln(ratio("screens", F.lag("screens").over(run))),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +23,19 @@ def with_prediction(
     label: Column,
     train_on: Column,
     score: Column,
+    tags: Column | None = None,
 ) -> DataFrame:
     """The `keep` columns and a `prediction` of `label` for the examples that `score` selects.
 
+    `tags` is a list of names, of which each that occurs in training becomes a feature of its own.
     The prediction is null if `train_on` selects nothing to learn from.
     """
     inputs = {
         f"feature{number}": F.coalesce(feature.cast("double"), F.lit(_UNKNOWN))
         for number, feature in enumerate(features)
     }
+    if tags is not None:
+        inputs["tags"] = tags
     roles = {"label": label.cast("double"), "trains": train_on, "scored": score}
     table = materialize(
         examples.withColumns(inputs | roles)
@@ -41,7 +45,12 @@ def with_prediction(
     training, scored = table.where("trains").select(*inputs, "label"), table.where("scored")
     if training.isEmpty():
         return scored.select(*keep, F.lit(None).cast("double").alias("prediction"))
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    columns = [name for name in inputs if name != "tags"]
+    if tags is not None and (known := CountVectorizer(inputCol="tags").fit(training).vocabulary):
+        marker = CountVectorizerModel.from_vocabulary(sorted(known), "tags", "marks")
+        training, scored = marker.transform(training), marker.transform(scored)
+        columns.append("marks")
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
     forest = RandomForestRegressor(
         numTrees=24, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=0
     )

@@ -23,10 +23,13 @@ def final_gross_forecast(
     folder: str,
     train_before: date = date(2023, 10, 1),
     opened: tuple[date, date] = (date(2024, 1, 1), date(2024, 11, 30)),
+    slip_factor: float = forecasts.SLIP_FACTOR,
 ) -> DataFrame:
     """Predict a release's twelve-week revenue from its opening week and its metadata."""
     models = Models(spark, folder)
-    return forecasts.final_gross(models.staged, _movies_with_genre(models), train_before, opened)
+    return forecasts.final_gross(
+        models.staged, _movies_with_genre(models), train_before, opened, slip_factor=slip_factor
+    )
 
 
 def next_week_forecast(
@@ -34,9 +37,10 @@ def next_week_forecast(
     folder: str,
     train_before: date = date(2023, 12, 19),
     score_from: date = date(2024, 1, 1),
+    slip_factor: float = forecasts.SLIP_FACTOR,
 ) -> DataFrame:
     """Predict each running release's revenue for its next week."""
-    return forecasts.next_week(Models(spark, folder).staged, train_before, score_from)
+    return forecasts.next_week(Models(spark, folder).staged, train_before, score_from, slip_factor)
 
 
 def significant_drop_risk(
@@ -62,7 +66,9 @@ def title_match_model(
     return title_match.predicted_movies(classify(models.responses), models.movies, train_before)
 
 
-def competition_effect(spark: SparkSession, folder: str) -> DataFrame:
+def competition_effect(
+    spark: SparkSession, folder: str, slip_factor: float = forecasts.SLIP_FACTOR
+) -> DataFrame:
     """Estimate what a running movie loses when a wide release of its genre opens."""
     models = Models(spark, folder)
-    return competition.opening_effect(models.staged, _movies_with_genre(models))
+    return competition.opening_effect(models.staged, _movies_with_genre(models), slip_factor)

@@ -1,22 +1,42 @@
-"""Guessing which stored movie a title means, to save a request against the quota."""
+"""Guessing which stored movie a title means, to save a request against the quota.
+
+One logistic regression learns which of several namesakes the service prefers, and a second how far
+each kind of likeness can be trusted. The preference does not depend on the title asked for, so all
+namesakes compete once, and a title meets only the best of them and the best of its exact spelling.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import instant
 from marquee.functions.titles import bare_title, lookup_title
 from marquee.operators.edit_distance import near_texts
+from marquee.operators.joins import join_skewed
+from marquee.operators.keyed import latest
 from marquee.plans.enrichment import ANSWER_ORDER
 from marquee.sources.scratch import materialize
 
-_FEATURES = ["distance", "edited_share", "words_dropped", "is_shortened", "log_namesakes", "excess"]
+logger = logging.getLogger(__name__)
+
+_NAMESAKE_FEATURES = ["is_shortened", "age", "staleness", "obscurity", "log_namesakes"]
+_LIKENESS_FEATURES = [
+    "distance",
+    "edited_share",
+    "words_dropped",
+    "is_shortened",
+    "excess",
+    "is_exact",
+    "preference",
+]
 
 
 def answered_titles(answers: DataFrame, movies: DataFrame) -> DataFrame:
@@ -43,29 +63,64 @@ def _title_forms(titles: DataFrame) -> DataFrame:
     return titles.select("clean_title", forms).where(F.col("form") != "")
 
 
-def _movie_forms(movies: DataFrame) -> DataFrame:
-    """One movie per form of a title, whole or as staging would shorten it.
-
-    The text cannot tell namesakes apart, so the one fetched last stands for them all.
-    """
-    titles = [F.lower("title"), lookup_title(F.col("title"))]
-    forms = F.posexplode(F.array_distinct(F.array(*map(bare_title, titles))))
-    best = F.max(F.struct((-F.col("is_shortened")).alias("rank"), "last_updated", "imdb_id"))
-    return (
-        movies.select("imdb_id", "last_updated", forms.alias("is_shortened", "form"))
-        .where(F.col("form") != "")
-        .groupBy(F.col("form").alias("known"))
-        .agg(
-            best["imdb_id"].alias("imdb_id"),
-            F.min("is_shortened").alias("is_shortened"),
-            F.ln(F.count("*")).alias("log_namesakes"),
+def _with_chance(
+    examples: DataFrame, features: Sequence[str], trains: Column, name: str, rule: Column
+) -> DataFrame:
+    """Add the learned chance of `label`, or a fixed `rule` if there is nothing to tell apart."""
+    if examples.where(trains).select("label").distinct().count() < 2:
+        logger.warning("the training answers lack hits or misses; %s follows a fixed rule", name)
+        return examples.withColumn(name, rule)
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=0.001, maxIter=25).fit(vectors.where(trains))
+    chance = vector_to_array(F.col("probability"))[1]
+    return model.transform(vectors).select(*examples.columns, chance.alias(name))
+
+
+def _movie_forms(movies: DataFrame, answered: DataFrame) -> DataFrame:
+    """Each movie under its title, whole and as staging would shorten it, with its `preference`."""
+    spellings = F.posexplode(F.array_distinct(F.array(F.lower("title"), lookup_title(F.col("title")))))
+    forms = materialize(
+        movies.select("*", spellings.alias("is_shortened", "spelling"))
+        .withColumn("known", bare_title(F.col("spelling")))
+        .where(F.col("known") != "")
+        .join(answered.withColumn("label", F.lit(1.0)), "imdb_id", "left")
+        .fillna({"label": 0.0})
+        .withColumns(
+            {
+                "is_shortened": (F.col("known") != bare_title(F.lower("title"))).cast("int"),
+                "fame": F.log1p(F.greatest("imdb_votes", F.lit(0))),
+            }
         )
     )
+    groups = forms.groupBy("known").agg(
+        F.ln(F.count_distinct("imdb_id")).alias("log_namesakes"),
+        *(F.max(name).alias(f"top_{name}") for name in ("year", "last_updated", "fame", "label")),
+    )
+    behind_best = {
+        "age": F.log1p(F.col("top_year") - F.col("year")),
+        "staleness": F.log1p(F.datediff("top_last_updated", "last_updated")),
+        "obscurity": F.col("top_fame") - F.col("fame"),
+    }
+    rivals = materialize(join_skewed(forms, groups, ["known"], "left").withColumns(behind_best))
+    is_shared = F.col("log_namesakes") > 0
+    rule = 1 / (2 + F.col("is_shortened") + F.tanh("staleness"))
+    trains = is_shared & (F.col("top_label") == 1)
+    return _with_chance(rivals, _NAMESAKE_FEATURES, trains, "preference", rule).select(
+        "known",
+        "spelling",
+        "imdb_id",
+        "is_shortened",
+        F.when(is_shared, F.col("preference")).otherwise(1.0).alias("preference"),
+    )
 
 
-def _candidates(titles: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each title's possible movies with `_FEATURES`. A title that fits as it is needs no search."""
-    forms, known = _title_forms(titles), materialize(_movie_forms(movies))
+def _candidates(titles: DataFrame, movie_forms: DataFrame) -> DataFrame:
+    """Each title's possible movies with their likeness. One that fits as it is needs no search."""
+    rank = ["preference", "imdb_id"]
+    forms, known = _title_forms(titles), materialize(latest(movie_forms, ["known"], rank))
+    exact = forms.where(F.col("words_dropped") == 0).join(
+        latest(movie_forms, ["spelling"], rank), F.col("clean_title") == F.col("spelling")
+    )
     fitting = forms.where(F.col("words_dropped") == 0).join(known, F.col("form") == F.col("known"))
     open_forms = forms.join(fitting.select("clean_title"), "clean_title", "left_anti")
     near = near_texts(open_forms.select("form"), known.select("known"))
@@ -73,7 +128,9 @@ def _candidates(titles: DataFrame, movies: DataFrame) -> DataFrame:
     candidates = materialize(
         open_forms.join(near.withColumnRenamed("sought", "form"), "form")
         .join(known, "known")
-        .unionByName(fitting.withColumn("distance", F.lit(0)))
+        .unionByName(fitting.unionByName(exact).withColumn("distance", F.lit(0)))
+        .withColumn("is_exact", (F.col("clean_title") == F.col("spelling")).cast("int"))
+        .distinct()
         .withColumns({"cost": cost, "edited_share": F.col("distance") / F.length("form")})
     )
     cheapest = candidates.groupBy("clean_title").agg(F.min("cost").alias("least_cost"))
@@ -84,24 +141,18 @@ def _candidates(titles: DataFrame, movies: DataFrame) -> DataFrame:
 def predicted_movies(answers: DataFrame, movies: DataFrame, train_before: datetime) -> DataFrame:
     """Pick a movie for each title first answered from `train_before` on, without using its answer.
 
-    A logistic regression learns from the earlier titles how far each kind of likeness can be
-    trusted; its probability is the pick's `confidence`.
+    The models learn from the earlier titles; the second one's chance is the pick's `confidence`.
     """
     titles = materialize(answered_titles(answers, movies))
     trains = F.col("first_answered_at") < instant(train_before)
+    answered = titles.where(trains).selectExpr("answered_imdb_id AS imdb_id").distinct()
     examples = materialize(
-        _candidates(titles.select("clean_title"), movies)
+        _candidates(titles.select("clean_title"), materialize(_movie_forms(movies, answered)))
         .join(titles, "clean_title")
         .withColumn("label", (F.col("imdb_id") == F.col("answered_imdb_id")).cast("double"))
     )
-    if examples.where(trains).select("label").distinct().count() == 2:
-        vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
-        model = LogisticRegression(regParam=0.001, maxIter=25).fit(vectors.where(trains))
-        chance = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(vectors).withColumn("confidence", chance)
-    else:
-        scored = examples.withColumn("confidence", 1 / (2 + F.col("cost")))
-    best = F.max(F.struct("confidence", "imdb_id"))
+    scored = _with_chance(examples, _LIKENESS_FEATURES, trains, "confidence", 1 / (2 + F.col("cost")))
+    best = F.max(F.struct("confidence", "is_exact", "imdb_id"))
     picks = scored.groupBy("clean_title").agg(
         best["imdb_id"].alias("predicted_imdb_id"), best["confidence"].alias("confidence")
     )

@@ -136,7 +136,35 @@ def test_without_history_the_models_fall_back(spark, tmp_path):
     )
 
 
+def test_namesakes_compete_on_what_the_service_preferred(spark, tmp_path):
+    names = [f"film {a}{b}" for a in "abcdef" for b in "uvwxyz"]
+    documents = [document(f"{name} old", name, "2020-01-01", Year="1980") for name in names]
+    documents += [document(f"{name} remake", name, Year="2024") for name in names]
+    answers = [
+        answer(n, f"2025-0{2 + n // 30}-02", name, payload(f"{name} old", name))
+        for n, name in enumerate(names)
+    ]
+    folder = write_folder(tmp_path, movie_documents=documents, lookup_responses=answers)
+    picks = queries.title_match_model(spark, folder).select("predicted_imdb_id")
+    assert_same_rows(picks, [(f"{name} old",) for name in names[30:]])
+
+
+def test_any_genre_of_the_training_rows_informs_the_forecast(spark, tmp_path):
+    rows, documents = [], []
+    for n in range(62):
+        first, second_week = "2023-01-06" if n < 60 else "2024-01-05", 300 if n % 2 else 100
+        rows += run(f"r{n}", first, [100, *[...] * 6, second_week], title=f"Film {n}")
+        documents.append(document(f"m{n}", f"Film {n}", Genre="Drama, Noir" if n % 2 else "Drama"))
+    folder = write_folder(tmp_path, raw_revenues=rows, movie_documents=documents)
+    plain, noir = queries.final_gross_forecast(spark, folder).orderBy("id").collect()
+    assert noir.predicted_revenue > 1.2 * plain.predicted_revenue
+
+
 def test_a_planted_competition_effect_is_recovered(spark, tmp_path):
+    def genres(name, genre):
+        """Rivals share two genres with the running movie, but not its first."""
+        return f"{'Short' if 'rival' in name else 'Long'}, {genre}, Dark {genre}"
+
     chance = np.random.default_rng(8)
     fridays = [str(day("2024-01-05") + timedelta(weeks=n)) for n in range(40)]
     season = chance.uniform(0.7, 1.3, len(fridays))
@@ -150,7 +178,7 @@ def test_a_planted_competition_effect_is_recovered(spark, tmp_path):
             name = f"{genre} rival {week}"
             releases[name] = run(name, fridays[week], [5], title=name, theaters="3000")
         rows += sum(releases.values(), [])
-        documents += [document(name, name, Genre=f"{genre}, Short") for name in releases]
+        documents += [document(name, name, Genre=genres(name, genre)) for name in releases]
     folder = write_folder(tmp_path, raw_revenues=rows, movie_documents=documents)
     overall = queries.competition_effect(spark, folder).where("genre IS NULL").first()
     assert overall.revenue_lost == pytest.approx(0.2, abs=0.02)
