@@ -9,12 +9,15 @@ from marquee.functions.documents import listed_names
 from marquee.functions.numbers import or_zero, total
 from marquee.operators.joins import join_skewed
 from marquee.plans.daily import with_gross
-from marquee.sources.scratch import materialize
+from marquee.sources.scratch import frees_scratch, materialize
 
 DAMPING = 0.85
 
 _STEPS_PER_CHECKPOINT = 4
 
+# The most people that a team may have for its members to be listed with each other.
+SMALL_TEAM = 16
+
 
 def earnings(staged: DataFrame, movies: DataFrame) -> DataFrame:
     """Per person and role: movies, their whole gross, the best of them and their mean rating."""
@@ -45,31 +48,22 @@ def _credits(movies: DataFrame) -> DataFrame:
     )
 
 
-def _people(credits: DataFrame) -> DataFrame:
-    """Per person: total `weight`, largest team, and `circle`, a 128-bit digest of their teams."""
+def _circles(credits: DataFrame) -> DataFrame:
+    """Per person: the largest of these teams, and `circle`, a 128-bit digest of them all."""
     main = F.max(F.struct("size", "team"))
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in range(2)]
     return credits.groupBy("person").agg(
-        F.sum(F.col("movies") * (F.col("size") - 1)).alias("weight"),
         main["team"].alias("main_team"),
         main["size"].alias("main_size"),
         F.array(*digest).alias("circle"),
     )
 
 
-def _partner_counts(credits: DataFrame, people: DataFrame) -> DataFrame:
-    """Each person's number of distinct partners, comparing as few people as it can.
-
-    People with the same teams have the same partners and are handled as one circle. Its largest
-    team counts by its size. Only its other teams are searched, for circles outside that one.
-    """
-    circles = people.groupBy("circle", "main_team", "main_size").agg(
-        F.min("person").alias("person"), F.count("*").alias("partners")
-    )
-    members = materialize(credits.select("team", "person").join(circles, "person"))
-    colleagues = members.select("team", F.col("circle").alias("colleagues"), "partners")
+def _reach(members: DataFrame) -> DataFrame:
+    """Per circle: the people in its other teams who are `beyond` its largest one."""
+    colleagues = members.select("team", F.col("circle").alias("colleagues"), "people")
     inside = colleagues.select(F.col("team").alias("main_team"), "colleagues")
-    outside = (
+    return (
         members.where(F.col("team") != F.col("main_team"))
         .select("circle", "main_team", "team")
         .join(colleagues, "team")
@@ -77,13 +71,48 @@ def _partner_counts(credits: DataFrame, people: DataFrame) -> DataFrame:
         .distinct()
         .join(inside, ["main_team", "colleagues"], "left_anti")
         .groupBy("circle")
-        .agg(F.sum("partners").alias("partners"))
+        .agg(F.sum("people").alias("beyond"))
+    )
+
+
+def _small_team_partners(credits: DataFrame, members: DataFrame) -> DataFrame:
+    """Per person: the `partners` in small teams with whom they share no large one."""
+    others = credits.selectExpr("team", "person AS partner", "circle AS partner_circle")
+    pairs = materialize(
+        credits.join(others, "team")
+        .where("person != partner")
+        .select("person", "partner", "circle", "partner_circle")
+        .distinct()
+    )
+    both = ["circle", "partner_circle"]
+    teams = members.select("circle", "team")
+    meetings = join_skewed(pairs.select(both).dropna().distinct(), teams, ["circle"])
+    met = meetings.join(teams.toDF("partner_circle", "team"), ["partner_circle", "team"], "semi")
+    apart = join_skewed(pairs, met.select(both).distinct(), both, "left_anti")
+    return apart.groupBy("person").agg(F.count("*").alias("partners"))
+
+
+def _partner_counts(credits: DataFrame) -> DataFrame:
+    """Each person's number of distinct partners, without pairing the people of a large team.
+
+    People with the same large teams form a circle, whose partners there are counted once. Only
+    small teams are expanded, to fewer than `SMALL_TEAM` rows per credit.
+    """
+    is_small = F.col("size") <= SMALL_TEAM
+    people = materialize(_circles(credits.where(~is_small)))
+    circles = people.groupBy("circle", "main_team").agg(
+        F.min("person").alias("person"), F.count("*").alias("people")
     )
-    return join_skewed(people, outside, ["circle"], "left").select(
-        "person", (F.col("main_size") - 1 + F.zeroifnull("partners")).alias("partner_count")
+    members = materialize(credits.where(~is_small).join(circles, "person"))
+    in_large = join_skewed(people, _reach(members), ["circle"], "left").select(
+        "person", (F.col("main_size") - 1 + F.zeroifnull("beyond")).alias("partners")
     )
+    small = join_skewed(credits.where(is_small), people, ["person"], "left")
+    both = in_large.union(_small_team_partners(small, members))
+    return both.groupBy("person").agg(F.sum("partners").alias("partner_count"))
 
 
+@frees_scratch
 def influence(movies: DataFrame, steps: int = 20) -> DataFrame:
     """PageRank among people, weighted by the number of movies that two of them share.
 
@@ -91,7 +120,8 @@ def influence(movies: DataFrame, steps: int = 20) -> DataFrame:
     team sends, less their own part. A team of n therefore costs n rows per step, not n squared.
     """
     credits = materialize(_credits(movies))
-    people = materialize(_people(credits))
+    weight = F.sum(F.col("movies") * (F.col("size") - 1)).alias("weight")
+    people = materialize(credits.groupBy("person").agg(weight))
     links = materialize(credits.join(people, "person").select("person", "team", "movies", "weight"))
     sent = F.col("influence") * F.col("movies") / F.col("weight")
     received = F.sum(sent).over(Window.partitionBy("team")) - sent
@@ -105,4 +135,4 @@ def influence(movies: DataFrame, steps: int = 20) -> DataFrame:
         )
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return _partner_counts(credits, people).join(scores, "person")
+    return _partner_counts(credits).join(scores, "person")

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.analytics import queries, sketches
+from marquee.analytics import queries, talent, sketches
 from marquee.matching.queries import fuzzy_title_match
 from marquee.plans.models import Models
+from marquee.sources.scratch import materialize
 from marquee.sqltext import statement
 from tests.brute_force import backfitted_index, edit_distance, pairwise_influence
 from tests.compare import assert_same_rows, run_sql
@@ -51,6 +52,23 @@ def test_influence_equals_pagerank_on_all_pairs(spark, tmp_path):
     assert_same_rows(queries.talent_influence(spark, folder), pairwise_influence(teams, 20))
 
 
+def test_people_who_share_two_large_casts_are_not_paired(spark, tmp_path, monkeypatch):
+    crowd, written = [f"P{n}" for n in range(3000)], []
+    casts = [[*crowd, "Lead"], [*crowd, "Other lead"], *([name, f"{name} partner"] for name in crowd)]
+    documents = [document(f"m{n}", "Any", Actors=",".join(cast)) for n, cast in enumerate(casts)]
+
+    def recorded(rows):
+        written.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(talent, "materialize", recorded)
+    movies = Models(spark, write_folder(tmp_path, movie_documents=documents)).movies
+    counts = talent.influence(movies, steps=0).groupBy("partner_count").count()
+    assert_same_rows(counts, [(3002, 3000), (3000, 2), (1, 3000)])
+    assert min(written) == 4
+    assert max(written) == sum(map(len, casts))
+
+
 def test_day_index_equals_backfitting_row_by_row(spark, odd_folder):
     days = run_sql(odd_folder, statement("run_days")).df()
     assert_same_rows(queries.market_day_index(spark, odd_folder), backfitted_index(days, 10))
