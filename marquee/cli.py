@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.catalog import all_queries
 from marquee.functions.dates import as_utc, utc_now
-from marquee.jobs import ingest, marts, refresh, staging
+from marquee.jobs import ingest, marts, refresh, staging, upkeep
 from marquee.plans.models import Models
 from marquee.quality.checks import MART_CHECKS, run_checks
 from marquee.quality.freshness import current_freshness
+from marquee.reports import dashboard
 from marquee.reports.ad_hoc import query_marts
+from marquee.reports.rankings import PERIODS
 from marquee.session import build_session, size_shuffles
 from marquee.sources.csv_files import watch_lines
 from marquee.sources.files import Location
 from marquee.sources.inputs import input_path
-from marquee.sources.landing import watch_landed
+from marquee.sources.landing import FILES_PER_BATCH, watch_landed
 from marquee.sources.metadata_service import MetadataService
 from marquee.sources.warehouse import LOAD_STAMP, Warehouse
 from marquee.streaming import files, lookups, revenue
@@ -85,6 +87,30 @@ def _marts(warehouse: Warehouse, args: Namespace) -> None:
     entries.show(args.rows, truncate=False)
 
 
+def _models(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage the new days and rebuild the title list and the marts, with their present columns."""
+    refresh.run_models(warehouse.raw_revenues.read(), warehouse, args.run_time)
+
+
+def _tidy(warehouse: Warehouse, args: Namespace) -> None:
+    """Compact the tables, and list the folders that they no longer need."""
+    for name, rewritten in upkeep.tidy(warehouse, args.tables, args.file_bytes).items():
+        print(f"{name}: {len(rewritten)} partitions rewritten")
+        for folder in getattr(warehouse, name).retire():
+            print(f"superseded {folder}")
+
+
+def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
+    """Serve all reports, or the chosen ones, from the stored marts."""
+    choices = args.period, args.days, args.limit, args.category, args.title
+    for name, rows in dashboard.serve(warehouse, args.reports, *choices).items():
+        print(name)
+        if args.output:
+            rows.write.parquet(f"{args.output}/{name}")
+        else:
+            rows.show(args.rows, truncate=False)
+
+
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Run the night from source to marts."""
     lookup = None
@@ -190,6 +216,18 @@ def _parser() -> ArgumentParser:
     job("backfill", _backfill, with_source=True)
     job("stage", _stage).add_argument("--new-days", action="store_true")
     job("marts", _marts).add_argument("--only", choices=marts.MARTS)
+    job("models", _models)
+    tidy = job("tidy", _tidy)
+    tidy.add_argument("--tables", nargs="+", default=[])
+    tidy.add_argument("--file-bytes", type=int, default=upkeep.FILE_BYTES)
+    board = job("dashboard", _dashboard)
+    board.add_argument("--reports", nargs="+", choices=dashboard.REPORTS, default=[*dashboard.REPORTS])
+    board.add_argument("--period", choices=PERIODS, help="of the ranking of titles")
+    board.add_argument("--days", type=int, help="of the trends")
+    board.add_argument("--limit", type=int, help="the length of the rankings")
+    board.add_argument("--category", help="a class of distributors")
+    board.add_argument("--title")
+    board.add_argument("--output", help="write each report to a new Parquet folder under this one")
     night = job("refresh", _refresh, with_source=True)
     night.add_argument("--service-url", help=f"the metadata service; set {API_KEY_VARIABLE} too")
     night.add_argument("--only-with-backlog", action="store_true")
@@ -199,7 +237,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("stream", choices=[*_FILE_STREAMS, *_RAW_STREAMS, *_ANSWER_STREAMS])
     stream.add_argument("landing", help="the folder in which files arrive")
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     own = commands.add_parser("sql", help=_sql.__doc__, description=_sql.__doc__)
     _add_result(own, _sql)

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import instant
-from marquee.jobs import enrichment, incremental, ingest, marts, refresh, staging
+from marquee.jobs import enrichment, incremental, ingest, marts, refresh, staging, upkeep
 from marquee.jobs.schema_sync import upsert_with_schema
+from marquee.operators.columns import fitted_to
 from marquee.operators.keyed import latest
 from marquee.plans import daily
 from marquee.plans.dimensions import movie_dimension
 from marquee.plans.enrichment import REFRESH_DAYS, classify, title_list
 from marquee.plans.models import Models
 from marquee.plans.staging import ROW_KEY
+from marquee.reports import dashboard
 from marquee.sources import csv_files
 from marquee.sources.inputs import DEFAULT_RUN_TIME, read_input
 from marquee.sources.landing import land, read_landed
@@ -60,6 +62,18 @@ def late_rows_backfill(
     return ingest.backfill(read_input(spark, folder, "revenue_feed"), warehouse, run_time)
 
 
+def raw_compaction_job(
+    spark: SparkSession, folder: str, file_bytes: int = upkeep.FILE_BYTES
+) -> DataFrame:
+    """Store the raw rows by month, one append per year of loads, compact them and list the months."""
+    warehouse = Warehouse.scratch(spark)
+    table, raw = warehouse.raw_revenues, read_input(spark, folder, "raw_revenues")
+    for (year,) in sorted(raw.select(F.year("ingestion_timestamp")).distinct().collect()):
+        span = instant(datetime.min.replace(year)), instant(datetime.max.replace(year))
+        table.append(fitted_to(raw.where(F.col("ingestion_timestamp").between(*span)), table.schema))
+    return upkeep.compact_raw(warehouse, file_bytes)
+
+
 def schema_sync_load(
     spark: SparkSession, folder: str, format_change: datetime = datetime(2023, 7, 1)
 ) -> DataFrame:
@@ -190,20 +204,32 @@ def marts_job(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN
     return marts.manifest(warehouse)
 
 
-def _with_stale_fact(
-    spark: SparkSession, folder: str, fact: str, last_run: datetime, run_time: datetime
+def _with_stale_marts(
+    spark: SparkSession, folder: str, fact: str | None, last_run: datetime, run_time: datetime
 ) -> tuple[Warehouse, DataFrame]:
-    """A warehouse with current staging and a fact from `last_run`, and the rows loaded since."""
+    """A warehouse with current staging and one fact, or all marts, of `last_run`; the later rows."""
     warehouse = Warehouse.scratch(spark).adopt(folder, "raw_revenues", "movie_documents")
     raw = warehouse.raw_revenues.read()
     staging.rebuild_staging(raw.where(_loaded_before(last_run)), warehouse, last_run)
-    marts.build_marts(warehouse, last_run, only="dim_movies")
+    if fact:
+        marts.build_marts(warehouse, last_run, only="dim_movies")
     marts.build_marts(warehouse, last_run, only=fact)
     loaded = raw.where(~_loaded_before(last_run))
     staging.merge_into_staging(loaded, warehouse, run_time)
     return warehouse, loaded
 
 
+def dashboard_job(
+    spark: SparkSession,
+    folder: str,
+    last_run: datetime = datetime(2025, 3, 1),
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Serve all reports from the marts of `last_run` while staging is ahead, as one table."""
+    warehouse, _ = _with_stale_marts(spark, folder, None, last_run, run_time)
+    return dashboard.overview(dashboard.serve(warehouse))
+
+
 def daily_fact_incremental(
     spark: SparkSession,
     folder: str,
@@ -211,7 +237,7 @@ def daily_fact_incremental(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Bring the daily fact of `last_run` up to date and return the rows that change."""
-    warehouse, loaded = _with_stale_fact(spark, folder, "daily_fact", last_run, run_time)
+    warehouse, loaded = _with_stale_marts(spark, folder, "daily_fact", last_run, run_time)
     return incremental.update_daily_fact(loaded, warehouse.dim_movies.read(), warehouse, run_time)
 
 
@@ -222,7 +248,7 @@ def weekly_fact_incremental(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Apply new revenue and the answers to the weekly fact of `last_run`; return what changes."""
-    warehouse, loaded = _with_stale_fact(spark, folder, "weekly_fact", last_run, run_time)
+    warehouse, loaded = _with_stale_marts(spark, folder, "weekly_fact", last_run, run_time)
     answers = classify(read_input(spark, folder, "lookup_responses"))
     enrichment.upsert_documents(answers, warehouse)
     movies = materialize(movie_dimension(warehouse.movie_documents.read()))

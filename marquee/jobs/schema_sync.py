@@ -2,34 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from marquee.operators.columns import fitted_to
-from marquee.operators.keyed import upserted
 from marquee.schemas import declare
-from marquee.sources.table import StoredTable
-
-logger = logging.getLogger(__name__)
-
-
-class SchemaChange(NamedTuple):
-    added: list[str]
-    vanished: list[str]
+from marquee.sources.table import SchemaChange, StoredTable
 
 
 def upsert_with_schema(batch: DataFrame, table: StoredTable, key: Sequence[str]) -> SchemaChange:
     """Upsert `batch` and give the table its columns; new ones are null in the rows that stay."""
-    stored = table.read()
-    change = SchemaChange(
-        added=[name for name in batch.columns if name not in stored.columns],
-        vanished=[name for name in stored.columns if name not in batch.columns],
-    )
-    if any(change):
-        logger.info("%s gains columns %s and loses %s", table.path, *change)
-    schema = declare(**{column.name: column.dataType for column in batch.schema})
-    table.replace(upserted(fitted_to(stored, schema), batch, key), schema=schema)
+    table.schema = declare(**{column.name: column.dataType for column in batch.schema})
+    change = table.sync_schema()
+    table.upsert(batch, key)
     return change

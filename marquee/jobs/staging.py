@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.plans.staging import ROW_KEY, newest_staged, stage
+from marquee.plans.staging import ROW_KEY, against_stored, stage
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse, stamped
 
@@ -25,8 +25,8 @@ def rebuild_staging(
 def stage_new_days(raw: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
     """Stage only the raw rows dated after the table's latest day.
 
-    This is the cheapest refresh, since the day is pushed into the scan. It does not see late rows
-    and restatements for earlier days; `merge_into_staging` does.
+    This is the cheapest refresh: the day is pushed into the scan, and all keys past it are new. It
+    does not see late rows and restatements for earlier days; `merge_into_staging` does.
     """
     table = warehouse.stage_revenue
     months = table.folders()
@@ -35,7 +35,15 @@ def stage_new_days(raw: DataFrame, warehouse: Warehouse, run_time: datetime) ->
         return
     (mark,) = table.read([max(months)]).agg(F.max("revenue_date")).first()
     new_days = stage(raw.where(F.col("revenue_date") > mark))
-    table.upsert(materialize(stamped(new_days, run_time)), ROW_KEY)
+    table.append(stamped(new_days, run_time))
+
+
+def staged_batch(loaded: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Stage raw rows and hold them `against_stored` rows of their months."""
+    table = warehouse.stage_revenue
+    table.sync_schema()
+    batch = materialize(stamped(stage(loaded), run_time))
+    return materialize(against_stored(batch, table.around(batch)))
 
 
 def merge_into_staging(loaded: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -43,19 +51,13 @@ def merge_into_staging(loaded: DataFrame, warehouse: Warehouse, run_time: dateti
 
     `change` is 'inserted', 'updated' or 'unchanged', against `old_revenue` and `old_theaters`.
     """
-    table = warehouse.stage_revenue
-    batch = materialize(stamped(stage(loaded), run_time))
-    before = table.read(table.partitions_of(batch))
-    table.merge(batch, newest_staged)
+    batch = staged_batch(loaded, warehouse, run_time)
+    warehouse.stage_revenue.upsert(batch.where("wins"), ROW_KEY)
 
     old = F.col("old")
-    change = (
-        F.when(old.isNull(), "inserted")
-        .when(old == F.struct(*_COMPARED), "unchanged")
-        .otherwise("updated")
-    )
-    previous = before.select(*ROW_KEY, F.struct(*_COMPARED).alias("old"))
-    return batch.join(previous, ROW_KEY, "left").select(
+    is_same = F.struct(*(old[name].alias(name) for name in _COMPARED)) == F.struct(*_COMPARED)
+    change = F.when(old.isNull(), "inserted").when(is_same, "unchanged").otherwise("updated")
+    return batch.select(
         *schemas.STAGE_REVENUE.names,
         change.alias("change"),
         old["revenue"].alias("old_revenue"),

@@ -134,7 +134,6 @@ def movie_dimension(documents: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def movies_per_title(movies: DataFrame) -> DataFrame:
+def movies_per_title(movies: DataFrame, link: str = "clean_title") -> DataFrame:
     """`movie_count` per clean title: how often the daily fact holds each of that title's rows."""
-    titled = movies.where(F.col("clean_title").isNotNull())
-    return titled.groupBy("clean_title").agg(F.count("*").alias("movie_count"))
+    return movies.where(F.isnotnull(link)).groupBy(link).agg(F.count("*").alias("movie_count"))

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from marquee import schemas
 from marquee.functions.titles import movie_title
+from marquee.operators.joins import with_keys_in
 from marquee.plans.daily import daily_fact, linked_revenue
 from marquee.plans.dimensions import date_dimension, distributor_dimension, movie_dimension
 from marquee.plans.staging import stage
 from marquee.plans.weekly import weekly_fact, weekly_rollup
-from marquee.session import side_by_side
-from marquee.sources.inputs import INPUT_SCHEMAS, read_input
+from marquee.session import side_by_side, size_shuffles
+from marquee.sources.files import Location
+from marquee.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 
@@ -24,9 +26,9 @@ from marquee.sources.warehouse import Warehouse
 class Models:
     """The tables behind a folder.
 
-    In a warehouse's root folder they are read as stored. In a data folder, which holds only input
-    tables, they are derived on demand. A query that reads the same models many times passes
-    `reuse`, which has each derived model written to scratch space once.
+    In a warehouse's root folder they are read as stored, and a missing one is an error. In a data
+    folder, which holds only input tables, they are derived on demand. A query that reads the same
+    models many times passes `reuse`, which has each derived model written to scratch space once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reuse: bool = False):
@@ -34,17 +36,20 @@ class Models:
         self._folder = folder
         self._reuse = reuse
         self._warehouse = Warehouse(spark, folder)
+        self.is_stored = self._warehouse.exists()
+        if self.is_stored:
+            self._warehouse.size_shuffles()
+        else:
+            size_shuffles(spark, Location(spark, input_path(folder, "raw_revenues")).size())
 
     def _input(self, name: str) -> DataFrame:
-        table = getattr(self._warehouse, name)
-        if table.exists():
-            return table.read().select(INPUT_SCHEMAS[name].names)
+        if self.is_stored:
+            return getattr(self._warehouse, name).read().select(INPUT_SCHEMAS[name].names)
         return read_input(self._spark, self._folder, name)
 
     def _model(self, name: str, schema: StructType, derive: Callable[[], DataFrame]) -> DataFrame:
-        table = getattr(self._warehouse, name)
-        if table.exists():
-            return table.read().select(schema.names)
+        if self.is_stored:
+            return self._warehouse.stored(name).read().select(schema.names)
         rows = derive().select(schema.names)
         return materialize(rows) if self._reuse else rows
 
@@ -93,8 +98,7 @@ class Models:
     @cached_property
     def daily_revenue(self) -> DataFrame:
         """Movie, day and revenue of every daily fact row, which take no pass along the series."""
-        stored = self._warehouse.daily_fact.exists()
-        rows = self.daily if stored else linked_revenue(self.staged, self.movies)
+        rows = self.daily if self.is_stored else linked_revenue(self.staged, self.movies)
         return rows.select("movie_key", "revenue_date", "revenue")
 
     @cached_property
@@ -110,7 +114,7 @@ class Models:
         return side_by_side(self._spark, lambda: self.staged, lambda: self.movies)
 
     def marts(self, *names: str) -> dict[str, DataFrame]:
-        """The named dimensions and facts, or all five, by table name."""
+        """The named dimensions and facts, or all five, by name; of a warehouse, those it has."""
         getters = {
             "dim_dates": lambda: self.dates,
             "dim_distributors": lambda: self.distributors,
@@ -119,6 +123,9 @@ class Models:
             "weekly_fact": lambda: self.weekly,
         }
         wanted = names or tuple(getters)
+        if self.is_stored:
+            tables = {name: getattr(self._warehouse, name) for name in wanted}
+            return {name: table.read() for name, table in tables.items() if table.exists()}
         self.staged_and_movies()
         return dict(zip(wanted, side_by_side(self._spark, *map(getters.get, wanted)), strict=True))
 
@@ -126,6 +133,15 @@ class Models:
         """These models with only the movies of one title and the staged rows that match them."""
         narrowed = Models(self._spark, self._folder)
         narrowed.movies = materialize(self.movies.where(F.col("title") == F.lit(title)))
-        wanted = movie_title(F.lit(title).cast("string"))
-        narrowed.staged = self.staged.where(F.col("clean_title") == wanted)
+        if not self.is_stored:
+            wanted = movie_title(F.lit(title).cast("string"))
+            narrowed.staged = self.staged.where(F.col("clean_title") == wanted)
+        return narrowed
+
+    def of_movies(self, movies: DataFrame) -> Models:
+        """These models with only some materialized movies; facts are derived for those alone."""
+        narrowed = Models(self._spark, self._folder)
+        narrowed.movies = movies
+        if not self.is_stored:
+            narrowed.staged = materialize(with_keys_in(self.staged, movies, ["clean_title"]))
         return narrowed

@@ -28,8 +28,12 @@ def stage(raw: DataFrame) -> DataFrame:
 
     Unreadable figures become null and their row stays; rows without a key are left out.
     """
-    winners = latest(raw.where(has_key()).select(*ROW_KEY, *RAW_RANK), ROW_KEY, RAW_RANK)
-    return winners.withColumnsRenamed(_STAGED_NAMES).withColumns(
+    return typed(latest(raw.where(has_key()).select(*ROW_KEY, *RAW_RANK), ROW_KEY, RAW_RANK))
+
+
+def typed(reports: DataFrame) -> DataFrame:
+    """Raw rows under their staged names, with a clean title and typed figures."""
+    return reports.withColumnsRenamed(_STAGED_NAMES).withColumns(
         {
             "clean_title": lookup_title(F.col("original_title")),
             "revenue": read_decimal(F.col("revenue_text")),
@@ -38,11 +42,19 @@ def stage(raw: DataFrame) -> DataFrame:
     )
 
 
-def newest_staged(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Two sets of staged rows as if staged together, whichever of them is the older."""
-    keys = batch.select(ROW_KEY)
-    rivals = stored.join(keys, ROW_KEY, "left_semi").unionByName(batch)
-    return stored.join(keys, ROW_KEY, "left_anti").unionByName(latest(rivals, ROW_KEY, STAGED_RANK))
+def against_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to staged rows the `old` row of their key, if any, and whether the new one `wins`."""
+    rivals = stored.join(batch.select(ROW_KEY), ROW_KEY, "left_semi")
+    old = rivals.select(*ROW_KEY, F.struct("*").alias("old"))
+    old_rank = F.struct(*(F.col("old")[name].alias(name) for name in STAGED_RANK))
+    wins = F.isnull("old") | (F.struct(*STAGED_RANK) > old_rank)
+    return batch.join(old, ROW_KEY, "left").withColumn("wins", wins)
+
+
+def old_and_new(changes: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values that some columns have before or after the rows of `against_stored`."""
+    before = changes.where(F.isnotnull("old")).select(*(f"old.{name}" for name in columns))
+    return changes.select(*columns).union(before).distinct()
 
 
 def title_forms(raw: DataFrame) -> DataFrame:

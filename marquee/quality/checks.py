@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from marquee import schemas
 from marquee.operators.joins import join_skewed
@@ -37,8 +38,12 @@ class Check:
             raise ValueError(f"not a valid check: {self}")
 
     def can_run(self, tables: Tables) -> bool:
+        """Whether the check's tables have its column, with a type that the rule can judge."""
         needed = filter(None, (self.table, self.parent))
-        return all(name in tables and self.column in tables[name].columns for name in needed)
+        if not all(name in tables and self.column in tables[name].columns for name in needed):
+            return False
+        kind = tables[self.table].schema[self.column].dataType
+        return self.rule != "positive_value" or isinstance(kind, NumericType)
 
 
 def table_checks(
@@ -119,7 +124,7 @@ def store_failing_rows(check: Check, tables: Tables, warehouse: Warehouse) -> Da
     """Write the rows that fail a check to a table of their own under `failures`; return them."""
     rows = failing_rows(check, tables)
     table = warehouse.table(f"failures/{check.table}.{check.column}.{check.rule}", rows.schema)
-    table.replace(rows, schema=rows.schema)
+    table.replace(rows)
     return table.read()
 
 
@@ -132,11 +137,43 @@ def _result(check: Check, failures: Column) -> Column:
     )
 
 
+def _value_counts(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """Per `check` number and `value`: its `rows`, and whether the parent table has it (`known`)."""
+    parts = []
+    for name, rows in tables.items():
+        entries = [
+            F.struct(
+                F.lit(number).alias("check"),
+                F.col(check.column).cast("string").alias("value"),
+                F.lit(is_parent).alias("is_parent"),
+            )
+            for number, check in enumerate(checks)
+            for is_parent, table in ((False, check.table), (True, check.parent))
+            if table == name
+        ]
+        if entries:
+            parts.append(rows.select(F.inline(F.array(*entries))))
+    return (
+        reduce(DataFrame.union, parts)
+        .where(F.isnotnull("value"))
+        .groupBy("check", "value")
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("known"))
+    )
+
+
+def _value_failures(number: int, check: Check) -> Column:
+    is_own = F.col("check") == number
+    if check.rule == "unique":
+        return F.count_if(is_own & (F.col("rows") > 1))
+    return F.zeroifnull(F.sum(F.when(is_own & ~F.col("known"), F.col("rows"))))
+
+
 def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check with its `failures` and whether it `passed`.
 
-    All row rules of a table share one scan. A check whose table or column is missing has not
-    passed and has null failures; like any failed check, it does not keep the others from running.
+    A table is scanned once for all its row rules and once for all its keys. A check whose table or
+    column is missing or of the wrong type has not passed and has null failures; like any failed
+    check, it does not keep the others from running.
     """
     runnable = [check for check in checks if check.can_run(tables)]
     passes: list[tuple[DataFrame, list[Column]]] = []
@@ -144,13 +181,12 @@ def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
         row_checks = [c for c in runnable if c.table == name and c.rule in _ROW_RULES]
         results = [_result(c, F.count_if(_ROW_RULES[c.rule](c.column))) for c in row_checks]
         passes.append((rows, results))
-    for check in runnable:
-        if check.rule not in _ROW_RULES:
-            failures = F.count("*") if check.rule == "unique" else F.zeroifnull(F.sum("count"))
-            passes.append((_failing_values(check, tables), [_result(check, failures)]))
+    if on_values := [check for check in runnable if check.rule not in _ROW_RULES]:
+        results = [_result(c, _value_failures(number, c)) for number, c in enumerate(on_values)]
+        passes.append((_value_counts(on_values, tables), results))
     if broken := [check for check in checks if check not in runnable]:
-        logger.warning("checks on missing tables or columns: %s", broken)
-        one_row = next(iter(tables.values())).sparkSession.range(1)
+        logger.warning("checks that cannot run: %s", broken)
+        one_row = SparkSession.active().range(1)
         passes.append((one_row, [_result(check, F.lit(None)) for check in broken]))
 
     reports = [

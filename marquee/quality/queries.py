@@ -8,8 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.keyed import upserted
-from marquee.plans.dimensions import movie_dimension
 from marquee.plans.enrichment import classify, document_changes
 from marquee.plans.models import Models
 from marquee.quality import checks, freshness, raw_audit, reconciliation
@@ -17,6 +15,7 @@ from marquee.quality.checks import MART_CHECKS, Check
 from marquee.schemas import MONEY_TOTAL
 from marquee.session import side_by_side
 from marquee.sources.inputs import DEFAULT_RUN_TIME
+from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 
 # The checks whose failures are mended in the source data, and the key that names a failing row.
@@ -55,11 +54,10 @@ def failing_fact_rows(spark: SparkSession, folder: str, target: str | None = Non
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the fact rows that lose their movie if only the dimension takes the landed answers."""
     models = Models(spark, folder)
-    refetched = document_changes(classify(models.responses), models.documents)
-    rebuilt = movie_dimension(upserted(models.documents, refetched, ["imdb_id"]))
-    return reconciliation.orphaned_movies(
-        models.daily_revenue, models.weekly, models.movies, rebuilt
-    )
+    refetched = materialize(document_changes(classify(models.responses), models.documents))
+    retired = materialize(reconciliation.retired_movies(models.movies, refetched))
+    theirs = models.of_movies(retired)
+    return reconciliation.orphaned_movies(theirs.daily_revenue, theirs.weekly, retired)
 
 
 def source_freshness(
@@ -87,6 +85,8 @@ def load_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Trace rows and revenue per year from raw through staging to both facts."""
     models = Models(spark, folder)
+    if not models.is_stored:
+        return reconciliation.derived_layer_totals(models.raw, models.movies)
     return reconciliation.layer_totals(
         models.raw, models.staged, models.daily_revenue, models.weekly
     )

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import in_calendar
-from marquee.functions.numbers import total
+from marquee.functions.numbers import or_zero, total
+from marquee.operators.joins import join_skewed
+from marquee.operators.keyed import latest
 from marquee.plans.daily import with_gross
-from marquee.plans.staging import has_key
+from marquee.plans.dimensions import movie_dimension, movies_per_title
+from marquee.plans.staging import RAW_RANK, ROW_KEY, has_key, typed
 
 
 def layer_totals(
@@ -38,6 +41,37 @@ def layer_totals(
     return stacked.groupBy("year").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
 
 
+def derived_layer_totals(raw: DataFrame, movies: DataFrame) -> DataFrame:
+    """What `layer_totals` would find in the layers built from `raw`, in one scan of it."""
+    reports = raw.select(*ROW_KEY, *RAW_RANK)
+    staged = typed(latest(reports, ROW_KEY, RAW_RANK, F.count("*").alias("reports")))
+    revenue = F.when(has_key(), F.col("revenue"))
+    titles = staged.groupBy(F.year("revenue_date").alias("year"), "clean_title").agg(
+        F.sum("reports").alias("reports"),
+        F.sum(F.when(~has_key(), F.col("reports")).otherwise(0)).alias("keyless"),
+        F.count_if(has_key()).alias("rows"),
+        total(revenue).alias("revenue"),
+        total(F.when(in_calendar(F.col("revenue_date")), revenue)).alias("dated"),
+    )
+    copies = F.coalesce("movie_count", F.lit(1))
+    daily = or_zero(total(F.col("revenue") * copies))
+    weekly = or_zero(total(F.col("dated") * F.col("movie_count")))
+    return (
+        join_skewed(titles, movies_per_title(movies), ["clean_title"], "left")
+        .groupBy("year")
+        .agg(
+            F.sum("reports").alias("raw_rows"),
+            F.sum("keyless").alias("keyless_rows"),
+            F.sum("rows").alias("staged_rows"),
+            or_zero(total("revenue")).alias("staged_revenue"),
+            F.sum(F.col("rows") * copies).alias("daily_rows"),
+            daily.alias("daily_revenue"),
+            (daily - weekly).alias("unmatched_revenue"),
+            weekly.alias("weekly_revenue"),
+        )
+    )
+
+
 def box_office_agreement(
     staged: DataFrame, movies: DataFrame, tolerance_percent: int = 5
 ) -> DataFrame:
@@ -62,22 +96,24 @@ def box_office_agreement(
     )
 
 
-def orphaned_movies(
-    daily: DataFrame, weekly: DataFrame, old_movies: DataFrame, new_movies: DataFrame
-) -> DataFrame:
-    """The keys in facts built on `old_movies` that `new_movies` lacks, and their successors."""
+def retired_movies(movies: DataFrame, refetched: DataFrame) -> DataFrame:
+    """The movies that lose their key to `refetched` documents, with their `new_movie_key` if any."""
+    successors = movie_dimension(refetched).selectExpr("imdb_id", "movie_key AS new_movie_key")
+    return (
+        movies.join(refetched, "imdb_id", "left_semi")
+        .join(successors, "imdb_id", "left")
+        .where(~F.col("movie_key").eqNullSafe(F.col("new_movie_key")))
+    )
+
+
+def orphaned_movies(daily: DataFrame, weekly: DataFrame, retired: DataFrame) -> DataFrame:
+    """The rows and the revenue that each fact holds under the keys of `retired_movies`."""
 
     def usage(name: str, fact: DataFrame, revenue: str) -> DataFrame:
         return fact.groupBy(F.lit(name).alias("table_name"), "movie_key").agg(
             F.count("*").alias("orphan_rows"), total(revenue).alias("revenue")
         )
 
-    successors = new_movies.select("imdb_id", F.col("movie_key").alias("new_movie_key"))
-    retired = (
-        old_movies.select("imdb_id", "movie_key")
-        .join(successors, "imdb_id", "left")
-        .where(~F.col("movie_key").eqNullSafe(F.col("new_movie_key")))
-    )
     return (
         usage("daily_fact", daily, "revenue")
         .union(usage("weekly_fact", weekly, "weekly_revenue"))

@@ -1,5 +1,4 @@
 """The dashboard's reports.
 
-A staged row counts once for each movie of its title, as in the daily fact. The reports get there
-without joining row by row: they add up by title first and then join the movies.
+They work on the rows and movies of `takings`, which they add up by link before they join.
 """

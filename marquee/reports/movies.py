@@ -1,4 +1,4 @@
-"""Reports on single movies. To report on one title, pass the models of `Models.of_title`."""
+"""Reports on single movies. To report on one title, narrow the takings with `of_title`."""
 
 from __future__ import annotations
 
@@ -19,16 +19,16 @@ def numbered_titles(movies: DataFrame) -> DataFrame:
     return in_order(titles, [F.asc_nulls_last("title")]).select("position", "title")
 
 
-def run_summaries(staged: DataFrame, movies: DataFrame) -> DataFrame:
+def run_summaries(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Total revenue, mean theaters and best day of each movie."""
-    runs = staged.groupBy("clean_title").agg(
+    runs = rows.groupBy("movie_link").agg(
         total("revenue").alias("revenue"),
         F.sum("theaters").alias("theaters"),
         F.count("theaters").alias("theater_days"),
         F.max("revenue").alias("best_day"),
     )
     return (
-        join_skewed(movies, runs, ["clean_title"])
+        join_skewed(movies, runs, ["movie_link"])
         .groupBy("title", "year", "director", "imdb_rating", "released_date")
         .agg(
             total("revenue").alias("total_revenue"),
@@ -38,11 +38,11 @@ def run_summaries(staged: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def daily_series(staged: DataFrame, movies: DataFrame) -> DataFrame:
+def daily_series(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """The movies' daily figures in date order."""
     return (
-        staged.where(in_calendar(F.col("revenue_date")))
-        .join(movies, "clean_title")
+        rows.where(in_calendar(F.col("revenue_date")))
+        .join(movies, "movie_link")
         .withColumn("revenue_per_theater", revenue_per_theater())
         .select("title", "revenue_date", "revenue", "theaters", "revenue_per_theater")
         # The sort samples its input first. Behind a shuffle, that does not repeat the scan.

@@ -1,4 +1,4 @@
-"""The dashboard's reports for a data folder or a warehouse."""
+"""The dashboard's reports, from a warehouse's stored marts or derived from a data folder."""
 
 from __future__ import annotations
 
@@ -9,35 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.models import Models
 from marquee.reports import movies, rankings, trends
+from marquee.reports.takings import DerivedTakings, Takings, takings_of
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Find the first and the last day with revenue data."""
-    return trends.revenue_bounds(Models(spark, folder).staged)
+    return trends.revenue_bounds(takings_of(spark, folder).edges())
 
 
 def top_titles_all_time(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
     """Rank the titles with the highest revenue of all time."""
-    models = Models(spark, folder)
-    return rankings.top_titles(models.staged, models.movies, limit)
+    takings = takings_of(spark, folder)
+    return rankings.top_titles(takings.rows(), takings.movies(), limit)
 
 
 def top_titles_by_period(
     spark: SparkSession, folder: str, periods: Sequence[str] = rankings.PERIODS, limit: int = 20
 ) -> DataFrame:
     """Rank the titles of the last week, the current month and the last year."""
-    models = Models(spark, folder)
-    end = trends.latest_day(models.staged)
-    return rankings.top_titles_of_periods(models.staged, models.movies, end, periods, limit)
+    takings = takings_of(spark, folder)
+    end = takings.latest_day()
+    rows = takings.rows(since=min(rankings.period_start(period, end) for period in periods))
+    return rankings.top_titles_of_periods(rows, takings.movies(), end, periods, limit)
 
 
 def revenue_trend(
     spark: SparkSession, folder: str, period_days: int | None = None, category: str | None = None
 ) -> DataFrame:
     """Give total revenue and mean revenue per theater for every day, or for the last days."""
-    models = Models(spark, folder)
-    since = trends.latest_day(models.staged) - timedelta(period_days) if period_days else None
-    return trends.daily_trend(models.staged, models.movies, models.distributors, since, category)
+    takings = takings_of(spark, folder, reuse=bool(category))
+    since = takings.latest_day() - timedelta(period_days) if period_days else None
+    return trends.daily_trend(takings.rows(since), takings.movies(), takings.distributors(), category)
 
 
 def revenue_trend_by_category(
@@ -47,10 +49,11 @@ def revenue_trend_by_category(
     category: str | None = None,
 ) -> DataFrame:
     """Give the recent daily trend of major, medium and minor distributors."""
-    models = Models(spark, folder)
-    end = trends.latest_day(models.staged)
+    takings = takings_of(spark, folder, reuse=True)
+    end = takings.latest_day()
+    rows = takings.rows(since=end - timedelta(max(period_days)))
     return trends.trend_by_category(
-        models.staged, models.movies, models.distributors, end, period_days, category
+        rows, takings.movies(), takings.distributors(), end, period_days, category
     )
 
 
@@ -60,10 +63,15 @@ def revenue_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return trends.calendar_with_revenue(models.staged, models.dates)
 
 
+def whole_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the whole date dimension, with the takings of each day."""
+    models = Models(spark, folder)
+    return trends.calendar_with_revenue(models.staged, models.dates, whole=True)
+
+
 def distributor_share(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """Rank the largest distributors by revenue of known movies, with their shares."""
-    models = Models(spark, folder)
-    return rankings.distributor_shares(models.staged, models.movies, limit)
+    return rankings.distributor_shares(takings_of(spark, folder), limit)
 
 
 def distributor_details(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
@@ -78,27 +86,30 @@ def title_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_summary(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
     """Summarize the run of every movie, or of one title."""
-    models = Models(spark, folder)
+    takings = takings_of(spark, folder)
     if title is not None:
-        models = models.of_title(title)
-    return movies.run_summaries(models.staged, models.movies)
+        takings = takings.of_title(title)
+    return movies.run_summaries(takings.rows(), takings.movies())
 
 
-def _of_chosen_title(spark: SparkSession, folder: str, title: str | None) -> Models:
+def _of_chosen_title(spark: SparkSession, folder: str, title: str | None) -> Takings:
+    takings = takings_of(spark, folder)
     if title is not None:
-        return Models(spark, folder).of_title(title)
-    models = Models(spark, folder, reuse=True)
-    best = rankings.top_titles(*models.staged_and_movies(), limit=1).first()
-    return models.of_title(best["title"] if best else None)
+        return takings.of_title(title)
+    if not takings.models.is_stored:
+        takings = DerivedTakings(Models(spark, folder, reuse=True))
+        takings.models.staged_and_movies()
+    best = rankings.top_titles(takings.rows(), takings.movies(), limit=1).first()
+    return takings.of_title(best["title"] if best else None)
 
 
 def movie_daily_series(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
     """Give the daily figures of one title, by default the highest-earning."""
-    models = _of_chosen_title(spark, folder, title)
-    return movies.daily_series(models.staged, models.movies)
+    takings = _of_chosen_title(spark, folder, title)
+    return movies.daily_series(takings.rows(), takings.movies())
 
 
 def movie_weekly_series(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
     """Give the weekly figures of one title, by default the highest-earning."""
-    models = _of_chosen_title(spark, folder, title)
-    return movies.weekly_series(models.weekly, models.movies)
+    takings = _of_chosen_title(spark, folder, title)
+    return movies.weekly_series(takings.models.weekly, takings.movies())

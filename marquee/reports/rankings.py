@@ -13,6 +13,7 @@ from marquee.functions.numbers import ratio, total
 from marquee.operators.joins import join_skewed
 from marquee.operators.ordering import top
 from marquee.plans.dimensions import movies_per_title
+from marquee.reports.takings import Takings
 
 PERIODS = ("last_week", "last_month", "last_year")
 
@@ -29,20 +30,20 @@ def period_start(period: str, end: date) -> date:
 
 
 def top_titles(
-    staged: DataFrame,
+    rows: DataFrame,
     movies: DataFrame,
     limit: int = 20,
     per: Sequence[str] = (),
     merge_namesakes: bool = True,
 ) -> DataFrame:
-    """The highest-earning movie titles, overall or `per` group of staged rows.
+    """The highest-earning movie titles, overall or `per` group of rows.
 
     Movies with the same title are one entry, unless `merge_namesakes` is off.
     """
     entry = ["title"] if merge_namesakes else ["title", "imdb_id"]
-    takings = staged.groupBy(*per, "clean_title").agg(total("revenue").alias("revenue"))
+    takings = rows.groupBy(*per, "movie_link").agg(total("revenue").alias("revenue"))
     totals = (
-        join_skewed(movies, takings, ["clean_title"])
+        join_skewed(movies, takings, ["movie_link"])
         .groupBy(*per, *entry)
         .agg(total("revenue").alias("total_revenue"))
     )
@@ -51,7 +52,7 @@ def top_titles(
 
 
 def top_titles_of_periods(
-    staged: DataFrame,
+    rows: DataFrame,
     movies: DataFrame,
     end: date,
     periods: Sequence[str] = PERIODS,
@@ -65,7 +66,7 @@ def top_titles_of_periods(
     ]
     day = F.col("revenue_date")
     in_periods = (
-        staged.where(in_calendar(day) & day.between(min(starts.values()), end))
+        rows.where(in_calendar(day) & day.between(min(starts.values()), end))
         .select("*", F.inline(F.array(*spans)))
         .where(day >= F.col("start_date"))
     )
@@ -74,21 +75,23 @@ def top_titles_of_periods(
     )
 
 
-def distributor_shares(staged: DataFrame, movies: DataFrame, limit: int = 10) -> DataFrame:
+def distributor_shares(source: Takings, limit: int = 10) -> DataFrame:
     """The largest distributors by revenue of known movies, with their shares among themselves."""
     takings = (
-        staged.where(F.col("distributor").isNotNull())
-        .groupBy("distributor", "clean_title")
+        source.rows()
+        .where(F.col("distributor_link").isNotNull())
+        .groupBy("distributor_link", "movie_link")
         .agg(total("revenue").alias("revenue"))
     )
     totals = (
-        join_skewed(takings, movies_per_title(movies), ["clean_title"])
-        .groupBy("distributor")
+        join_skewed(takings, movies_per_title(source.movies(), "movie_link"), ["movie_link"])
+        .groupBy("distributor_link")
         .agg(
             total(F.col("revenue") * F.col("movie_count")).alias("total_revenue"),
             F.sum("movie_count").alias("movie_count"),
         )
     )
+    totals = source.with_distributor(totals).select("distributor", "total_revenue", "movie_count")
     listed = F.sum("total_revenue").over(Window.partitionBy())
     return top(totals, [F.desc_nulls_last("total_revenue"), "distributor"], limit).select(
         "position", *totals.columns, ratio("total_revenue", listed).alias("share")

@@ -1,9 +1,4 @@
-WITH days AS (
-    SELECT calendar.*, count(id) AS release_count, coalesce(sum(revenue), 0) AS revenue
-    FROM ${dim_dates} calendar
-    LEFT JOIN ${stage_revenue} ON revenue_date = calendar.date
-    GROUP BY ALL
-)
+WITH days AS ${whole_calendar}
 SELECT * FROM days
 WHERE date >= (SELECT min(date) FROM days WHERE release_count > 0)
     AND date <= (SELECT max(date) FROM days WHERE release_count > 0)

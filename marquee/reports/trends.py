@@ -3,37 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import CALENDAR_START, in_calendar
+from marquee.functions.dates import in_calendar
 from marquee.functions.numbers import or_zero, ratio, total
 from marquee.operators.joins import join_skewed
 from marquee.plans.daily import revenue_per_theater
 from marquee.plans.dimensions import movies_per_title
+from marquee.sources.scratch import materialize
 
 
-def revenue_bounds(staged: DataFrame) -> DataFrame:
+def revenue_bounds(rows: DataFrame) -> DataFrame:
     """One row with the first and the last day that has revenue data."""
-    return staged.agg(
+    return rows.agg(
         F.min("revenue_date").alias("earliest_date"), F.max("revenue_date").alias("latest_date")
     )
 
 
-def latest_day(staged: DataFrame) -> date:
-    """The day on which report periods end. As a plain value it reaches the scan as a filter."""
-    return revenue_bounds(staged).first()["latest_date"] or CALENDAR_START
-
-
-def _daily_sums(staged: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
+def _daily_sums(rows: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
     """Sums per day over the fact rows that have a calendar day and a distributor."""
-    namesakes = movies_per_title(movies).where(F.col("movie_count") > 1)
+    namesakes = movies_per_title(movies, "movie_link").where(F.col("movie_count") > 1)
     copies = F.coalesce("movie_count", F.lit(1))
-    rows = staged.where(in_calendar(F.col("revenue_date")) & F.col("distributor").isNotNull())
+    rows = rows.where(in_calendar(F.col("revenue_date")) & F.col("distributor_link").isNotNull())
     return (
-        join_skewed(rows, namesakes, ["clean_title"], "left")
+        join_skewed(rows, namesakes, ["movie_link"], "left")
         .groupBy(*by, "revenue_date")
         .agg(
             total(F.col("revenue") * copies).alias("revenue"),
@@ -51,34 +47,28 @@ def _trend() -> list[Column]:
 
 
 def _classed_sums(
-    staged: DataFrame, movies: DataFrame, distributors: DataFrame, category: str | None
+    rows: DataFrame, movies: DataFrame, distributors: DataFrame, category: str | None
 ) -> DataFrame:
     """`_daily_sums` per distributor, with its class: of all classes or of one."""
-    classes = distributors.select("distributor", "distributor_category")
+    classes = distributors.select("distributor_link", "distributor_category")
     if category:
         classes = classes.where(F.col("distributor_category") == category)
-    return _daily_sums(staged, movies, "distributor").join(classes, "distributor")
+    return _daily_sums(rows, movies, "distributor_link").join(classes, "distributor_link")
 
 
 def daily_trend(
-    staged: DataFrame,
-    movies: DataFrame,
-    distributors: DataFrame,
-    since: date | None = None,
-    category: str | None = None,
+    rows: DataFrame, movies: DataFrame, distributors: DataFrame, category: str | None = None
 ) -> DataFrame:
-    """Revenue and mean revenue per theater by day, optionally `since` a day and of one class."""
-    if since:
-        staged = staged.where(F.col("revenue_date") >= since)
+    """Revenue and mean revenue per theater by day, of all distributors or of one class."""
     if category:
-        sums = _classed_sums(staged, movies, distributors, category)
+        sums = _classed_sums(rows, movies, distributors, category)
     else:
-        sums = _daily_sums(staged, movies)
+        sums = _daily_sums(rows, movies)
     return sums.groupBy("revenue_date").agg(*_trend()).orderBy("revenue_date")
 
 
 def trend_by_category(
-    staged: DataFrame,
+    rows: DataFrame,
     movies: DataFrame,
     distributors: DataFrame,
     end: date,
@@ -86,9 +76,8 @@ def trend_by_category(
     category: str | None = None,
 ) -> DataFrame:
     """The daily trend of each distributor class, or of one, over periods that end on `end`."""
-    recent = staged.where(F.col("revenue_date") >= end - timedelta(days=max(period_days)))
     days = (
-        _classed_sums(recent, movies, distributors, category)
+        _classed_sums(rows, movies, distributors, category)
         .groupBy("distributor_category", "revenue_date")
         .agg(*_trend())
     )
@@ -99,22 +88,20 @@ def trend_by_category(
     )
 
 
-def calendar_with_revenue(staged: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every day of the date dimension between the first and the last report, with its takings.
+def calendar_with_revenue(staged: DataFrame, dates: DataFrame, whole: bool = False) -> DataFrame:
+    """The date dimension with each day's takings: `whole`, or from the first to the last report.
 
     A day on which nothing at all was reported stands out with a `release_count` of 0.
     """
-    reported = staged.where(in_calendar(F.col("revenue_date")))
-    first, last = revenue_bounds(reported).first()
-    days = reported.groupBy(F.col("revenue_date").alias("date")).agg(
-        F.count("*").alias("release_count"), total("revenue").alias("revenue")
+    days = materialize(
+        staged.where(in_calendar(F.col("revenue_date")))
+        .groupBy("revenue_date")
+        .agg(F.count("*").alias("release_count"), total("revenue").alias("revenue"))
     )
-    return (
-        dates.where(F.col("date").between(F.lit(first), F.lit(last)))
-        .join(days, "date", "left")
-        .select(
-            *dates.columns,
-            F.zeroifnull("release_count").alias("release_count"),
-            or_zero("revenue").alias("revenue"),
-        )
+    if not whole:
+        dates = dates.where(F.col("date").between(*map(F.lit, revenue_bounds(days).first())))
+    return dates.join(days, F.col("date") == F.col("revenue_date"), "left").select(
+        *dates.columns,
+        F.zeroifnull("release_count").alias("release_count"),
+        or_zero("revenue").alias("revenue"),
     )

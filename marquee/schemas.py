@@ -30,7 +30,9 @@ REVENUE_REPORT = declare(
 REVENUE_FEED = declare(REVENUE_REPORT, source_table=TEXT)
 RAW_REVENUES = declare(REVENUE_REPORT, ingestion_timestamp=TIME)
 INGESTION_LOG = declare(source_table=TEXT, last_ingested_date=TIME, record_count=INT)
-REFRESH_LOG = declare(rows_ingested=LONG, titles_fetched=LONG, mart_writes=LONG)
+REFRESH_LOG = declare(
+    rows_ingested=LONG, titles_fetched=LONG, mart_writes=LONG, document_writes=LONG
+)
 LANDING_FILES = declare(file_name=TEXT, landed_at=TIME, content=TEXT)
 QUARANTINE = declare(file_name=TEXT, landed_at=TIME, status=TEXT, bad_line=TEXT)
 

@@ -2,13 +2,18 @@
 
 Spark's CSV reader applies one header to all files and repairs broken quoting silently. These files
 each have their own header, and a broken line must be kept as it came, so they are read as lines of
-text, which also lets Spark split a large file over many tasks.
+text, which also lets Spark split a large file over many tasks. A byte order mark at the start of a
+file is not part of its text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from marquee.functions.dates import read_iso_date
 from marquee.operators.columns import computed_once
 from marquee.operators.joins import join_skewed
 from marquee.schemas import TEXT, TIME, declare
-from marquee.sources.landing import watch_landed
+from marquee.sources.files import Location
+from marquee.sources.landing import FILES_PER_BATCH, watch_landed
 from marquee.sources.scratch import materialize
 
 # The header names of the reported values.
@@ -24,28 +30,42 @@ HEADER_NAMES = ("id", "date", "title", "revenue", "theaters", "distributor")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
-# Deliveries are spread over this many folders, each of which Spark lists in one task.
-_SHELVES = 64
+# The stream passes over this folder because of its underscore.
+_MANIFEST = "_manifest"
 
 
-def deliver(files: DataFrame, folder: str) -> None:
-    """Unpack archived files (`file_name`, `landed_at`, `content`) into a landing folder.
+def deliver(files: DataFrame, folder: str) -> int:
+    """Unpack archived files (`file_name`, `landed_at`, `content`) into a landing folder; count them.
 
-    Spark picks the names of the files it writes, so each gets a subfolder that tells its arrival
-    time and its name, URL-encoded with '~' for '%'.
+    Not every name can be a path, so each file is stored under a digest of its name, in one of 16
+    subfolders. A manifest, written first, keeps the names and the arrival times.
     """
-    label = F.url_encode(F.concat_ws("|", F.col("landed_at").cast("string"), "file_name"))
-    delivery = F.replace(F.translate(label, "%", "~"), F.lit("*"), F.lit("~2A"))
-    shelf = F.pmod(F.xxhash64("file_name"), _SHELVES)
-    labelled = files.select(shelf.alias("shelf"), delivery.alias("delivery"), "content")
-    spread = labelled.repartition(files.sparkSession.sparkContext.defaultParallelism, "delivery")
-    spread.write.mode("append").partitionBy("shelf", "delivery").text(folder, lineSep="\r\n")
-
-
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    root = quote(Location(files.sparkSession, folder).uri(), safe=":/@")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(root)
+        for batch in batches:
+            for name, content in zip(*batch.to_pydict().values(), strict=True):
+                shelf = f"{path}/{name[0]}"
+                system.create_dir(shelf)
+                with system.open_output_stream(draft := f"{shelf}/.{uuid4().hex}") as stream:
+                    stream.write(content)
+                system.move(draft, f"{shelf}/{name}")
+            yield batch.select(["stored_as"])
+
+    named = files.withColumn("stored_as", F.concat(F.sha2("file_name", 256), F.lit(".csv")))
+    named.drop("content").write.mode("append").parquet(f"{folder}/{_MANIFEST}")
+    contents = named.select("stored_as", F.col("content").cast("binary"))
+    return contents.mapInArrow(unpack, "stored_as string").count()
+
+
+def watch_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the files in a landing folder, as a stream of batches for `validated_batch`."""
     text = watch_landed(spark, folder, declare(value=TEXT), "text", files_per_batch, lineSep="\n")
     return text.select(
+        F.lit(f"{folder}/{_MANIFEST}").alias("manifest"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -53,17 +73,18 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     )
 
 
-def _described(files: DataFrame) -> DataFrame:
-    """Each file's name and arrival time: from the label of `deliver`, or else the file's own."""
-    delivery = F.regexp_extract("file", r"/delivery=([^/]+)/[^/]+\z", 1)
-    label = F.split(F.url_decode(F.translate(delivery, "~", "%")), r"\|", 2)
+def _described(lines: DataFrame) -> DataFrame:
+    """Each file's name and arrival time: from the manifest of `deliver`, or else the file's own."""
+    spark, sample = lines.sparkSession, lines.select("manifest").first()
     own_name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
     own_time = F.convert_timezone(None, F.lit("UTC"), F.col("modified").cast(TIME))
-    return files.select(
-        "file",
-        F.when(delivery == "", own_name).otherwise(label[1]).alias("file_name"),
-        F.when(delivery == "", own_time).otherwise(label[0].cast(TIME)).alias("landed_at"),
-    )
+    files = lines.select("file", "modified").distinct()
+    if sample and Location(spark, sample.manifest).exists():
+        listed = spark.read.parquet(sample.manifest)
+        files = files.join(listed, own_name == F.col("stored_as"), "left")
+        own_name, own_time = F.coalesce("file_name", own_name), F.coalesce("landed_at", own_time)
+    named = files.groupBy("file", own_name.alias("file_name"))
+    return named.agg(F.max(own_time).alias("landed_at"))
 
 
 def validated_batch(batch: DataFrame) -> DataFrame:
@@ -74,13 +95,14 @@ def validated_batch(batch: DataFrame) -> DataFrame:
     """
     place = F.struct("block", F.monotonically_increasing_id().alias("row"))
     lines = materialize(batch.withColumn("place", place))
-    return _validated(lines, _described(lines.select("file", "modified").distinct()))
+    return _validated(lines, _described(lines))
 
 
 def validated_archive(files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Like `validated_batch` for archived files; ok lines also carry the `extra` columns."""
     files = files.withColumn("file", F.col("file_name"))
-    lines = files.select("file", F.posexplode(F.split("content", r"\r?\n")).alias("place", "line"))
+    content = F.regexp_replace("content", r"\A\uFEFF|\r\z", "")
+    lines = files.select("file", F.posexplode(F.split(content, r"\r?\n")).alias("place", "line"))
     return _validated(lines.hint("rebalance"), files.drop("content"), extra)
 
 

@@ -5,21 +5,28 @@ They go through Hadoop's file system client, so they work on every path that Spa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class Location:
     """A file or folder on storage that all executors share."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path_class, configuration = _hadoop(spark.sparkContext)
+        self._path = path_class(path)
+        self._system = self._path.getFileSystem(configuration)
 
     def uri(self) -> str:
         """The absolute path, with its scheme."""
@@ -32,14 +39,16 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def children(self) -> list[str]:
-        """The names in this folder, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+    def file_sizes(self) -> list[int]:
+        """The bytes of this file, or of each data file in this folder."""
+        entries = self._system.listStatus(self._path)
+        return [e.getLen() for e in entries if not e.getPath().getName().startswith(("_", "."))]
 
-    def last_child(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob, if there is one."""
-        matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
-        return matches[-1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a glob, relative to it and sorted."""
+        entries = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(e.getPath().toString().split("/")[-depth:]) for e in entries)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -81,3 +90,23 @@ class Location:
         folder = self._path.suffix(f"/{prefix}-{uuid4().hex}")
         self._system.mkdirs(folder)
         return folder
+
+
+class OwnFolders:
+    """Folders that this application has made under fresh names, and so may remove again."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def add(self, made: Iterable[str]) -> None:
+        self._made.update(made)
+
+    def remove(self, spark: SparkSession, unwanted: Iterable[str]) -> list[str]:
+        """Remove those of the folders that are its own, and return the others."""
+        others = set(unwanted)
+        for path in self._made & others:
+            folder = Location(spark, path)
+            folder._system.delete(folder._path, True)
+            self._made.remove(path)
+            others.remove(path)
+        return sorted(others)

@@ -15,6 +15,9 @@ _FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # By default a stream passes over files that are a week older than the newest it has seen.
 _EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "100000d"}
 
+# A backlog is worked off in batches of at most so many files, however long it is.
+FILES_PER_BATCH = 2000
+
 
 def land(rows: DataFrame, folder: str, file_format: str, rows_per_file: int = 0) -> None:
     """Add rows to a landing folder."""
@@ -34,20 +37,24 @@ def watch_landed(
     folder: str,
     schema: StructType,
     file_format: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     **options: str,
 ) -> DataFrame:
     """The rows of a landing folder and its subfolders as a stream, each file once."""
     reader = spark.readStream.format(file_format).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**_EVERY_FILE, **options).load(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **_EVERY_FILE, **options).load(folder)
+
+
+def batch_size(files: int, batches: int) -> int:
+    """The files per batch that give `batches` batches, or more if those would be too large."""
+    return min(max(ceil(files / batches), 1), FILES_PER_BATCH)
 
 
 def replay(rows: DataFrame, file_format: str, batches: int) -> DataFrame:
-    """A table's history as a stream of about `batches` batches, through a scratch folder."""
+    """A table's history as a stream of `batches` or more batches, through a scratch folder."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "landing")
     land(rows, folder, file_format, ceil(rows.count() / batches))
-    files = read_landed(spark, folder, rows.schema, file_format).inputFiles()
-    return watch_landed(spark, folder, rows.schema, file_format, ceil(len(files) / batches))
+    landed = read_landed(spark, folder, rows.schema, file_format)
+    files = landed.select("_metadata.file_path").distinct().count()
+    return watch_landed(spark, folder, rows.schema, file_format, batch_size(files, batches))

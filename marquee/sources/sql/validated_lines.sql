@@ -1,5 +1,7 @@
 WITH split AS (
-    SELECT file_name, landed_at, regexp_split_to_array(content, '\r?\n') AS lines FROM landing_files
+    SELECT file_name, landed_at,
+        regexp_split_to_array(regexp_replace(content, '^\x{FEFF}|\r$', '', 'g'), '\r?\n') AS lines
+    FROM landing_files
 ), lines AS (
     SELECT file_name, landed_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
     FROM split

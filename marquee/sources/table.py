@@ -1,27 +1,37 @@
 """Parquet tables that change all at once or not at all.
 
 Spark writes every change to a new folder. A small version file then names the folders that make
-up the table, so a job that stops half way leaves nothing visible, a DataFrame keeps reading the
-version it was made from, and nothing is ever overwritten or deleted. A table has one writer at a
-time.
+up the table, so a job that stops half way leaves nothing visible, and a DataFrame keeps reading the
+version it was made from. A keyed change stores only the changed rows, as an *amendment* that reads
+apply until `compact` folds it in. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import takewhile
+from itertools import chain, takewhile
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.operators.keyed import upserted
-from marquee.sources.files import Location
+from marquee.operators.columns import fitted_to
+from marquee.operators.keyed import latest, with_differences
+from marquee.schemas import LONG, TEXT, declare
+from marquee.sources.files import Location, OwnFolders
+
+logger = logging.getLogger(__name__)
 
 _WHOLE = "all"
+_WRITE = "write="
+_AMENDMENT = declare(change=TEXT, amended_in=LONG)
+
+_written_here = OwnFolders()
 
 
 @dataclass(frozen=True)
@@ -36,19 +46,29 @@ class Partitioning:
     derive: Callable[[], Column] | None = None
 
 
+class SchemaChange(NamedTuple):
+    added: list[str]
+    vanished: list[str]
+
+
 @dataclass
 class _Version:
     schema: dict
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, list[str]] = field(default_factory=dict)
+    amendments: dict[str, list[str]] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    last_plain_write: int = 0
+    upkeep_writes: int = 0
 
 
 class StoredTable:
     """A table under `path`. It is empty, with the declared `schema`, until it is first written.
 
-    Each kind of write takes an optional `batch` name and does nothing if the table has seen that
-    name, which makes a replay after a stop harmless.
+    Every write leaves it with the declared columns, whatever was stored. Each kind of write takes
+    an optional `batch` name and does nothing if the table has seen that name, which makes a replay
+    after a stop harmless.
     """
 
     def __init__(
@@ -60,39 +80,71 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.partitioning = partitioning
-        self._declared = schema
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self._current().schema)
+        self._newest = 0, json.dumps({"schema": schema.jsonValue()})
 
     @property
     def version(self) -> int:
         """How often the table has been written."""
         return self._current().number
 
+    @property
+    def edition(self) -> int:
+        """Like `version`, but without upkeep, which changes no row."""
+        version = self._current()
+        return version.number - version.upkeep_writes
+
     def exists(self) -> bool:
         return self.version > 0
 
     def folders(self) -> dict[str, list[str]]:
-        """The folders that hold the current rows, by partition value."""
-        folders = self._current().folders
-        return {value: [self._resolve(name) for name in names] for value, names in folders.items()}
+        """The folders that hold the current rows and their amendments, by partition value."""
+        version, folders = self._current(), {}
+        for value, names in chain(version.folders.items(), version.amendments.items()):
+            folders.setdefault(value, []).extend(map(self._resolve, names))
+        return folders
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each current data file, by partition value."""
+        return {
+            value: [size for path in paths for size in Location(self.spark, path).file_sizes()]
+            for value, paths in self.folders().items()
+        }
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows: all, or those of some partitions."""
+        """The current rows: all, or those of some partitions, without opening any other."""
+        version = self._current()
+        wanted = version.folders | version.amendments if partitions is None else partitions
+        amended = [p for p in wanted if p in version.amendments]
+        rows = self._scan(version, _of(version.folders, [p for p in wanted if p not in amended]))
+        if self.partitioning and _WHOLE in version.folders and _WHOLE not in wanted:
+            is_wanted = F.col(self.partitioning.column).isin(list(wanted))
+            rows = rows.union(self._scan(version, version.folders[_WHOLE]).where(is_wanted))
+        if not amended:
+            return rows
+        stored = self._scan(version, _of(version.folders, amended))
+        return rows.union(with_differences(stored, self._changes(version, amended), version.key))
+
+    def upserted_since(self, number: int) -> DataFrame | None:
+        """The rows put in after a version, or None if its amendments no longer tell."""
         version = self._current()
-        wanted = version.folders if partitions is None else partitions
-        return self._scan(version, [name for p in wanted for name in version.folders.get(p, [])])
+        if version.last_plain_write > number:
+            return None
+        changes = self._changes(version, version.amendments).where(F.col("amended_in") > number)
+        return changes.where(F.col("change") != "deleted").drop(*_AMENDMENT.names)
+
+    def batches(self) -> list[str]:
+        """The names of the writes that the table remembers, oldest first."""
+        return list(self._current().batches)
 
     def has_batch(self, batch: str | None) -> bool:
-        return batch is not None and batch in self._current().batches
+        return batch in self.batches()
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that the named write stored."""
+    def read_batch(self, *batches: str) -> DataFrame:
+        """The rows that the named writes stored."""
         version = self._current()
-        return self._scan(version, version.batches[batch])
+        return self._scan(version, _of(version.batches, batches))
 
     def batches_missing_in(
         self, follower: StoredTable, prefix: str = ""
@@ -102,47 +154,63 @@ class StoredTable:
         A job that changes several tables writes one of them first and lets the others follow, so
         its next run completes whatever a stopped run left open.
         """
-        version, seen = self._current(), follower._current().batches
-        for batch, folders in version.batches.items():
+        seen = set(follower.batches())
+        for batch in self.batches():
             if batch.startswith(prefix) and batch not in seen:
-                yield batch, self._scan(version, folders)
+                yield batch, self.read_batch(batch)
+
+    def batches_since(self, follower: StoredTable) -> list[str]:
+        """The names of all batches after the last one that `follower` has seen."""
+        seen = set(follower.batches())
+        return list(takewhile(lambda batch: batch not in seen, reversed(self.batches())))
 
     def rows_since(self, follower: StoredTable) -> DataFrame:
-        """The rows of all named batches after the last one that `follower` has seen."""
-        version, seen = self._current(), follower._current().batches
-        later = takewhile(lambda batch: batch not in seen, reversed(version.batches))
-        return self._scan(version, [name for batch in later for name in version.batches[batch]])
+        return self.read_batch(*self.batches_since(follower))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which `rows` fall."""
         value = F.col(self.partitioning.column).cast("string")
         return sorted(row[0] for row in self._derive(rows).select(value).distinct().collect())
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which the materialized `rows` fall."""
+        return self.read(self.partitions_of(rows) if self.folders().keys() - {_WHOLE} else None)
+
     def create(self, existing_rows: str | None = None) -> None:
-        """Create the table if it is missing, empty or on Parquet files that stay where they are."""
+        """Create the table if it is missing, empty or on Parquet files that stay where they are.
+
+        Such files belong to no partition until `compact` has dealt out their rows.
+        """
         version = self._current()
         if version.number > 0:
             return
-        if existing_rows and self.partitioning:
-            raise ValueError(f"{self.path} is partitioned and cannot start from foreign files")
         if existing_rows:
             version.folders = {_WHOLE: [Location(self.spark, existing_rows).uri()]}
+        version.last_plain_write = 1
         self._publish(version)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._write(rows, lambda partition: False, batch)
+    def schema_change(self) -> SchemaChange:
+        """How the declared columns differ from the stored ones, by name."""
+        stored = StructType.fromJson(self._current().schema).names
+        return SchemaChange(
+            added=[name for name in self.schema.names if name not in stored],
+            vanished=[name for name in stored if name not in self.schema.names],
+        )
+
+    def sync_schema(self) -> SchemaChange:
+        """Rewrite the table if its columns are not the declared ones; new ones are null."""
+        change = self.schema_change()
+        if any(change):
+            logger.info("%s gains columns %s and loses %s", self.path, *change)
+            self.replace(fitted_to(self.read(), self.schema))
+        return change
 
-    def replace(
-        self, rows: DataFrame, batch: str | None = None, schema: StructType | None = None
-    ) -> None:
-        """Replace all rows, and the columns too if a new `schema` is given."""
-        self._write(rows, lambda partition: True, batch, schema)
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        self.sync_schema()
+        self._write(rows, (), batch)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch: str | None = None
-    ) -> None:
-        """Put `rows` in place of the named partitions. The files of all others stay as they are."""
-        self._write(rows, lambda partition: partition in partitions, batch)
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+        self._write(rows, self.folders(), batch)
 
     def merge(
         self,
@@ -150,83 +218,178 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
     ) -> None:
-        """Store `combine(stored rows, rows)`, rewriting only the partitions that `rows` touch.
-
-        `rows` is read more than once, so costly rows should be materialized.
-        """
-        if not self.partitioning or not self.folders():
-            self.replace(combine(self.read(), self._derive(rows)), batch)
-        elif touched := self.partitions_of(rows):
-            self.replace_partitions(combine(self.read(touched), self._derive(rows)), touched, batch)
+        """Replace the whole table by `combine(stored rows, rows)`."""
+        self.replace(combine(fitted_to(self.read(), self.schema), rows), batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: str | None = None) -> None:
         """Replace the stored rows that have the keys of `rows`, and add the rest."""
-        self.merge(rows, lambda stored, new: upserted(stored, new, key), batch)
+        self.amend(rows.withColumn("change", F.lit("updated")), key, batch)
+
+    def amend(self, changes: DataFrame, key: Sequence[str], batch: str | None = None) -> None:
+        """Store the result of `differences`, and no other row. A key must fix its partition."""
+        if not self.folders():
+            self.append(changes.where(F.col("change") != "deleted"), batch)
+        elif not self.has_batch(batch):
+            self.sync_schema()
+            version = self._current()
+            numbered = changes.withColumn("amended_in", F.lit(version.number + 1))
+            written = self._write_folder(numbered, declare(self.schema, _AMENDMENT))
+            version.key = list(key)
+            self._record(version, version.amendments, written, batch)
+
+    def compact(self, file_bytes: int) -> list[str]:
+        """Rewrite and name the partitions with amendments, or with more files than they need."""
+        version, sizes = self._current(), self.file_sizes()
+        if self.partitioning and _WHOLE in sizes:
+            self.replace(self.read())
+            return sorted({*self.folders(), *self.compact(file_bytes)})
+        needed = {value: sum(each) // file_bytes + 1 for value, each in sizes.items()}
+
+        def is_scattered(value: str) -> bool:
+            is_one_large_write = len(version.folders[value]) == 1 and needed[value] > 1
+            return len(sizes[value]) > needed[value] and not is_one_large_write
+
+        chosen = sorted(p for p in sizes if p in version.amendments or is_scattered(p))
+        if chosen:
+            self._write(self.read(chosen), chosen, None, {p: needed[p] for p in chosen})
+            # Rows that shrink when they are put together may now fit a single file.
+            self.compact(file_bytes)
+        return chosen
+
+    def forget_batches(self, readable: Collection[str], named: Collection[str]) -> None:
+        """Keep the rows of the `readable` batches and the names of the `named`; drop the others."""
+        version = self._current()
+        kept = {
+            batch: folders if batch in readable else []
+            for batch, folders in version.batches.items()
+            if batch in readable or batch in named
+        }
+        if kept != version.batches:
+            version.batches = kept
+            version.upkeep_writes += 1
+            self._publish(version)
+
+    def retire(self) -> list[str]:
+        """Remove the superseded folders that this application wrote, and list all others.
+
+        Those are left to a retention job, which knows how long old versions may still be read.
+        """
+        batches = chain.from_iterable(self._current().batches.values())
+        in_use = {*chain.from_iterable(self.folders().values()), *map(self._resolve, batches)}
+        pattern = f"{_WRITE}*/{self.partitioning.column}=*" if self.partitioning else f"{_WRITE}*"
+        present = map(self._resolve, Location(self.spark, self.path).matches(pattern))
+        return _written_here.remove(self.spark, [path for path in present if path not in in_use])
+
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:012d}.json")
 
     def _current(self) -> _Version:
-        newest = Location(self.spark, f"{self.path}/_versions").last_child("*.json")
-        if newest is None:
-            return _Version(self._declared.jsonValue())
-        text = Location(self.spark, f"{self.path}/_versions/{newest}").read_text()
+        """Versions are numbered without gaps, so the newest is found without listing them."""
+        known, text = self._newest
+        number, step = known, 1
+        while step:
+            if self._version_file(number + step).exists():
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > known:
+            text = self._version_file(number).read_text()
+            self._newest = number, text
         return _Version(**json.loads(text))
 
     def _publish(self, version: _Version) -> None:
         version.number += 1
-        target = Location(self.spark, f"{self.path}/_versions/{version.number:012d}.json")
-        target.publish_text(json.dumps(asdict(version)))
+        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
 
     def _resolve(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith("write=") else folder
+        return f"{self.path}/{folder}" if folder.startswith(_WRITE) else folder
 
     def _derive(self, rows: DataFrame) -> DataFrame:
         if self.partitioning and self.partitioning.derive:
             return rows.withColumn(self.partitioning.column, self.partitioning.derive())
         return rows
 
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema)
-        if self.partitioning:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._resolve, folders)).select(schema.names)
+    def _scan(self, version: _Version, folders: Sequence[str], *extra: StructType) -> DataFrame:
+        schema = declare(StructType.fromJson(version.schema), *extra)
+        own = [self._resolve(name) for name in folders if name.startswith(_WRITE)]
+        foreign = [name for name in folders if not name.startswith(_WRITE)]
+        parts = []
+        if own:
+            options = {"basePath": self.path} if self.partitioning else {}
+            parts.append(self.spark.read.schema(schema).options(**options).parquet(*own))
+        if foreign:
+            parts.append(self._derive(self.spark.read.schema(schema).parquet(*foreign)))
+        if not parts:
+            parts.append(fitted_to(self.spark.range(1).select(), schema).limit(0))
+        first, *others = (part.select(schema.names) for part in parts)
+        return first.union(*others) if others else first
+
+    def _changes(self, version: _Version, partitions: Collection[str]) -> DataFrame:
+        """The last amendment of each key."""
+        changes = self._scan(version, _of(version.amendments, partitions), _AMENDMENT)
+        overlap = any(len(version.amendments[partition]) > 1 for partition in partitions)
+        return latest(changes, version.key, ["amended_in"]) if overlap else changes
 
     def _write(
         self,
         rows: DataFrame,
-        is_replaced: Callable[[str], bool],
+        replaced: Collection[str],
         batch: str | None,
-        schema: StructType | None = None,
+        files: dict[str, int] | None = None,
     ) -> None:
         version = self._current()
         if batch in version.batches:
             return
-        if schema:
-            version.schema = schema.jsonValue()
-        written = self._write_folder(rows, StructType.fromJson(version.schema))
-        version.folders = {p: kept for p, kept in version.folders.items() if not is_replaced(p)}
+        written = self._write_folder(rows, self.schema, files)
+        for partition in replaced:
+            version.folders.pop(partition, None)
+            version.amendments.pop(partition, None)
+        version.schema, version.last_plain_write = self.schema.jsonValue(), version.number + 1
+        version.upkeep_writes += files is not None
+        self._record(version, version.folders, written, batch)
+
+    def _record(
+        self,
+        version: _Version,
+        listing: dict[str, list[str]],
+        written: dict[str, str],
+        batch: str | None,
+    ) -> None:
         for partition, folder in written.items():
-            version.folders.setdefault(partition, []).append(folder)
+            listing.setdefault(partition, []).append(folder)
         if batch:
             version.batches[batch] = list(written.values())
         self._publish(version)
 
-    def _write_folder(self, rows: DataFrame, schema: StructType) -> dict[str, str]:
-        """Write `rows` to a new folder and return where each partition's files went."""
-        folder = f"write=w{uuid4().hex}"
+    def _write_folder(
+        self, rows: DataFrame, schema: StructType, files: dict[str, int] | None = None
+    ) -> dict[str, str]:
+        """Write `rows` to a new folder, in so many `files` per partition; return where each went."""
+        folder = f"{_WRITE}w{uuid4().hex}"
         rows = self._derive(rows).select(schema.names).to(schema)
-        if not self.partitioning:
-            rows.write.parquet(self._resolve(folder))
-            return {_WHOLE: folder}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        column = self.partitioning.column
-        spread = rows.hint("rebalance", column)
-        ordered = spread.sortWithinPartitions(column, self.partitioning.clustered_by)
-        ordered.write.partitionBy(column).parquet(self._resolve(folder))
-        return {
-            name.removeprefix(f"{column}="): f"{folder}/{name}"
-            for name in Location(self.spark, self._resolve(folder)).children()
-            if name.startswith(f"{column}=")
-        }
+        if self.partitioning:
+            column = self.partitioning.column
+            ordered = _spread(rows, column, files).sortWithinPartitions(
+                column, self.partitioning.clustered_by
+            )
+            ordered.write.partitionBy(column).parquet(self._resolve(folder))
+            names = Location(self.spark, self._resolve(folder)).matches(f"{column}=*")
+            written = {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
+        else:
+            (rows.repartition(files[_WHOLE]) if files else rows).write.parquet(self._resolve(folder))
+            written = {_WHOLE: folder}
+        _written_here.add(map(self._resolve, written.values()))
+        return written
+
+
+def _of(listing: dict[str, list[str]], entries: Collection[str]) -> list[str]:
+    return [folder for entry in entries for folder in listing.get(entry, [])]
+
+
+def _spread(rows: DataFrame, column: str, files: dict[str, int] | None) -> DataFrame:
+    """Give a small partition one task and a large one many: as `files` says, or by rebalancing."""
+    if not files:
+        return rows.hint("rebalance", column)
+    counts = F.create_map(*map(F.lit, chain.from_iterable(files.items())))
+    part = F.pmod(F.xxhash64(*rows.columns), counts[F.col(column).cast("string")])
+    return rows.repartition(sum(files.values()), F.col(column), part)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from marquee import schemas
 from marquee.functions.dates import instant, month_text
 from marquee.schemas import LONG, TEXT, TIME, declare
+from marquee.session import size_shuffles
 from marquee.sources.files import Location
 from marquee.sources.inputs import input_path
 from marquee.sources.scratch import scratch_path
@@ -18,6 +19,9 @@ from marquee.sources.table import Partitioning, StoredTable
 
 LOAD_STAMP = "loaded_at"
 
+# The month of rows without a day.
+UNDATED = "undated"
+
 # The tables that cannot be rebuilt from others, and so are taken over when a warehouse is set up.
 STATE_TABLES = (
     "raw_revenues",
@@ -36,6 +40,10 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn(LOAD_STAMP, instant(run_time))
 
 
+class MissingTable(LookupError):
+    """A warehouse lacks a table that an earlier job should have written."""
+
+
 class Warehouse:
     """The stored tables under one root folder, each in a folder of its name."""
 
@@ -45,7 +53,7 @@ class Warehouse:
 
         # A raw row also tells which source table or file brought it, where that is known.
         raw = declare(schemas.RAW_REVENUES, source_table=TEXT, file_name=TEXT)
-        self.raw_revenues = self.table("raw_revenues", raw)
+        self.raw_revenues = self._monthly("raw_revenues", raw, "revenue_date", "revenue_date")
         self.ingestion_log = self.table("ingestion_log", schemas.INGESTION_LOG)
         self.quarantine = self.table("quarantine", declare(schemas.QUARANTINE, _STAMP))
 
@@ -100,8 +108,24 @@ class Warehouse:
             path = input_path(folder, name)
             if Location(self.spark, path).exists():
                 getattr(self, name).create(existing_rows=path)
+        size_shuffles(self.spark, Location(self.spark, input_path(folder, "raw_revenues")).size())
         return self
 
+    def exists(self) -> bool:
+        """Whether the root holds any stored table, which a data folder does not."""
+        return bool(Location(self.spark, self.root).matches("*/_versions"))
+
+    def stored(self, name: str) -> StoredTable:
+        """The named table, which must have been written."""
+        table = getattr(self, name)
+        if not table.exists():
+            raise MissingTable(f"{self.root} has no table {name}")
+        return table
+
+    def size_shuffles(self) -> None:
+        """Give the session enough shuffle partitions for the stored revenue."""
+        size_shuffles(self.spark, Location(self.spark, self.stage_revenue.path).size())
+
     def table(
         self, name: str, schema: StructType, partitioning: Partitioning | None = None
     ) -> StoredTable:
@@ -112,5 +136,7 @@ class Warehouse:
         return f"{self.root}/_streams/{stream}"
 
     def _monthly(self, name: str, schema: StructType, day: str, clustered_by: str) -> StoredTable:
-        by_month = Partitioning("revenue_month", clustered_by, lambda: month_text(F.col(day)))
+        by_month = Partitioning(
+            "revenue_month", clustered_by, lambda: F.coalesce(month_text(F.col(day)), F.lit(UNDATED))
+        )
         return self.table(name, declare(schema, revenue_month=TEXT), by_month)

@@ -31,7 +31,7 @@ def load_files_into_raw(
     def apply(rows: DataFrame, batch: str) -> None:
         append_raw(warehouse, _accepted(rows, batch, warehouse), utc_now(), batch)
 
-    return start("files_into_raw", lines, apply, warehouse, every)
+    return start("files_into_raw", lines, apply, warehouse, ["raw_revenues", "quarantine"], every)
 
 
 def load_files_into_staging(
@@ -43,4 +43,5 @@ def load_files_into_staging(
         reports = _accepted(rows, batch, warehouse)
         stage_batch(reports.withColumnRenamed("landed_at", "ingestion_timestamp"), warehouse)
 
-    return start("files_into_staging", lines, apply, warehouse, every)
+    tables = ["stage_revenue", "quarantine"]
+    return start("files_into_staging", lines, apply, warehouse, tables, every)

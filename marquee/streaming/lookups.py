@@ -20,6 +20,12 @@ from marquee.sources.warehouse import Warehouse
 from marquee.streaming.runner import start
 
 
+def _by_subject(requests: DataFrame) -> DataFrame:
+    """Each request under its title and under its movie, so that one scan finds it by either."""
+    subjects = F.create_map(F.lit("title"), "clean_title", F.lit("movie"), "imdb_id")
+    return requests.select("*", F.explode(subjects).alias("kind", "subject"))
+
+
 def keep_enrichment(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -32,13 +38,14 @@ def keep_enrichment(
     def apply(rows: DataFrame, batch: str) -> None:
         answers = materialize(rows.distinct())
         record_requests(answers, warehouse)
-        ledger = warehouse.lookup_ledger.read()
-        newest = newest_found(with_keys_in(ledger, answers, ["imdb_id"]))
+        ledger = _by_subject(warehouse.lookup_ledger.read())
+        history = materialize(with_keys_in(ledger, _by_subject(answers), ["kind", "subject"]))
+        newest = newest_found(history.where("kind = 'movie'"))
         upsert_documents(with_keys_in(answers, newest, ["request_id"]), warehouse)
-        state = materialize(lookup_state(with_keys_in(ledger, answers, ["clean_title"])))
-        warehouse.lookup_state.upsert(state, ["clean_title"])
+        warehouse.lookup_state.upsert(lookup_state(history.where("kind = 'title'")), ["clean_title"])
 
-    return start("enrichment", classify(responses), apply, warehouse, every)
+    tables = ["lookup_ledger", "movie_documents", "lookup_state"]
+    return start("enrichment", classify(responses), apply, warehouse, tables, every)
 
 
 def keep_lookup_health(
@@ -58,6 +65,7 @@ def keep_lookup_health(
         record_requests(answers, warehouse)
         ledger = timed(warehouse.lookup_ledger.read())
         touched = history_of(ledger, timed(answers), ["hour_start"], "day")
-        warehouse.lookup_health.upsert(materialize(hourly_health(touched)), ["hour_start"])
+        warehouse.lookup_health.upsert(hourly_health(touched), ["hour_start"])
 
-    return start("lookup_health", classify(responses).drop("body"), apply, warehouse, every)
+    tables = ["lookup_ledger", "lookup_health"]
+    return start("lookup_health", classify(responses).drop("body"), apply, warehouse, tables, every)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from marquee import schemas
 from marquee.plans.models import Models
 from marquee.sources import csv_files
 from marquee.sources.inputs import read_input
-from marquee.sources.landing import replay
+from marquee.sources.landing import batch_size, replay
 from marquee.sources.scratch import materialize, scratch_path
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming import files, lookups, revenue
@@ -22,8 +20,8 @@ BATCHES = 3
 def _landed_lines(spark: SparkSession, folder: str, batches: int) -> DataFrame:
     archive = read_input(spark, folder, "landing_files")
     landing = scratch_path(spark, "landing")
-    csv_files.deliver(archive, landing)
-    return csv_files.watch_lines(spark, landing, ceil(archive.count() / batches))
+    delivered = csv_files.deliver(archive, landing)
+    return csv_files.watch_lines(spark, landing, batch_size(delivered, batches))
 
 
 def csv_landing_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Streams of revenue reports."""
+"""Streams of revenue reports.
+
+A stream that keeps totals writes them before the staging table. Until that last write the old
+staged rows are still there, so a replayed batch finds the same figures to take back.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.functions.dates import monday_of, utc_now
+from marquee.functions.dates import monday_of, month_text, utc_now
+from marquee.jobs.incremental import renew
 from marquee.jobs.ingest import append_raw
+from marquee.jobs.staging import staged_batch
+from marquee.operators.joins import with_keys_in
+from marquee.operators.keyed import differences, upserted, with_differences
 from marquee.plans.dimensions import distributor_totals, release_totals
 from marquee.plans.ingest import REPORT, without_loaded_keys, without_loaded_reports
-from marquee.plans.staging import has_key, newest_staged, stage
+from marquee.plans.staging import ROW_KEY, has_key, old_and_new
 from marquee.plans.weekly import movie_weeks
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse, stamped
 from marquee.streaming.runner import start
 
+_RELEASE_MONTH = ["id", "revenue_month"]
+_SUMMARY_KEY = ["distributor", *_RELEASE_MONTH]
+_MOVIE_WEEK = ["imdb_id", "week_start"]
+
 
 def ingest_continuously(
     feed: DataFrame, history: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -25,22 +37,30 @@ def ingest_continuously(
     def apply(rows: DataFrame, batch: str) -> None:
         reports = materialize(rows.distinct())
         unknown = materialize(without_loaded_keys(reports, history))
-        unseen = without_loaded_reports(unknown, warehouse.raw_revenues.read())
+        unseen = without_loaded_reports(unknown, warehouse.raw_revenues.around(unknown))
         append_raw(warehouse, unseen, utc_now())
 
-    return start("raw_ingest", feed.where(has_key()).select(REPORT), apply, warehouse, every)
+    keyed = feed.where(has_key()).select(REPORT)
+    return start("raw_ingest", keyed, apply, warehouse, ["raw_revenues"], every)
+
+
+def _changes(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The staged rows that are new or beat the `old` row of their key."""
+    return staged_batch(raw, warehouse, utc_now()).where("wins")
 
 
-def stage_batch(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge raw rows into the staging table, where the newer report wins; return them staged."""
-    staged = materialize(stamped(stage(raw), utc_now()))
-    warehouse.stage_revenue.merge(staged, newest_staged)
-    return staged
+def stage_batch(raw: DataFrame, warehouse: Warehouse) -> None:
+    """Merge raw rows into the staging table, where the newer report wins."""
+    warehouse.stage_revenue.upsert(_changes(raw, warehouse), ROW_KEY)
 
 
 def keep_staging(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the staging table current, with late rows and restatements applied."""
-    return start("staging", raw, lambda rows, _: stage_batch(rows, warehouse), warehouse, every)
+
+    def apply(rows: DataFrame, batch: str) -> None:
+        stage_batch(rows, warehouse)
+
+    return start("staging", raw, apply, warehouse, ["stage_revenue"], every)
 
 
 def keep_distributor_totals(
@@ -49,19 +69,35 @@ def keep_distributor_totals(
     """Keep the staging table and the distributor dimension current.
 
     First days, last days and distinct releases cannot be taken back by subtraction when a figure is
-    restated. So the months that a batch touches are summarized again, per distributor and release,
-    and the dimension is added up from the summaries of all months.
+    restated. So the months of the releases that a batch touches are summarized again, and the
+    touched distributors are added up from their summaries.
     """
     staging, summaries = warehouse.stage_revenue, warehouse.release_months
+    totals = warehouse.dim_distributors
+    if staging.exists() and not summaries.exists():
+        history = release_totals(staging.read(), F.col("revenue_month"))
+        totals.replace(stamped(distributor_totals(history), utc_now()))
+        summaries.replace(history)
 
     def apply(rows: DataFrame, batch: str) -> None:
-        touched = staging.partitions_of(stage_batch(rows, warehouse))
-        months = {*touched, *(staging.folders().keys() - summaries.folders().keys())}
-        renewed = release_totals(staging.read(months), F.col("revenue_month"))
-        summaries.replace_partitions(renewed, months)
-        warehouse.dim_distributors.replace(stamped(distributor_totals(summaries.read()), utc_now()))
-
-    return start("distributor_totals", raw, apply, warehouse, every)
+        month = month_text(F.col("revenue_date"))
+        changes = _changes(rows, warehouse).withColumn("revenue_month", month)
+        months = staging.partitions_of(changes)
+        stored = with_keys_in(staging.read(months), changes, _RELEASE_MONTH)
+        new = release_totals(upserted(stored, changes, ROW_KEY), F.col("revenue_month"))
+        old = with_keys_in(summaries.read(months), changes, _RELEASE_MONTH)
+        renewed = materialize(differences(old, new, _SUMMARY_KEY))
+
+        touched = materialize(old_and_new(changes, "distributor"))
+        theirs = summaries.read().join(touched, "distributor", "left_semi")
+        new = distributor_totals(with_differences(theirs, renewed, _SUMMARY_KEY))
+        old = totals.read().join(touched, "distributor", "left_semi")
+        renew(totals, old, new, ["distributor"], utc_now())
+        summaries.amend(renewed, _SUMMARY_KEY)
+        staging.upsert(changes, ROW_KEY)
+
+    tables = ["stage_revenue", "release_months", "dim_distributors"]
+    return start("distributor_totals", raw, apply, warehouse, tables, every)
 
 
 def keep_movie_weeks(
@@ -69,19 +105,21 @@ def keep_movie_weeks(
 ) -> StreamingQuery:
     """Keep the staging table and revenue per movie and week current.
 
-    The weeks that a batch touches are added up again for all movies, which also takes a row away
-    from the movie whose title it no longer has.
+    Only the weeks of the titles that a batch touches are added up again, including a title that a
+    restated row no longer has.
     """
     staging, table = warehouse.stage_revenue, warehouse.movie_weeks
 
     def apply(rows: DataFrame, batch: str) -> None:
-        week_start = monday_of(F.col("revenue_date")).alias("week_start")
-        weeks = materialize(stage_batch(rows, warehouse).select(week_start).distinct())
-        whole_week = F.sequence("week_start", F.date_add("week_start", 6))
-        days = weeks.select(F.explode(whole_week).alias("revenue_date"))
-        staged = staging.read(staging.partitions_of(days)).join(days, "revenue_date", "left_semi")
-        months = table.partitions_of(weeks)
-        others = table.read(months).drop("revenue_month").join(weeks, "week_start", "left_anti")
-        table.replace_partitions(others.unionByName(movie_weeks(staged, movies)), months)
-
-    return start("movie_weeks", raw, apply, warehouse, every)
+        changes, week_start = _changes(rows, warehouse), monday_of(F.col("revenue_date"))
+        reported = old_and_new(changes, "clean_title", "revenue_date")
+        weeks = materialize(reported.select("clean_title", week_start.alias("week_start")).distinct())
+        edges = F.explode(F.array("week_start", F.date_add("week_start", 6))).alias("revenue_date")
+        nearby = staging.around(weeks.select(edges)).withColumn("week_start", week_start)
+        stored = nearby.join(weeks, weeks.columns, "left_semi").drop("week_start", "revenue_month")
+        new = movie_weeks(upserted(stored, changes, ROW_KEY), movies)
+        old = table.around(weeks).join(weeks.join(movies, "clean_title"), _MOVIE_WEEK, "left_semi")
+        table.amend(differences(old, new, _MOVIE_WEEK), _MOVIE_WEEK)
+        staging.upsert(changes, ROW_KEY)
+
+    return start("movie_weeks", raw, apply, warehouse, ["stage_revenue", "movie_weeks"], every)

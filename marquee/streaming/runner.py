@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee.jobs.upkeep import tidy
 from marquee.sources.scratch import short_lived_scratch
 from marquee.sources.warehouse import Warehouse
 
+BATCHES_BETWEEN_UPKEEP = 50
+
 
 def start(
     name: str,
     stream: DataFrame,
     apply: Callable[[DataFrame, str], None],
     warehouse: Warehouse,
+    tables: Sequence[str],
     every: str | None,
 ) -> StreamingQuery:
     """Call `apply` with each batch and a name for it that stays the same when it is replayed.
 
     With an interval such as '5 minutes' in `every` the stream runs until it is stopped. Without,
-    it works off what has landed and ends.
+    it works off what has landed and ends. The `tables` that it writes are tidied now and then, so
+    that neither their amendments nor their batch names pile up.
     """
     context = warehouse.spark.sparkContext
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with short_lived_scratch(warehouse.spark):
             apply(rows, f"{name}:{context.getLocalProperty('sql.streaming.queryId')}:{number}")
+        if (number + 1) % BATCHES_BETWEEN_UPKEEP == 0:
+            tidy(warehouse, tables)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

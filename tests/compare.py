@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from marquee.sources.inputs import INPUT_SCHEMAS, input_path
+from marquee.sources.table import StoredTable
 from marquee.sqltext import statement
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -27,6 +30,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
+def rows_on_disk(table: StoredTable) -> int:
+    """The rows that all writes to a table have stored, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
+
+
 def _order(row: Sequence) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.jobs import enrichment, ingest, marts, refresh, staging
+from marquee.jobs import enrichment, ingest, marts, refresh, staging, upkeep
 from marquee.jobs.incremental import update_daily_fact, update_weekly_fact
 from marquee.plans.enrichment import classify
 from marquee.sources.inputs import read_input
 from marquee.sources.warehouse import LOAD_STAMP, Warehouse
-from tests.compare import assert_matches_statement, assert_same_rows, rows_of
+from tests.compare import assert_matches_statement, assert_same_rows, rows_of, rows_on_disk
 from tests.rows import (
     NIGHT,
     NOT_FOUND,
@@ -106,7 +106,7 @@ def test_a_night_updates_the_bookkeeping(undisturbed):
         [("c", day("2025-03-01")), ("k", day("2025-03-01")), ("l", today), ("r", today)],
     )
     assert undisturbed.fetch_state.read().count() == 5
-    assert_same_rows(undisturbed.refresh_log.read(), [(NIGHT, 4, 2, 3)])
+    assert_same_rows(undisturbed.refresh_log.read(), [(NIGHT, 4, 2, 3, 2)])
     assert set(undisturbed.daily_fact.folders()) == {"2024-06", "2025-01", "2025-02", "2025-03"}
     assert set(undisturbed.weekly_fact.folders()) == {"2024", "2025"}
     assert_same_rows(undisturbed.daily_fact.read().select(LOAD_STAMP).distinct(), [(NIGHT,)])
@@ -136,6 +136,26 @@ def test_an_incremental_night_equals_a_full_one(warehouse, feed, undisturbed, st
     assert _contents(warehouse) == _contents(undisturbed)
     assert warehouse.daily_fact.folders()["2024-06"] == daily["2024-06"]
     assert warehouse.weekly_fact.folders()["2024"] == weekly["2024"]
+    assert rows_on_disk(warehouse.stage_revenue) == warehouse.stage_revenue.read().count()
+    assert rows_on_disk(warehouse.dim_movies) == 3 + 2
+    assert upkeep.tidy(warehouse, ["daily_fact"])["daily_fact"] == ["2025-01", "2025-02", "2025-03"]
+    assert refresh._marts_are_in_step(warehouse)
+
+
+def test_models_give_an_older_warehouse_their_columns(spark, warehouse):
+    refresh.run_models(warehouse.raw_revenues.read(), warehouse, EARLIER)
+    renamed = {"stage_revenue": "original_title", "fetch_list": "max_date", "daily_fact": "theaters"}
+    for name, column in renamed.items():
+        table = getattr(warehouse, name)
+        rows = table.read().withColumnRenamed(column, "older")
+        warehouse.table(name, rows.schema, table.partitioning).replace(rows)
+        assert table.schema_change() == ([column], ["older"])
+
+    refresh.run_models(frame(spark, [raw("new", "2025-03-09")], schemas.RAW_REVENUES), warehouse, NIGHT)
+    for table in (getattr(warehouse, name) for name in renamed):
+        assert table.read().columns == table.schema.names
+    titles = warehouse.stage_revenue.read().groupBy("original_title").count()
+    assert_same_rows(titles, [(None, 12), ("Paper Kite", 1)])
 
 
 def test_marts_left_out_of_step_are_rebuilt(warehouse, feed, undisturbed, stopped_before):
@@ -159,7 +179,9 @@ def test_a_fact_update_can_be_stopped_and_repeated(
     arguments = loaded, undisturbed.dim_movies.read(), warehouse, NIGHT
     with stopped_before(getattr(warehouse, fact)):
         update(*arguments)
+    stored = rows_on_disk(getattr(warehouse, fact))
     changes = update(*arguments).collect()
+    assert rows_on_disk(getattr(warehouse, fact)) == stored + len(changes)
     assert {row.change for row in changes} == {"inserted", "updated", "deleted"}
     assert update(*arguments).isEmpty()
     assert_same_rows(*(getattr(w, fact).read().drop(LOAD_STAMP) for w in (warehouse, undisturbed)))
@@ -181,7 +203,7 @@ def test_ingest_creates_its_tables_and_copies_the_columns_the_source_has(spark):
     assert ingest.ingest(source, warehouse, NIGHT, mark_by_data=True) == 1
     assert_same_rows(
         warehouse.raw_revenues.read(),
-        [("a", day("2025-03-18"), None, "7", None, None, NIGHT, "s", None)],
+        [("a", day("2025-03-18"), None, "7", None, None, NIGHT, "s", None, "2025-03")],
     )
     assert_same_rows(warehouse.ingestion_log.read(), [("s", at("2025-03-18"), 1)])
     with pytest.raises(ValueError, match="currency"):

@@ -6,15 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.catalog import all_queries
-from marquee.jobs.staging import rebuild_staging
 from marquee.operators.joins import join_skewed
 from marquee.plans.daily import daily_fact
+from marquee.plans.ingest import past_marks
 from marquee.plans.models import Models
 from marquee.reports import queries as reports
 from marquee.session import INITIAL_PARTITIONS, size_shuffles
 from marquee.sources.csv_files import validated_archive
 from marquee.sources.inputs import read_input
-from tests.rows import NIGHT
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -62,15 +62,30 @@ def test_titles_are_cleaned_and_documents_parsed_once(spark, small_folder, plan_
     assert "regexp_replace" not in plan_of(reports.distributor_details(spark, small_folder))
 
 
-def test_periods_and_titles_reach_the_scan(spark, odd_folder, warehouse, plan_of):
+def test_periods_reach_the_scan(spark, odd_folder, plan_of):
     plan = plan_of(reports.top_titles_by_period(spark, odd_folder))
     assert "GreaterThanOrEqual(revenue_date,2024-03-14)" in plan
 
-    warehouse.adopt(odd_folder)
-    rebuild_staging(warehouse.raw_revenues.read(), warehouse, NIGHT)
-    plan = plan_of(reports.movie_daily_series(spark, warehouse.root, "Paper Kite"))
-    assert "EqualTo(clean_title,paper kite)" in plan
-    assert "original_title" not in plan
+
+def test_marks_reach_the_scan_of_the_source(spark, small_folder, plan_of, monkeypatch):
+    feed, log = (read_input(spark, small_folder, name) for name in ("revenue_feed", "ingestion_log"))
+    bound = past_marks(feed, log)
+    assert "GreaterThan(revenue_date,2025-03-15)" in plan_of(bound).split("PushedFilters")[1]
+    monkeypatch.setattr("marquee.plans.ingest._MOST_BOUND_MARKS", 1)
+    assert_same_rows(past_marks(feed, log), bound)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("layer_reconciliation", 1), ("orphan_keys", 0), ("revenue_trend_by_category", 0)]
+)
+def test_raw_is_read_once_by_the_plan_or_before_it(spark, small_folder, plan_of, name, scans):
+    assert plan_of(all_queries()[name](spark, small_folder)).count("raw_revenues.parquet") == scans
+
+
+def test_all_checks_scan_a_table_twice_and_share_one_shuffle(spark, small_folder, plan_of):
+    plan = plan_of(all_queries()["quality_suite_job"](spark, small_folder))
+    assert plan.count("FileScan") == 2 * 5
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_the_daily_fact_takes_one_shuffle_and_one_window(spark, small_folder, plan_of):

@@ -13,8 +13,9 @@ from marquee.quality.checks import MART_CHECKS, Check, failing_rows, run_checks
 from marquee.quality.freshness import current_freshness, freshness_history
 from marquee.reports import queries
 from marquee.reports.rankings import period_start, top_titles
+from marquee.reports.takings import takings_of
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
-from tests.rows import at, day, document, frame, run, write_folder
+from tests.rows import answer, at, day, document, frame, payload, run, write_folder
 
 QUOTED = '"Kite" O\'Hara'
 
@@ -57,8 +58,8 @@ def test_a_year_before_a_leap_day():
 
 
 def test_namesakes_can_be_ranked_apart(spark, folder):
-    models = Models(spark, folder)
-    ranked = top_titles(models.staged, models.movies, limit=2, merge_namesakes=False)
+    takings = takings_of(spark, folder)
+    ranked = top_titles(takings.rows(), takings.movies(), limit=2, merge_namesakes=False)
     assert rows_of(ranked.select("position", "imdb_id")) == [(1, "t1"), (2, "t2")]
 
 
@@ -91,15 +92,34 @@ def test_checks_count_and_extract_failures_and_outlast_a_broken_check(spark):
         Check("fact", "k", "relationships", "dim"): (1, rows[2:3]),
         Check("dim", "k", "unique"): (0, []),
     }
+    broken = [Check("dim", "gone", "unique"), Check("fact", "k", "positive_value")]
     assert_same_rows(
-        run_checks([Check("dim", "gone", "unique"), *expected], tables),
-        [("dim", "gone", "unique", None, False)]
+        run_checks([*broken, *expected], tables),
+        [(c.table, c.column, c.rule, None, False) for c in broken]
         + [(c.table, c.column, c.rule, n, n == 0) for c, (n, _) in expected.items()],
     )
     for check, (_, failing) in expected.items():
         assert_same_rows(failing_rows(check, tables), failing)
 
 
+def test_text_after_a_document_makes_it_no_answer_and_no_movie(spark, tmp_path):
+    endings = [" ", ",{}]", ",null] <html>", ',{"_seal":""}]', ",{}", "]"]
+    bodies = [payload(f"m{n}", "Kite") + ending for n, ending in enumerate(endings)]
+    folder = write_folder(
+        tmp_path,
+        movie_documents=[(f"m{n}", body, day("2025-01-01")) for n, body in enumerate(bodies)],
+        lookup_responses=[answer(n, "2025-01-01", "kite", body) for n, body in enumerate(bodies)],
+    )
+    models = Models(spark, folder)
+    assert [row.outcome for row in classify(models.responses).collect()] == ["found", *["failed"] * 5]
+    assert rows_of(models.movies.select("imdb_id")) == [("m0",)]
+
+
+def test_the_whole_calendar_has_every_day(spark, folder):
+    days = queries.whole_calendar(spark, folder).selectExpr("count(DISTINCT date)", "sum(release_count)")
+    assert rows_of(days) == [(11_322, 6)]
+
+
 def test_declared_checks():
     assert len(set(MART_CHECKS)) == 58
     with pytest.raises(ValueError, match="valid"):

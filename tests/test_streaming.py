@@ -6,7 +6,7 @@ import pytest
 
 from marquee import schemas
 from marquee.plans.models import Models
-from marquee.sources.csv_files import watch_lines
+from marquee.sources.csv_files import deliver, validated_archive, watch_lines
 from marquee.sources.inputs import read_input
 from marquee.sources.landing import land, watch_landed
 from marquee.sqltext import statement
@@ -144,6 +144,20 @@ def test_no_file_is_loaded_twice(spark, warehouse, drop_box, stopped_before):
     )
 
 
+def test_any_name_loads_in_small_batches_and_both_readers_agree(spark, warehouse, drop_box, monkeypatch):
+    monkeypatch.setattr("marquee.streaming.runner.BATCHES_BETWEEN_UPKEEP", 2)
+    names = ["興行収入" * 30 + ".csv", "_a/../b c%" * 100, "plain.csv"]
+    archive = [(name, at("2025-01-02"), "\ufeffid,date\r\na,2025-01-01") for name in names]
+    archive = frame(spark, archive, schemas.LANDING_FILES)
+    assert deliver(archive, str(drop_box)) == 3
+    files.load_files_into_raw(watch_lines(spark, str(drop_box), 2), warehouse).awaitTermination()
+    expected = [(name, "a") for name in names]
+    assert_same_rows(warehouse.raw_revenues.read().select("file_name", "id"), expected)
+    assert_same_rows(validated_archive(archive).select("file_name", "id"), expected)
+    assert len(warehouse.raw_revenues.batches()) == 2
+    assert len(warehouse.raw_revenues.file_sizes()["2025-01"]) == 1
+
+
 def test_a_file_split_over_many_tasks_keeps_its_header(spark, warehouse, drop_box, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     file = drop_box / "large.csv"

@@ -9,7 +9,7 @@ from marquee.schemas import INT, LONG, TEXT, declare
 from marquee.sources.files import Location
 from marquee.sources.scratch import materialize, shared_folder, short_lived_scratch
 from marquee.sources.table import Partitioning, StoredTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_on_disk
 from tests.rows import frame
 
 SCHEMA = declare(k=TEXT, year=INT, v=INT)
@@ -25,17 +25,37 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, table):
+def test_upsert_stores_only_its_own_rows(spark, table):
     before, earlier_reader = table.folders(), table.read()
-    table.upsert(frame(spark, [(None, 2025, 9), ("d", 2026, 4)], SCHEMA), ["k"])
-    assert_same_rows(table.read(), [ROWS[0], (None, 2025, 9), ROWS[2], ("d", 2026, 4)])
+    rows = [(None, 2025, 9), ("d", 2026, 4)]
+    table.upsert(frame(spark, rows, SCHEMA), ["k"])
+    assert_same_rows(table.read(), [ROWS[0], ROWS[2], *rows])
+    assert rows_on_disk(table) == len(ROWS) + len(rows)
     assert table.folders()["2024"] == before["2024"]
     assert_same_rows(earlier_reader, ROWS)
-
-
-def test_a_partition_left_without_rows_disappears(table):
-    table.replace_partitions(table.read().limit(0), ["2025"])
-    assert list(table.folders()) == ["2024"]
+    assert_same_rows(table.upserted_since(1), rows)
+    assert table.upserted_since(0) is None
+
+
+def test_the_last_amendment_counts_also_after_compaction(spark, table):
+    changes = declare(SCHEMA, change=TEXT)
+    table.amend(frame(spark, [(*ROWS[2], "deleted"), ("a", 2024, 5, "updated")], changes), ["k"])
+    table.amend(frame(spark, [("c", 2025, 0, "inserted"), (*ROWS[0], "deleted")], changes), ["k"])
+    edition, expected = table.edition, [ROWS[1], ("c", 2025, 0)]
+    assert_same_rows(table.read(), expected)
+    assert table.compact(2**20) == ["2024", "2025"]
+    assert_same_rows(table.read(), expected)
+    assert (list(table.folders()), table.edition) == (["2025"], edition)
+
+
+def test_foreign_files_are_filtered_until_compaction_deals_them_out(spark, tmp_path):
+    frame(spark, ROWS, SCHEMA).write.parquet(str(tmp_path / "foreign"))
+    table = StoredTable(spark, str(tmp_path / "table"), SCHEMA, Partitioning("year", "k"))
+    table.create(existing_rows=str(tmp_path / "foreign"))
+    assert_same_rows(table.read(["2024"]), ROWS[:1])
+    assert table.compact(2**20) == ["2024", "2025"]
+    assert table.retire() == []
+    assert_same_rows(table.read(), spark.read.parquet(str(tmp_path / "foreign")))
 
 
 def test_a_named_batch_is_written_once(spark, table):
