@@ -38,6 +38,7 @@ TOXIC, POOR, GOOD = 0, 1, 2
 _FEATURE_BITS = 22
 _BLOCK_BYTES = 2**19
 _GAP_BYTES = 2
+_STEM_BYTES = 6
 # A measure of a text's form switches on one feature for each of these levels that it passes.
 _SHARE_LEVELS = np.linspace(0.05, 0.95, 19)
 _SIZE_LEVELS = 2 ** np.arange(1, 10.5, 0.5)
@@ -73,14 +74,16 @@ def ratings_from_labels(labels: DataFrame) -> DataFrame:
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a text and one of its distinct features, in order.
 
-    The features are its words, what follows them, and measures of its form.
+    The features are its words, their stems, what follows them, and measures of its form.
     """
     raw, lowered = Texts.of(texts), Texts.of(pc.utf8_lower(texts))
     words = lowered.letter_runs()
     owners = owners_of(words.counts)
     hashed, ends = words.hashes(), words.starts + words.lengths
     limits = np.minimum(np.append(words.starts[1:], ends[-1:] + 8), lowered.bounds[1:][owners])
-    gaps = octets(words.data)[ends] & BYTE_MASKS[np.minimum(limits - ends, _GAP_BYTES)]
+    view = octets(words.data)
+    gaps = mix(view[ends] & BYTE_MASKS[np.minimum(limits - ends, _GAP_BYTES)])
+    stems = mix(view[words.starts] & BYTE_MASKS[_STEM_BYTES]) * (words.lengths >= _STEM_BYTES)
 
     def distinct(hashes: np.ndarray) -> np.ndarray:
         features = np.maximum((hashes >> (64 - _FEATURE_BITS)).view(np.int64), _FORM_FEATURES)
@@ -109,7 +112,8 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passed += [np.searchsorted(_SIZE_LEVELS, each) for each in (words.counts, letters / n_words)]
     firsts = np.arange(len(texts)) << _FEATURE_BITS
     form = [ranges(firsts + len(_SHARE_LEVELS) * k, levels) for k, levels in enumerate(passed)]
-    pairs = np.sort(np.concatenate([pairs, distinct(mix(gaps)), *form]))
+    pairs = np.sort(np.concatenate([pairs, distinct(stems), distinct(gaps), *form]))
+    pairs = pairs[opens_run(pairs)]
     return pairs >> _FEATURE_BITS, pairs & (2**_FEATURE_BITS - 1)
 
 
