@@ -8,6 +8,7 @@ and a plain `zstd -d` yields the bare stream of ids.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain
@@ -22,9 +23,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from marquee.llm import zstd_frames
 from marquee.llm.arrays import bounds_of, find, slices_by_weight
+from marquee.llm.piece_cache import PieceCache, joined_by_distinct
 from marquee.llm.storage import new_file, one_task_per_file, open_file
 from marquee.llm.tables import one_per_id, valid_text
 from marquee.llm.tasks import BLOCK_BYTES, Columns, map_tasks
@@ -36,9 +39,9 @@ _DOCUMENT_IDS_FRAME = zstd_frames.SKIPPABLE + 1
 _MANIFEST = "manifest"
 _FILE_SCHEMA = "name string, first_id long, last_id long, n_documents long, n_tokens long"
 _FILE_DOCUMENTS = 500_000
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 40
 _WORDS_PER_CALL = 256
+_LETTER_BEFORE_MARK = r'([a-z])([.,;:!?")$%&*#])'
+_PROBE = 'The  Cat\'s "Hat", (A)b.c;d:e!f?g$h%i&j*k#l\n\tÉté 2024... unbelievably'
 
 
 class TextEncoder:
@@ -47,31 +50,24 @@ class TextEncoder:
     def __init__(self, definition: str, by_word: bool):
         self._definition = definition
         self._by_word = by_word
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             encode = self._tokenizer.encode
             ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
             return [np.array(each, "<u4").tobytes() for each in ids]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        packed = pa.array(self._encode_words(words.dictionary.to_pandas().tolist()), pa.binary())
-        parts = pa.ListArray.from_arrays(split.offsets, packed.take(words.indices))
-        return pc.binary_join(parts, b"").to_pylist()
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        return joined_by_distinct(words, self._encode_punctuated).to_pylist()
+
+    def _encode_punctuated(self, words: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(words, _LETTER_BEFORE_MARK, r"\1 \2")
+        return self._cache.encode_lists(pc.ascii_split_whitespace(spaced))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Look words up in two generations of remembered ones, and encode the rest."""
-        if len(self._recent) > _CACHED_WORDS:
-            self._older, self._recent = self._recent, {}
-        packed = list(map(self._recent.get, words))
-        absent = [place for place, ids in enumerate(packed) if ids is None]
-        for place in absent:
-            packed[place] = self._older.pop(words[place], None)
-        unknown = [place for place in absent if packed[place] is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
+        packed = list(map(self._encode_plain, words))
+        others = [place for place, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            places = others[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(
                 [words[place] for place in places], is_pretokenized=True, add_special_tokens=False
             )
@@ -79,11 +75,22 @@ class TextEncoder:
             cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))).tolist()
             for place, start, end in zip(places, cuts, cuts[1:]):
                 packed[place] = ids[start:end]
-        for place in absent:
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._recent[words[place]] = packed[place]
         return packed
 
+    def _encode_plain(self, word: str) -> bytes | None:
+        """A word of the letters a to z needs no normalizing or splitting, only the model."""
+        if word.isascii() and word.isalpha():
+            return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+        return None
+
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._encode_words)
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -154,9 +161,10 @@ def write_tokens(
 ) -> None:
     """Encode each whole `text`, append `end_id` and write the documents in `doc_id` order.
 
-    `by_word` encodes each distinct word once. It is several times faster, and exact for tokenizers
-    that drop white space. A null or empty text is the end id alone. Ids follow `one_per_id`, other
-    columns are ignored, and no documents give no files.
+    `by_word` encodes each distinct word once. It is much faster, and exact for tokenizers that
+    lower the case, drop white space and part letters from punctuation; others are refused. A null
+    or empty text is the end id alone. Ids follow `one_per_id`, other columns are ignored, and no
+    documents give no files.
 
     A Parquet manifest, written last, lists the files with their id ranges and their place in the
     token stream. Readers go by it, so they never see files of lost tasks or of an unfinished run.
@@ -165,6 +173,10 @@ def write_tokens(
     if Location(spark, f"{folder}/{_MANIFEST}").exists():
         raise FileExistsError(f"{folder} already holds token files")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    probe = pa.array([_PROBE])
+    expected = TextEncoder(definition, by_word=False).encode(probe)
+    if TextEncoder(definition, by_word).encode(probe) != expected:
+        raise ValueError(f"{tokenizer_path} cannot be applied word by word")
     encoder = spark.sparkContext.broadcast(TextEncoder(definition, by_word))
     root, end = Location(spark, folder).uri(), end_id.to_bytes(4, "little")
 

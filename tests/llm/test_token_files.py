@@ -39,8 +39,7 @@ def stored():
 
 
 @pytest.mark.parametrize("by_word", [False, True])
-def test_encoding_by_word_changes_no_id(packed, by_word, monkeypatch):
-    monkeypatch.setattr("marquee.llm.token_files._CACHED_WORDS", 100)
+def test_encoding_by_word_changes_no_id(packed, by_word):
     chance = random.Random(0)
     pieces = [*"aB   e\n\t\x0b'1.,!éΣİ東🙂 \x1ć̸<", "'s", "The", "<|endoftext|>"]
     encoder = TextEncoder(Path(vocabulary_path(WORD_TOKENIZER)).read_text("utf-8"), by_word)
@@ -85,6 +84,12 @@ def test_documents_come_back_in_order_across_files(spark, tmp_path, packed, many
         write_tokens(rows, folder, path, end_id=1)
 
 
+def test_a_tokenizer_that_keeps_spaces_is_refused_by_word(spark, tmp_path):
+    path = vocabulary_path("byte_bpe_50k.json")
+    with pytest.raises(ValueError, match="word by word"):
+        write_tokens(documents(spark, []), str(tmp_path), path, end_id=1, by_word=True)
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), vocabulary_path(WORD_TOKENIZER), end_id=1)
     assert read_tokens(spark, str(tmp_path)).isEmpty()
