@@ -14,13 +14,13 @@ from array import array
 from functools import cached_property
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from marquee.llm.arrays import to_lists
+from marquee.llm.piece_cache import PieceCache
 from marquee.llm.tables import valid_text
 from marquee.llm.tasks import Columns, map_blocks
 from marquee.llm.words import Texts
@@ -28,8 +28,7 @@ from marquee.llm.words import Texts
 # The split pattern of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 600_000
-_LONGEST_CACHED_PIECE = 40
+_BLOCK_BYTES = 2**20
 _BITS = [1 << place for place in range(256)]
 
 
@@ -93,25 +92,6 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _PackedPieces(dict):
-    """Packed ids by pre-token. Short ones are remembered, in two generations of bounded size."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._older: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self._older.pop(piece, None)
-        if packed is None:
-            packed = array("I", merge_pairs(piece.encode(), self._ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self._older = self.copy()
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = packed
-        return packed
-
-
 class Codec:
     """A vocabulary with its split pattern."""
 
@@ -120,13 +100,12 @@ class Codec:
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._ranks = ranks
         self._pattern = regex.compile(pattern)
-        self._pieces = _PackedPieces(ranks)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
         split = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
-        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
-        return pa.array(packed, pa.binary())
+        lists = [pa.array([pieces], pa.list_(pa.string())) for pieces in split]
+        return self._cache.encode_lists(pa.concat_arrays(lists))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list or one of its ids is null or unknown."""
@@ -135,6 +114,13 @@ class Codec:
         tokens = pa.ListArray.from_arrays(ids.offsets, self._tokens.take(known))
         return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
 
+    def _merge(self, pieces: list[str]) -> list[bytes]:
+        return [array("I", merge_pairs(piece.encode(), self._ranks)).tobytes() for piece in pieces]
+
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._merge)
+
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self._ranks.items()}
@@ -150,7 +136,7 @@ def unpack_ids(packed: pa.Array) -> pa.ListArray:
 def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode each row's whole `text`, without special tokens: `doc_id`, `n_tokens`, `token_ids`.
 
-    `is_lossless` tells that the ids decode to the text again, as they do if `pattern` skips nothing.
+    `is_lossless` tells that the ids decode to the text, as they do if `pattern` skips nothing.
     Every row gives one row, also a repeated one or one without an id. A null or empty text has no
     tokens. Other columns are ignored. Nothing is shuffled; the vocabulary is broadcast.
     """
@@ -162,7 +148,7 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
         return block["doc_id"], ids.value_lengths(), ids, is_lossless
 
     schema = "doc_id long, n_tokens long, token_ids array<int>, is_lossless boolean"
-    return map_blocks(documents.select("doc_id", valid_text()), encode_texts, schema)
+    return map_blocks(documents.select("doc_id", valid_text()), encode_texts, schema, _BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -192,4 +178,5 @@ def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTE
         return block["doc_id"], packed, codec.value.decode(unpack_ids(packed))
 
     texts = documents.select("doc_id", valid_text())
-    return map_blocks(texts, encode_and_decode, "doc_id long, packed_ids binary, decoded binary")
+    schema = "doc_id long, packed_ids binary, decoded binary"
+    return map_blocks(texts, encode_and_decode, schema, _BLOCK_BYTES)

@@ -19,7 +19,7 @@ from marquee.llm.words import Texts
 
 # A shingle's hash shares a number with its text's position, so that one sort groups both.
 _KEY_BITS = 50
-_DENSE_CELLS = 2**22
+_DENSE_CELLS = 2**20
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 BLOCK_BYTES = 2 * 2**20
 # Each row counts for so many bytes besides its texts, which bounds the rows of a block too.
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
 
@@ -40,6 +41,7 @@ def map_tasks(
     target = _prepare(rows.sparkSession, schema)
 
     def run(batches):
+        _share_allocator()
         for columns in function(_blocks(batches, block_bytes)):
             yield _batch(columns, target)
 
@@ -69,6 +71,7 @@ def map_groups(
     target = _prepare(rows.sparkSession, schema)
 
     def run(group):
+        _share_allocator()
         return pa.Table.from_batches([_batch(function(group), target)])
 
     run.__name__ = function.__name__
@@ -80,6 +83,11 @@ def transposed(rows: Sequence[Sequence], width: int) -> Columns:
     return [list(column) for column in zip(*rows)] if rows else [[]] * width
 
 
+def _share_allocator() -> None:
+    """Let Arrow reuse the memory that NumPy frees, instead of holding a pool of its own."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = np.full(len(batch), _ROW_BYTES)
@@ -102,6 +110,8 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _supply_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
     wide = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=wide)
 

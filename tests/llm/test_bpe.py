@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marquee.llm import bpe
+from marquee.llm.piece_cache import PieceCache
 from marquee.llm.queries import BYTE_RANKS, bpe_round_trip, read_table, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, untidy_documents, words
 
@@ -22,7 +23,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @given(st.text("ab", min_size=6, max_size=60), st.lists(st.text("ab", min_size=2, max_size=5)))
@@ -30,14 +33,15 @@ def library(ranks):
 def test_queue_merges_lowest_rank_first_and_leftmost(text, tokens):
     ranks = {token.encode(): 100 * rank for rank, token in enumerate(["a", "b", *tokens])}
     parts = [letter.encode() for letter in text]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while pairs := [
+        (ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks
+    ]:
         _, place = min(pairs)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
     assert bpe.merge_pairs(text.encode(), ranks) == [ranks[part] for part in parts]
 
 
-def test_ids_are_those_of_the_library(ranks, library, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_PIECES", 50)
+def test_ids_are_those_of_the_library(ranks, library):
     chance = random.Random(0)
     pieces = [*"ab e\n\t'1.é東🙂 \x1c\x85²́", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(300)] + ["".join(words(1, 5000))]
@@ -47,6 +51,21 @@ def test_ids_are_those_of_the_library(ranks, library, monkeypatch):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_a_full_cache_keeps_the_pieces_that_recur():
+    asked = []
+
+    def encode(pieces):
+        asked.extend(pieces)
+        return [piece.upper().encode() for piece in pieces]
+
+    cache = PieceCache(encode, most_bytes=1000)
+    for seed in range(20):
+        lists = [[*words(seed, 20), "usual"], [], ["usual"]]
+        expected = ["".join(pieces).upper().encode() for pieces in lists]
+        assert cache.encode_lists(pa.array(lists)).to_pylist() == expected
+    assert asked.count("usual") == 1
+
+
 def test_odd_rows_survive_the_round_trip(spark, library):
     path = vocabulary_path(BYTE_RANKS)
     encoded = bpe.encode(untidy_documents(spark, ODD_TEXTS), path)
