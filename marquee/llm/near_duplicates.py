@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import factorize, mix, to_lists
+from marquee.llm.arrays import (
+    bounds_of,
+    factorize,
+    from_lists,
+    mix,
+    opens_run,
+    sorted_counts,
+    to_lists,
+)
 from marquee.llm.probminhash import Bags
 from marquee.llm.tables import one_per_id, valid_text
 from marquee.llm.tasks import Columns, map_blocks, map_groups
@@ -28,6 +36,9 @@ from marquee.sources.scratch import frees_scratch, materialize
 _BLOCK_BYTES = 2**18
 _LEAST_DOCUMENT_BYTES = 2048
 _LINK_SCHEMA = "one long, other long"
+_TALLY_BYTES = 4 * 2**20
+_TALLY_SCHEMA = """part long, shingles array<long>, first array<long>, last array<long>,
+    count array<long>, share array<double>"""
 # Slack for rounding in double and in single precision.
 _EXACT_SLACK, _BOUND_SLACK = 1e-9, 1e-3
 
@@ -180,22 +191,27 @@ def _odds(crowd: DataFrame, shingle_words: int) -> DataFrame:
     Texts with odds a and b have a similarity of at most 1 / (1 + a + b). That takes documents which
     only share a common passage out of the search.
     """
+    (volume,) = crowd.agg(F.sum(F.octet_length("text"))).first()
+    parts = volume // _TALLY_BYTES + 1
 
-    def list_shingles(block: pa.RecordBatch) -> Columns:
+    def tally_shingles(block: pa.RecordBatch) -> Columns:
         bags = Bags.of(block["text"], shingle_words)
-        components = np.repeat(block["component"], np.diff(bags.bounds))
-        return components, bags.keys.view(np.int64), bags.shares()
-
+        owners = np.repeat(block["component"], np.diff(bags.bounds))
+        keys = bags.keys.view(np.int64)
+        tally = _tally(keys, owners, owners, np.ones_like(keys), bags.shares())
+        order = np.argsort(tally[0] % parts)
+        present, counts = sorted_counts(tally[0] % parts)
+        return present, *(to_lists(column[order], bounds_of(counts)) for column in tally)
+
+    def sum_private(part: pa.Table) -> Columns:
+        _, first, last, count, share = _tally(*(from_lists(each)[0] for each in part.columns[1:]))
+        own = pa.table({"component": first, "count": count, "share": share}).filter(first == last)
+        sums = own.group_by(["component", "count"], use_threads=False).aggregate([("share", "sum")])
+        return sums["component"], sums["count"], sums["share_sum"]
+
+    tallies = map_blocks(crowd, tally_shingles, _TALLY_SCHEMA, 4 * _BLOCK_BYTES)
     private = (
-        map_blocks(crowd, list_shingles, "owner long, shingle long, share double", _BLOCK_BYTES)
-        .groupBy("shingle")
-        .agg(
-            F.min("owner").alias("component"),
-            F.max("owner").alias("last"),
-            F.count("*").alias("count"),
-            F.min("share").alias("share"),
-        )
-        .where("component = last")
+        map_groups(tallies, ["part"], sum_private, "component long, count long, share double")
         .groupBy("component", "count")
         .agg(F.sum("share").alias("share"))
         .join(crowd.groupBy("component").count(), ["component", "count"])
@@ -203,6 +219,15 @@ def _odds(crowd: DataFrame, shingle_words: int) -> DataFrame:
     return private.selectExpr("component", f"share / greatest(1 - share, {_EXACT_SLACK}) AS odds")
 
 
+def _tally(shingles: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+    """Per distinct shingle: its first and last component, its texts, and its least share in any."""
+    order = np.argsort(shingles)
+    starts = np.flatnonzero(opens_run(shingles[order]))
+    reducers = np.minimum, np.maximum, np.add, np.minimum
+    totals = [how.reduceat(each[order], starts) for how, each in zip(reducers, figures)]
+    return [shingles[order[starts]], *totals]
+
+
 def _block_counts(rows: DataFrame, tile_bytes: int) -> DataFrame:
     def blocks(kind: str) -> Column:
         size = F.when(F.col("kind") == kind, F.least("bytes", F.lit(tile_bytes))).otherwise(0)
