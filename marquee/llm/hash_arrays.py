@@ -25,7 +25,9 @@ def write_hash_array(uri: str, keys: np.ndarray, values: np.ndarray, exact: bool
         "codes": _narrow(codes + 1),
         "values": np.pad(values[:, distinct], ((0, 0), (1, 0))).ravel(),
     }
-    row = {name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+    row = {
+        name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in parts.items()
+    }
     batch = pa.record_batch({"width": [len(values)], **row})
     with new_file(uri) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)

@@ -77,7 +77,8 @@ class Lexicons:
             counts = np.maximum(lengths - size + 1, 0)
             kinds.append((owners_of(counts), view[ranges(starts, counts)] & BYTE_MASKS[size]))
         factors = mix(np.arange(len(kinds))) | 1
-        ids = [values * factor >> (64 - _FEATURE_BITS) for (_, values), factor in zip(kinds, factors)]
+        shift = 64 - _FEATURE_BITS
+        ids = [values * factor >> shift for (_, values), factor in zip(kinds, factors)]
         owners = np.concatenate([owners for owners, _ in kinds])
         return crf.Features(owners, np.concatenate(ids).view(np.int64), tokens)
 
@@ -130,8 +131,9 @@ def train_tagger(
     random = np.random.default_rng(seed)
     stretches = min(training_words, 2 * len(word_labels)) // _MEAN_STRETCH_WORDS
     sources = np.resize(random.permutation(usable), max(stretches, len(usable)))
-    sizes = np.minimum(random.geometric(1 / _MEAN_STRETCH_WORDS, len(sources)), words.counts[sources])
-    chosen = ranges(words.bounds[sources] + random.integers(words.counts[sources] - sizes + 1), sizes)
+    available = words.counts[sources]
+    sizes = np.minimum(random.geometric(1 / _MEAN_STRETCH_WORDS, len(sources)), available)
+    chosen = ranges(words.bounds[sources] + random.integers(available - sizes + 1), sizes)
     lengths = np.add.reduceat(sizes, np.arange(0, len(sizes), _STRETCHES_PER_SEQUENCE))
     spliced = Words(words.data, words.starts[chosen], words.lengths[chosen], bounds_of(lengths))
     shape = len(languages), 2**_FEATURE_BITS

@@ -129,7 +129,7 @@ def count_ngrams(
 
     An n-gram of the highest order has its count. A shorter one has its number of predecessors and,
     as a context, its successors' total and how many of them count one, two, and three or more. A
-    tally is the order's total, and its numbers of n-grams that count one, two, three, four and more.
+    tally is the order's total, and how many of its n-grams count one, two, three, four and more.
     """
 
     def send_ngrams(block: pa.RecordBatch) -> Columns:

@@ -62,7 +62,7 @@ class GradeModel:
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """A `grade` for each `doc_id` from its `quality` and `toxic` flags; null if they leave it open."""
+    """A `grade` for each `doc_id` from its `quality` and `toxic` flags, if they settle it."""
     grade = (
         F.when(F.col("toxic") == 1, TOXIC)
         .when(F.col("quality") == 0, POOR)

@@ -63,7 +63,8 @@ def near_duplicate_vectors(
     copies = join_skewed(comparable, points.where("n > 1"), ["embedding"]).drop("embedding")
     nodes = rows.join(copies, "vec_id", "left").withColumn("node", F.coalesce("node", "vec_id"))
     component = F.coalesce("root", "node").cast("long")
-    return join_skewed(join_skewed(nodes, degrees, ["node"], "left"), roots, ["node"], "left").select(
+    counted = join_skewed(nodes, degrees, ["node"], "left")
+    return join_skewed(counted, roots, ["node"], "left").select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("n") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -110,7 +111,8 @@ def _place(points: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
         visits = is_near & (steps != 0) & ((steps > 0) == (steps % 2 == 0))
         counts = visits.sum(axis=1)
         listed = np.insert(np.nonzero(visits)[1], bounds_of(counts)[:-1], homes)
-        return block["node"], block["n"], block["embedding"], to_lists(listed, bounds_of(counts + 1))
+        lists = to_lists(listed, bounds_of(counts + 1))
+        return block["node"], block["n"], block["embedding"], lists
 
     kind = points.schema["embedding"].dataType.simpleString()
     schema = f"node long, n long, embedding {kind}, cells array<int>"

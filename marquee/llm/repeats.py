@@ -83,7 +83,7 @@ def remove_repeats(documents: DataFrame, **options: int) -> DataFrame:
 
 
 def _with_spans(documents: DataFrame, **options: int) -> DataFrame:
-    """Each document as a `row` with its `spans`. While few have any, the others are not shuffled."""
+    """Each document as a `row` with its `spans`. While few have any, the rest are not shuffled."""
     spans = repeated_spans(documents, **options)
     touched = broadcast_if_few(spans.select("doc_id"))
     rows = one_per_id(documents).select("doc_id", F.struct("*").alias("row"))
@@ -190,4 +190,5 @@ def _sort_buckets(contents: DataFrame, length: int, volume: int) -> DataFrame:
 
     batch = F.pmod(F.xxhash64("bucket"), volume // _SORT_BYTES + 1).alias("batch")
     schema = "digest binary, offset long, windows long"
-    return map_groups(contents.select(batch, "digest", "content"), ["batch"], refine_buckets, schema)
+    batches = contents.select(batch, "digest", "content")
+    return map_groups(batches, ["batch"], refine_buckets, schema)

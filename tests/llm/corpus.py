@@ -16,7 +16,8 @@ ODD_TEXTS = [None, "", " \t\n", "x", "12 + 34", "naïve 東京 🙂 ΣΑΣ İ",
 
 def words(seed: int, count: int) -> list[str]:
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(2, 9))) for _ in range(count)]
+    letters = "abcdefghijklmnop"
+    return ["".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(count)]
 
 
 def prose(seed: int, count: int) -> str:

@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, untidy_documen
 ITEMS = [*(prose(size, size) for size in (5, 6, 12, 13, 21, 40, 90, 300)), "two words", "", None]
 TEXTS = [
     *ODD_TEXTS,
-    *(f"{prose(500 + k, 3000 + k)} {item} {prose(600 + k, 40)}" for k, item in enumerate(ITEMS[:9])),
+    *(f"{prose(500 + k, 3000 + k)} {ITEMS[k]} {prose(600 + k, 40)}" for k in range(9)),
     *(f"{prose(700 + edits, 900)} {edited(ITEMS[6], 1, edits)}" for edits in range(1, 8)),
     ITEMS[5].upper().replace(" ", ",\n"),
     "Two words.",

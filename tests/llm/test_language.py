@@ -13,12 +13,15 @@ from tests.llm.corpus import ODD_TEXTS, documents, untidy_documents
 
 def test_forward_backward_sums_over_all_paths():
     chance = np.random.default_rng(0)
-    lengths, scores, moves = np.array([2, 0, 4, 1]), chance.normal(size=(3, 5)), chance.normal(size=(3, 3))
+    lengths = np.array([2, 0, 4, 1])
+    scores, moves = chance.normal(size=(3, 5)), chance.normal(size=(3, 3))
     tokens = chance.integers(5, size=lengths.sum())
     log_partition, marginals, transitions = 0, np.zeros((len(tokens), 3)), np.zeros((3, 3))
     for places in np.split(np.arange(len(tokens)), np.cumsum(lengths)[:-1]):
         paths = np.array(list(itertools.product(range(3), repeat=len(places))), int)
-        masses = np.exp([scores[p, tokens[places]].sum() + moves[p[:-1], p[1:]].sum() for p in paths])
+        masses = np.exp(
+            [scores[p, tokens[places]].sum() + moves[p[:-1], p[1:]].sum() for p in paths]
+        )
         log_partition += np.log(masses.sum())
         for path, share in zip(paths, masses / masses.sum()):
             marginals[places, path] += share
@@ -38,14 +41,15 @@ def tagger(corpus):
 
 
 def test_held_out_documents_get_their_language(spark, medium_folder, corpus):
-    rows = document_languages(spark, medium_folder).where("held_out").join(corpus, "doc_id").collect()
+    held_out = document_languages(spark, medium_folder).where("held_out")
+    rows = held_out.join(corpus, "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) >= 0.97
     assert all(0 <= row.score <= 1 for row in rows)
 
 
 def test_words_of_a_mixed_text_get_their_own_language(spark, corpus, tagger):
     unseen = corpus.where("doc_id < 200 AND n_chars > 500").orderBy("doc_id").collect()
-    mixed = [(word, row.lang) for row in unseen for word in row.text.split()[20:32] if word.isalpha()]
+    mixed = [(w, row.lang) for row in unseen for w in row.text.split()[20:32] if w.isalpha()]
     text = documents(spark, [" ".join(word for word, _ in mixed)])
     tagged = tag_words(text, tagger).first().words
     assert [each.word for each in tagged] == [word.lower() for word, _ in mixed]
@@ -58,7 +62,8 @@ def test_words_of_a_mixed_text_get_their_own_language(spark, corpus, tagger):
 def test_texts_without_a_letter_are_undetermined(spark, tagger):
     rows = identify(untidy_documents(spark, ODD_TEXTS), tagger).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
-    assert {row.doc_id: row.score for row in rows if row.lang_pred == "und"} == {0: 0, 1: 0, 2: 0, 4: 0}
+    undetermined = {row.doc_id: row.score for row in rows if row.lang_pred == "und"}
+    assert undetermined == {0: 0, 1: 0, 2: 0, 4: 0}
     assert all(0 <= row.score <= 1 for row in rows)
     assert tag_words(documents(spark, [None]), tagger).first().words == []
 

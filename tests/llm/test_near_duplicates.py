@@ -57,7 +57,7 @@ def test_a_signature_does_not_depend_on_the_block(variants):
 @pytest.mark.parametrize("tile_bytes", [2**20, 8192])
 def test_groups_are_those_of_all_pairs(spark, tile_bytes):
     base, passage = prose(1, 120), prose(2, 100)
-    chain = itertools.accumulate(range(8), lambda text, k: edited(text, k, 2), initial=prose(3, 120))
+    chain = itertools.accumulate(range(8), lambda t, k: edited(t, k, 2), initial=prose(3, 120))
     texts = [
         *ODD_TEXTS,
         *(edited(base, seed, 1 + seed % 4) for seed in range(40)),

@@ -1,5 +1,7 @@
 """Ordinal regression on ratings drawn from a known model, and on held-out labels."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -19,9 +21,11 @@ def test_fit_recovers_weights_and_ordered_thresholds():
 
 
 @pytest.fixture(scope="module")
-def rated(spark, medium_folder):
-    ratings = quality.ratings_from_labels(read_table(spark, medium_folder, "labels"))
-    return read_table(spark, medium_folder, "documents").join(ratings, "doc_id")
+def rated(spark):
+    """The largest corpus: a few hundred ratings are too few to show the rarer toxic words."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    ratings = quality.ratings_from_labels(read_table(spark, folder, "labels"))
+    return read_table(spark, folder, "documents").join(ratings, "doc_id")
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +38,8 @@ def test_held_out_documents_are_graded_in_order(rated, model):
     by_grade = quality.grade(held_out, model).join(held_out, "doc_id").toPandas().groupby("grade")
     assert by_grade.expected_grade.mean().is_monotonic_increasing
     kept = by_grade.kept.mean()
-    assert kept[quality.GOOD] >= 0.97
-    assert max(kept[quality.POOR], kept[quality.TOXIC]) <= 0.2
+    assert kept[quality.GOOD] >= 0.98
+    assert max(kept[quality.POOR], kept[quality.TOXIC]) <= 0.05
 
 
 def test_odd_rows_get_a_grade(spark, model):

@@ -8,7 +8,13 @@ import pytest
 import zstandard
 
 from marquee.llm.storage import open_file
-from marquee.llm.warc import DICTIONARY_FRAME, page_id_of, parse_archive, read_archives, write_archives
+from marquee.llm.warc import (
+    DICTIONARY_FRAME,
+    page_id_of,
+    parse_archive,
+    read_archives,
+    write_archives,
+)
 from marquee.llm.zstd_frames import SKIPPABLE, frames, skippable_frame
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
@@ -29,7 +35,8 @@ def parsed(*parts):
 def test_the_leading_dictionary_is_loaded(pack):
     samples = [RECORD + prose(seed, 20).encode() for seed in range(200)]
     dictionary = zstandard.train_dictionary(2000, samples)
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    frame = encoder.compress(RECORD)
     leading = skippable_frame(DICTIONARY_FRAME, pack(dictionary.as_bytes()))
     records = parsed(leading, frame, skippable_frame(SKIPPABLE, b"an extension"), frame)
     assert [(each.url, each.payload) for each in records] == [("http://example.org/", b"hello")] * 2
@@ -66,7 +73,8 @@ def test_a_file_cut_anywhere_is_reported():
 def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path):
     htmls = [*ODD_TEXTS, *["é" * 500] * 3, *["s" * 999] * 2, "\r\n\r\nWARC/1.1\r\n" * 20_000]
     htmls += [prose(seed, 300) for seed in range(80)]
-    rows = [(i, f"http://example.org/ü {i}\r\nX: y" if i else None, html) for i, html in enumerate(htmls)]
+    urls = [None, *(f"http://example.org/ü {i}\r\nX: y" for i in range(1, len(htmls)))]
+    rows = list(zip(range(len(htmls)), urls, htmls))
     pages = with_clashes(spark.createDataFrame([*rows, rows[10], (None, None, "x")], PAGES))
     files = write_archives(pages, str(tmp_path), NOON, file_bytes=60_000)
     with open_file(files.first().path) as stream:
@@ -74,19 +82,22 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path):
 
     ids = {"page_id": page_id_of("record_id"), "original": page_id_of("refers_to")}
     records = read_archives(files.union(files)).withColumns(ids).orderBy("page_id").collect()
-    assert {row.page_id: row.original for row in records if row.record_type == "revisit"} == {8: 10, 9: 10}
+    revisits = {row.page_id: row.original for row in records if row.record_type == "revisit"}
+    assert revisits == {8: 10, 9: 10}
     for row, html in zip(records, htmls, strict=True):
         payload = (html or "").encode()
         assert row.payload == (None if row.original else payload)
         assert (row.payload_bytes, row.http_status) == (len(payload), 200)
         assert row.payload_digest == hashlib.sha1(payload).hexdigest()
-    assert [row.url for row in records[:2]] == ["about:blank", "http://example.org/%C3%BC%201%0D%0AX:%20y"]
+    assert records[0].url == "about:blank"
+    assert records[1].url == "http://example.org/%C3%BC%201%0D%0AX:%20y"
 
 
 def test_faults_fail_the_job_unless_tolerated(spark, tmp_path):
     (tmp_path / "broken").write_bytes(zstandard.compress(RECORD) + b"rubbish")
     files = spark.createDataFrame([(f"file:{tmp_path}/broken",), (None,)], "path string")
-    assert [bool(row.error) for row in read_archives(files, strict=False).collect()] == [False, True]
+    tolerated = read_archives(files, strict=False).collect()
+    assert [bool(row.error) for row in tolerated] == [False, True]
     with pytest.raises(Exception, match="no frame starts"):
         read_archives(files).collect()
 
