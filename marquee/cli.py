@@ -221,7 +221,8 @@ def _parser() -> ArgumentParser:
     tidy.add_argument("--tables", nargs="+", default=[])
     tidy.add_argument("--file-bytes", type=int, default=upkeep.FILE_BYTES)
     board = job("dashboard", _dashboard)
-    board.add_argument("--reports", nargs="+", choices=dashboard.REPORTS, default=[*dashboard.REPORTS])
+    reports = list(dashboard.REPORTS)
+    board.add_argument("--reports", nargs="+", choices=reports, default=reports)
     board.add_argument("--period", choices=PERIODS, help="of the ranking of titles")
     board.add_argument("--days", type=int, help="of the trends")
     board.add_argument("--limit", type=int, help="the length of the rankings")

@@ -65,12 +65,13 @@ def late_rows_backfill(
 def raw_compaction_job(
     spark: SparkSession, folder: str, file_bytes: int = upkeep.FILE_BYTES
 ) -> DataFrame:
-    """Store the raw rows by month, one append per year of loads, compact them and list the months."""
+    """Store the raw rows by month, one append per year of loads, then compact and list them."""
     warehouse = Warehouse.scratch(spark)
     table, raw = warehouse.raw_revenues, read_input(spark, folder, "raw_revenues")
     for (year,) in sorted(raw.select(F.year("ingestion_timestamp")).distinct().collect()):
         span = instant(datetime.min.replace(year)), instant(datetime.max.replace(year))
-        table.append(fitted_to(raw.where(F.col("ingestion_timestamp").between(*span)), table.schema))
+        loads = raw.where(F.col("ingestion_timestamp").between(*span))
+        table.append(fitted_to(loads, table.schema))
     return upkeep.compact_raw(warehouse, file_bytes)
 
 
@@ -207,7 +208,7 @@ def marts_job(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN
 def _with_stale_marts(
     spark: SparkSession, folder: str, fact: str | None, last_run: datetime, run_time: datetime
 ) -> tuple[Warehouse, DataFrame]:
-    """A warehouse with current staging and one fact, or all marts, of `last_run`; the later rows."""
+    """A warehouse with current staging and one fact or all marts of `last_run`; the later rows."""
     warehouse = Warehouse.scratch(spark).adopt(folder, "raw_revenues", "movie_documents")
     raw = warehouse.raw_revenues.read()
     staging.rebuild_staging(raw.where(_loaded_before(last_run)), warehouse, last_run)

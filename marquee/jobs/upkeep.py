@@ -42,7 +42,8 @@ def tidy(
         rewritten[name] = table.compact(file_bytes)
         named = table.batches()[-REMEMBERED_BATCHES:]
         if name not in _LEADERS:
-            named += [batch for leader in _LEADERS for batch in getattr(warehouse, leader).batches()]
+            for leader in _LEADERS:
+                named += getattr(warehouse, leader).batches()
         table.forget_batches(_awaited_batches(warehouse, name), set(named))
         logger.info("rewrote %d partitions of %s", len(rewritten[name]), name)
     return rewritten
@@ -63,7 +64,7 @@ def _awaited_batches(warehouse: Warehouse, name: str) -> set[str]:
 
 
 def compact_raw(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Rewrite the raw table into few files per month, retire the old ones, and describe each month."""
+    """Rewrite the raw table into few files per month, retire the old ones, and list the months."""
     raw = warehouse.raw_revenues
     before = raw.file_sizes()
     tidy(warehouse, ["raw_revenues"], file_bytes)

@@ -65,7 +65,8 @@ def _genre_weeks(staged: DataFrame, movies: DataFrame, slip_factor: float) -> Da
 def _with_openings(cells: DataFrame) -> DataFrame:
     """Give running cells their week's wide `openings` that share a genre, each counted once."""
     running, genre = cells.where("running > 0"), F.explode("genres").alias("genre")
-    rivals = cells.where("opened > 0").select("week", genre, "opened", F.col("genres").alias("rival"))
+    rival = F.col("genres").alias("rival")
+    rivals = cells.where("opened > 0").select("week", genre, "opened", rival)
     openings = (
         running.select("genres", "week", genre)
         .join(rivals, ["week", "genre"])

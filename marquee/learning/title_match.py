@@ -78,9 +78,9 @@ def _with_chance(
 
 def _movie_forms(movies: DataFrame, answered: DataFrame) -> DataFrame:
     """Each movie under its title, whole and as staging would shorten it, with its `preference`."""
-    spellings = F.posexplode(F.array_distinct(F.array(F.lower("title"), lookup_title(F.col("title")))))
+    titles = F.array(F.lower("title"), lookup_title(F.col("title")))
     forms = materialize(
-        movies.select("*", spellings.alias("is_shortened", "spelling"))
+        movies.select("*", F.explode(F.array_distinct(titles)).alias("spelling"))
         .withColumn("known", bare_title(F.col("spelling")))
         .where(F.col("known") != "")
         .join(answered.withColumn("label", F.lit(1.0)), "imdb_id", "left")
@@ -151,7 +151,8 @@ def predicted_movies(answers: DataFrame, movies: DataFrame, train_before: dateti
         .join(titles, "clean_title")
         .withColumn("label", (F.col("imdb_id") == F.col("answered_imdb_id")).cast("double"))
     )
-    scored = _with_chance(examples, _LIKENESS_FEATURES, trains, "confidence", 1 / (2 + F.col("cost")))
+    by_cost = 1 / (2 + F.col("cost"))
+    scored = _with_chance(examples, _LIKENESS_FEATURES, trains, "confidence", by_cost)
     best = F.max(F.struct("confidence", "is_exact", "imdb_id"))
     picks = scored.groupBy("clean_title").agg(
         best["imdb_id"].alias("predicted_imdb_id"), best["confidence"].alias("confidence")

@@ -97,7 +97,7 @@ def box_office_agreement(
 
 
 def retired_movies(movies: DataFrame, refetched: DataFrame) -> DataFrame:
-    """The movies that lose their key to `refetched` documents, with their `new_movie_key` if any."""
+    """The movies that lose their key to `refetched` documents, with any `new_movie_key`."""
     successors = movie_dimension(refetched).selectExpr("imdb_id", "movie_key AS new_movie_key")
     return (
         movies.join(refetched, "imdb_id", "left_semi")

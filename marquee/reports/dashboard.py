@@ -1,4 +1,4 @@
-"""The whole dashboard from a warehouse's stored marts, so that its reports agree with each other."""
+"""The whole dashboard from a warehouse's stored marts, so that all its reports agree."""
 
 from __future__ import annotations
 

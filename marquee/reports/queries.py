@@ -39,7 +39,8 @@ def revenue_trend(
     """Give total revenue and mean revenue per theater for every day, or for the last days."""
     takings = takings_of(spark, folder, reuse=bool(category))
     since = takings.latest_day() - timedelta(period_days) if period_days else None
-    return trends.daily_trend(takings.rows(since), takings.movies(), takings.distributors(), category)
+    rows = takings.rows(since)
+    return trends.daily_trend(rows, takings.movies(), takings.distributors(), category)
 
 
 def revenue_trend_by_category(

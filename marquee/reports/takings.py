@@ -53,7 +53,8 @@ class DerivedTakings:
         return self.models.movies.withColumn("movie_link", F.col("clean_title"))
 
     def distributors(self) -> DataFrame:
-        return distributor_dimension(self._staged).withColumn("distributor_link", F.col("distributor"))
+        dimension = distributor_dimension(self._staged)
+        return dimension.withColumn("distributor_link", F.col("distributor"))
 
     def with_distributor(self, rows: DataFrame) -> DataFrame:
         """Add the name of each row's `distributor_link`."""

@@ -35,7 +35,7 @@ _MANIFEST = "_manifest"
 
 
 def deliver(files: DataFrame, folder: str) -> int:
-    """Unpack archived files (`file_name`, `landed_at`, `content`) into a landing folder; count them.
+    """Unpack and count archived files (`file_name`, `landed_at`, `content`) in a landing folder.
 
     Not every name can be a path, so each file is stored under a digest of its name, in one of 16
     subfolders. A manifest, written first, keeps the names and the arrival times.

@@ -238,7 +238,12 @@ class StoredTable:
             self._record(version, version.amendments, written, batch)
 
     def compact(self, file_bytes: int) -> list[str]:
-        """Rewrite and name the partitions with amendments, or with more files than they need."""
+        """Rewrite and name the partitions with amendments, or with more files than they need.
+
+        A table with older columns is left to the next job that writes it.
+        """
+        if any(self.schema_change()):
+            return []
         version, sizes = self._current(), self.file_sizes()
         if self.partitioning and _WHOLE in sizes:
             self.replace(self.read())
@@ -364,7 +369,7 @@ class StoredTable:
     def _write_folder(
         self, rows: DataFrame, schema: StructType, files: dict[str, int] | None = None
     ) -> dict[str, str]:
-        """Write `rows` to a new folder, in so many `files` per partition; return where each went."""
+        """Write `rows` to a new folder and return where each partition's files went."""
         folder = f"{_WRITE}w{uuid4().hex}"
         rows = self._derive(rows).select(schema.names).to(schema)
         if self.partitioning:
@@ -376,7 +381,8 @@ class StoredTable:
             names = Location(self.spark, self._resolve(folder)).matches(f"{column}=*")
             written = {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names}
         else:
-            (rows.repartition(files[_WHOLE]) if files else rows).write.parquet(self._resolve(folder))
+            spread = rows.repartition(files[_WHOLE]) if files else rows
+            spread.write.parquet(self._resolve(folder))
             written = {_WHOLE: folder}
         _written_here.add(map(self._resolve, written.values()))
         return written

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -136,7 +136,8 @@ class Warehouse:
         return f"{self.root}/_streams/{stream}"
 
     def _monthly(self, name: str, schema: StructType, day: str, clustered_by: str) -> StoredTable:
-        by_month = Partitioning(
-            "revenue_month", clustered_by, lambda: F.coalesce(month_text(F.col(day)), F.lit(UNDATED))
-        )
+        def month() -> Column:
+            return F.coalesce(month_text(F.col(day)), F.lit(UNDATED))
+
+        by_month = Partitioning("revenue_month", clustered_by, month)
         return self.table(name, declare(schema, revenue_month=TEXT), by_month)

@@ -42,7 +42,8 @@ def keep_enrichment(
         history = materialize(with_keys_in(ledger, _by_subject(answers), ["kind", "subject"]))
         newest = newest_found(history.where("kind = 'movie'"))
         upsert_documents(with_keys_in(answers, newest, ["request_id"]), warehouse)
-        warehouse.lookup_state.upsert(lookup_state(history.where("kind = 'title'")), ["clean_title"])
+        state = lookup_state(history.where("kind = 'title'"))
+        warehouse.lookup_state.upsert(state, ["clean_title"])
 
     tables = ["lookup_ledger", "movie_documents", "lookup_state"]
     return start("enrichment", classify(responses), apply, warehouse, tables, every)

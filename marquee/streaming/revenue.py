@@ -113,7 +113,8 @@ def keep_movie_weeks(
     def apply(rows: DataFrame, batch: str) -> None:
         changes, week_start = _changes(rows, warehouse), monday_of(F.col("revenue_date"))
         reported = old_and_new(changes, "clean_title", "revenue_date")
-        weeks = materialize(reported.select("clean_title", week_start.alias("week_start")).distinct())
+        weeks = reported.select("clean_title", week_start.alias("week_start"))
+        weeks = materialize(weeks.distinct())
         edges = F.explode(F.array("week_start", F.date_add("week_start", 6))).alias("revenue_date")
         nearby = staging.around(weeks.select(edges)).withColumn("week_start", week_start)
         stored = nearby.join(weeks, weeks.columns, "left_semi").drop("week_start", "revenue_month")

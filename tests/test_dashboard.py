@@ -22,7 +22,7 @@ def folder(tmp_path_factory):
             *run("twin", "2024-11-30", [50, 40], title="Twin", distributor="South"),
             raw("other", "2023-01-01", title="No Movie", distributor=None),
         ],
-        movie_documents=[document("k", "Paper Kite"), document("t1", "Twin"), document("t2", "Twin")],
+        movie_documents=[document("k", "Paper Kite"), *(document(m, "Twin") for m in "tu")],
     )
 
 

@@ -54,7 +54,7 @@ def test_influence_equals_pagerank_on_all_pairs(spark, tmp_path):
 
 def test_people_who_share_two_large_casts_are_not_paired(spark, tmp_path, monkeypatch):
     crowd, written = [f"P{n}" for n in range(3000)], []
-    casts = [[*crowd, "Lead"], [*crowd, "Other lead"], *([name, f"{name} partner"] for name in crowd)]
+    casts = [[*crowd, "Lead"], [*crowd, "Other lead"], *([p, f"{p} partner"] for p in crowd)]
     documents = [document(f"m{n}", "Any", Actors=",".join(cast)) for n, cast in enumerate(casts)]
 
     def recorded(rows):

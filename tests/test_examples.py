@@ -18,7 +18,8 @@ KITE = document("k", "Paper Kite", Released=FRIDAY)
 
 def weeks(release, *revenues, **values):
     """One report on each Friday."""
-    return run(release, FRIDAY, [each for revenue in revenues for each in (revenue, *GAP)], **values)
+    days = [each for revenue in revenues for each in (revenue, *GAP)]
+    return run(release, FRIDAY, days, **values)
 
 
 def full_weeks(release, *revenues):
@@ -169,10 +170,10 @@ MARKET = {
         ],
     ),
     "rating_revenue_profile": example(
-        [raw(t, FRIDAY, n, t) for t, n in zip("abcdef", ["1", "10", "100", "500", "7", "0"], strict=True)],
+        [raw(t, FRIDAY, str(n), t) for t, n in zip("abcdef", [1, 10, 100, 500, 7, 0], strict=True)],
         [(2025, "R", 4, 55, 5, -1), (2025, None, 1, 7, None, None)],
         [
-            *(document(t, t, Rated="R", imdbRating=r) for t, r in zip("abcdf", "654x9", strict=True)),
+            *(document(t, t, Rated="R", imdbRating=r) for t, r in ("a6", "b5", "c4", "dx", "f9")),
             document("e", "e"),
         ],
     ),
@@ -206,7 +207,7 @@ RELEASES = {
         [("paper kite", 3, 5, 3, 2, 0.5)],
     ),
     "release_weeks": example(
-        [*run("a", "2024-02-29", [0, 1, *[...] * 5, 2]), raw("a", "2024-03-21", "4", theaters=None)],
+        run("a", "2024-02-29", [0, 1, *[...] * 5, 2]) + run("a", "2024-03-21", [4], theaters=None),
         [("a", 1, FRIDAY, FRIDAY, 3, 2, 10, 3), ("a", 3, FRIDAY, "2024-03-15", 4, 1, None, 7)],
     ),
     "opening_and_legs": example(
@@ -233,7 +234,7 @@ RELEASES = {
         [("a", 3, 56, 0.5, 1), ("b", 3, 21, 1, None)],
     ),
     "revenue_anomalies": example(
-        [*weeks("a", 4, 37, 9), *weeks("b", 4, 36, 9), *weeks("c", 9, 2, 16), *weeks("d", 8, 2, 16)],
+        weeks("a", 4, 37, 9) + weeks("b", 4, 36, 9) + weeks("c", 9, 2, 16) + weeks("d", 8, 2, 16),
         [("a", NEXT_FRIDAY, 37, 4, 9, 6, "spike"), ("c", NEXT_FRIDAY, 2, 9, 16, 12, "dip")],
     ),
     "missing_day_fill": example(
@@ -277,7 +278,7 @@ MATCHING = {
         [answer(1, "2025-03-02", "kyte", payload("k", "Paper Kite"))],
     ),
     "distributor_aliases": example(
-        [raw(d, FRIDAY, str(6 * 10**7), distributor=d) for d in ("new  line ", "New Line", "New-Line")],
+        [raw(d, FRIDAY, "6e7", distributor=d) for d in ("new  line ", "New Line", "New-Line")],
         [
             ("new  line ", "New Line", 2, 12 * 10**7, "Medium", True),
             ("New Line", "New Line", 2, 12 * 10**7, "Medium", True),
@@ -338,7 +339,11 @@ AUDITS = {
             *(raw("b", FRIDAY, "3", "Other"), raw(None, FRIDAY), raw("c", None)),
             raw("a", "1999-01-01", "7"),
         ],
-        [(2024, 4, 1, 2, 8, 3, 13, 3, 10), (1999, 1, 0, 1, 7, 2, 14, 14, 0), (None, 1, 1, *[0] * 6)],
+        [
+            (2024, 4, 1, 2, 8, 3, 13, 3, 10),
+            (1999, 1, 0, 1, 7, 2, 14, 14, 0),
+            (None, 1, 1, 0, 0, 0, 0, 0, 0),
+        ],
         [KITE, document("j", "Paper Kite")],
     ),
     "box_office_reconciliation": example(

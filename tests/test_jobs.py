@@ -144,14 +144,15 @@ def test_an_incremental_night_equals_a_full_one(warehouse, feed, undisturbed, st
 
 def test_models_give_an_older_warehouse_their_columns(spark, warehouse):
     refresh.run_models(warehouse.raw_revenues.read(), warehouse, EARLIER)
-    renamed = {"stage_revenue": "original_title", "fetch_list": "max_date", "daily_fact": "theaters"}
+    renamed = {"stage_revenue": "original_title", "fetch_list": "max_date", "daily_fact": "revenue"}
     for name, column in renamed.items():
         table = getattr(warehouse, name)
         rows = table.read().withColumnRenamed(column, "older")
         warehouse.table(name, rows.schema, table.partitioning).replace(rows)
         assert table.schema_change() == ([column], ["older"])
 
-    refresh.run_models(frame(spark, [raw("new", "2025-03-09")], schemas.RAW_REVENUES), warehouse, NIGHT)
+    new_day = frame(spark, [raw("new", "2025-03-09")], schemas.RAW_REVENUES)
+    refresh.run_models(new_day, warehouse, NIGHT)
     for table in (getattr(warehouse, name) for name in renamed):
         assert table.read().columns == table.schema.names
     titles = warehouse.stage_revenue.read().groupBy("original_title").count()

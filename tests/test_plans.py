@@ -68,7 +68,8 @@ def test_periods_reach_the_scan(spark, odd_folder, plan_of):
 
 
 def test_marks_reach_the_scan_of_the_source(spark, small_folder, plan_of, monkeypatch):
-    feed, log = (read_input(spark, small_folder, name) for name in ("revenue_feed", "ingestion_log"))
+    feed = read_input(spark, small_folder, "revenue_feed")
+    log = read_input(spark, small_folder, "ingestion_log")
     bound = past_marks(feed, log)
     assert "GreaterThan(revenue_date,2025-03-15)" in plan_of(bound).split("PushedFilters")[1]
     monkeypatch.setattr("marquee.plans.ingest._MOST_BOUND_MARKS", 1)
@@ -76,7 +77,8 @@ def test_marks_reach_the_scan_of_the_source(spark, small_folder, plan_of, monkey
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"), [("layer_reconciliation", 1), ("orphan_keys", 0), ("revenue_trend_by_category", 0)]
+    ("name", "scans"),
+    [("layer_reconciliation", 1), ("orphan_keys", 0), ("revenue_trend_by_category", 0)],
 )
 def test_raw_is_read_once_by_the_plan_or_before_it(spark, small_folder, plan_of, name, scans):
     assert plan_of(all_queries()[name](spark, small_folder)).count("raw_revenues.parquet") == scans

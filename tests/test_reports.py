@@ -111,12 +111,14 @@ def test_text_after_a_document_makes_it_no_answer_and_no_movie(spark, tmp_path):
         lookup_responses=[answer(n, "2025-01-01", "kite", body) for n, body in enumerate(bodies)],
     )
     models = Models(spark, folder)
-    assert [row.outcome for row in classify(models.responses).collect()] == ["found", *["failed"] * 5]
+    outcomes = [row.outcome for row in classify(models.responses).collect()]
+    assert outcomes == ["found", *["failed"] * 5]
     assert rows_of(models.movies.select("imdb_id")) == [("m0",)]
 
 
 def test_the_whole_calendar_has_every_day(spark, folder):
-    days = queries.whole_calendar(spark, folder).selectExpr("count(DISTINCT date)", "sum(release_count)")
+    calendar = queries.whole_calendar(spark, folder)
+    days = calendar.selectExpr("count(DISTINCT date)", "sum(release_count)")
     assert rows_of(days) == [(11_322, 6)]
 
 

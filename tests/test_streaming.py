@@ -144,7 +144,7 @@ def test_no_file_is_loaded_twice(spark, warehouse, drop_box, stopped_before):
     )
 
 
-def test_any_name_loads_in_small_batches_and_both_readers_agree(spark, warehouse, drop_box, monkeypatch):
+def test_any_name_loads_and_both_readers_agree(spark, warehouse, drop_box, monkeypatch):
     monkeypatch.setattr("marquee.streaming.runner.BATCHES_BETWEEN_UPKEEP", 2)
     names = ["興行収入" * 30 + ".csv", "_a/../b c%" * 100, "plain.csv"]
     archive = [(name, at("2025-01-02"), "\ufeffid,date\r\na,2025-01-01") for name in names]
