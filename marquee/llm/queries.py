@@ -23,6 +23,8 @@ from marquee.llm import (
     token_files,
     warc,
 )
+from marquee.session import size_shuffles
+from marquee.sources.files import Location
 from marquee.sources.inputs import input_path
 from marquee.sources.scratch import scratch_path
 
@@ -31,7 +33,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(folder, name))
+    """Read a table of the folder, and give the session enough shuffle partitions for it."""
+    path = input_path(folder, name)
+    size_shuffles(spark, Location(spark, path).size())
+    return spark.read.parquet(path)
 
 
 def vocabulary_path(name: str, tokenizers: str | None = None) -> str:
