@@ -1,36 +1,27 @@
-"""Byte-level byte-pair encoding and decoding with a hierarchical-bitmap rank queue.
+"""Byte-level byte-pair encoding and decoding of a corpus.
 
-The tokens of a pre-token form a linked list over its byte positions. Each pair that could merge
-waits in the bucket of its rank, and a two-level bitmap marks the buckets in use, so two
-find-first-set steps give the next rank. A merge removes nothing from the queue: an entry whose pair
-has changed is skipped when its turn comes. No step searches the pre-token, so one of a megabyte
-costs about as much per byte as an ordinary word.
+Each task cuts its texts into pre-tokens (`pretokens`), merges those that it has not met before with
+a hierarchical-bitmap rank queue (`merges`), and puts the ids together again by document.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
 from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from marquee.llm.arrays import to_lists
+from marquee.llm.merges import PairMerger
 from marquee.llm.piece_cache import PieceCache
+from marquee.llm.pretokens import SPLIT_PATTERN, split
 from marquee.llm.tables import valid_text
 from marquee.llm.tasks import Columns, map_blocks
 from marquee.llm.words import Texts
 
-# The split pattern of the public byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_BLOCK_BYTES = 2**20
-_BITS = [1 << place for place in range(256)]
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: on each line a token in base64 and its rank, which is also its id."""
@@ -38,60 +29,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of a pre-token: merge the pair of lowest rank, leftmost first, until none is left."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    pair_ranks: list[int | None] = [None] * size
-    buckets: dict[int, list[int]] = {}
-    unsorted: set[int] = set()
-    leaves: dict[int, int] = {}
-    root = 0
-    changed = range(size - 1)
-    while True:
-        for left in changed:
-            end = after[after[left]]
-            rank = pair_ranks[left] = ranks.get(piece[left:end]) if end <= size else None
-            if rank in buckets:
-                buckets[rank].append(left)
-                unsorted.add(rank)
-            elif rank is not None:
-                buckets[rank] = [left]
-                branch = rank >> 8
-                leaves[branch] = leaves.get(branch, 0) | _BITS[rank & 255]
-                root |= 1 << branch
-        if not root:
-            break
-        branch = (root & -root).bit_length() - 1
-        leaf = leaves[branch]
-        rank = (branch << 8) + (leaf & -leaf).bit_length() - 1
-        bucket = buckets[rank]
-        if rank in unsorted:
-            bucket.sort(reverse=True)
-            unsorted.remove(rank)
-        left = bucket.pop()
-        if not bucket:
-            del buckets[rank]
-            leaf = leaves[branch] = leaf & (leaf - 1)
-            if not leaf:
-                root &= root - 1
-        if pair_ranks[left] == rank:
-            right = after[left]
-            pair_ranks[right] = None
-            after[left] = after[right]
-            before[after[right]] = left
-            changed = (before[left], left) if left else (left,)
-        else:
-            changed = ()
-    ids, left = [], 0
-    while left < size:
-        ids.append(ranks[piece[left : after[left]]])
-        left = after[left]
-    return ids
-
-
 class Codec:
     """A vocabulary with its split pattern."""
 
@@ -99,13 +36,11 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._ranks = ranks
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
-        split = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
-        lists = [pa.array([pieces], pa.list_(pa.string())) for pieces in split]
-        return self._cache.encode_lists(pa.concat_arrays(lists))
+        return self._cache.encode_lists(split(texts, self._pattern))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list or one of its ids is null or unknown."""
@@ -114,12 +49,10 @@ class Codec:
         tokens = pa.ListArray.from_arrays(ids.offsets, self._tokens.take(known))
         return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
 
-    def _merge(self, pieces: list[str]) -> list[bytes]:
-        return [array("I", merge_pairs(piece.encode(), self._ranks)).tobytes() for piece in pieces]
-
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._merge)
+        merger = PairMerger(self._ranks)
+        return PieceCache(lambda pieces: merger.encode([piece.encode() for piece in pieces]))
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -148,7 +81,7 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
         return block["doc_id"], ids.value_lengths(), ids, is_lossless
 
     schema = "doc_id long, n_tokens long, token_ids array<int>, is_lossless boolean"
-    return map_blocks(documents.select("doc_id", valid_text()), encode_texts, schema, _BLOCK_BYTES)
+    return map_blocks(documents.select("doc_id", valid_text()), encode_texts, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -179,4 +112,4 @@ def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTE
 
     texts = documents.select("doc_id", valid_text())
     schema = "doc_id long, packed_ids binary, decoded binary"
-    return map_blocks(texts, encode_and_decode, schema, _BLOCK_BYTES)
+    return map_blocks(texts, encode_and_decode, schema)

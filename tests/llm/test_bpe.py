@@ -6,12 +6,15 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from marquee.llm import bpe
+from marquee.llm.merges import PairMerger
 from marquee.llm.piece_cache import PieceCache
+from marquee.llm.pretokens import SPLIT_PATTERN, split
 from marquee.llm.queries import BYTE_RANKS, bpe_round_trip, read_table, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, untidy_documents, words
 
@@ -23,22 +26,41 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding(
-        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@given(st.text("ab", min_size=6, max_size=60), st.lists(st.text("ab", min_size=2, max_size=5)))
-@settings(deadline=None, database=None)
-def test_queue_merges_lowest_rank_first_and_leftmost(text, tokens):
-    ranks = {token.encode(): 100 * rank for rank, token in enumerate(["a", "b", *tokens])}
-    parts = [letter.encode() for letter in text]
+def _merged_by_search(piece, ranks):
+    parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
     while pairs := [
         (ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks
     ]:
         _, place = min(pairs)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
-    assert bpe.merge_pairs(text.encode(), ranks) == [ranks[part] for part in parts]
+    return np.array([ranks[part] for part in parts], "<u4").tobytes()
+
+
+@given(st.lists(st.text("ab", max_size=60)), st.lists(st.text("ab", min_size=2, max_size=5)))
+@example(["abababab", "", "bababa"], ["aba", "bab", "ab"])
+@settings(deadline=None, database=None)
+def test_queue_merges_lowest_rank_first_and_leftmost(texts, tokens):
+    ranks = {token.encode(): 100 * rank for rank, token in enumerate(["a", "b", *tokens])}
+    pieces = [text.encode() for text in texts]
+    assert PairMerger(ranks).encode(pieces) == [_merged_by_search(each, ranks) for each in pieces]
+
+
+_SPLIT_CASES = [*"' \n\t\x1c\x85\xa0\u3000stmdlrveS1²é東.", "'s", "'re", "'ve", "'ll", "  "]
+
+
+@given(st.lists(st.lists(st.sampled_from(_SPLIT_CASES) | st.text(max_size=2)).map("".join)))
+@example(["a ", "b'", "s'l", "l", "", " 's", "\n's's", "!'s", "x\u3000\u3000y"])
+@settings(deadline=None, database=None, max_examples=500)
+def test_pretokens_are_the_matches_of_the_pattern(texts):
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert split(pa.array(["not this", *texts])[1:]).to_pylist() == expected
+
+
+def test_another_pattern_can_be_given():
+    assert split(pa.array(["a1 b", ""]), r"\w+|\s").to_pylist() == [["a1", " ", "b"], []]
 
 
 def test_ids_are_those_of_the_library(ranks, library):
