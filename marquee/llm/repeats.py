@@ -47,7 +47,9 @@ def repeated_spans(documents: DataFrame, length: int = 400, bucket_runs: int = 2
     runs = _repeated_runs(pieces.toDF("piece", "content"), length, grams, bucket_runs)
 
     in_order = Window.partitionBy("piece").orderBy("start")
-    opens = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
+    # A run that has copies is found whole, and parts of it may be found again by sorting.
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > covered, F.lit(True))
     return (
         runs.withColumn("end", F.col("start") + F.col("windows") + (length - 1))
         .withColumn("opens", opens.cast("int"))

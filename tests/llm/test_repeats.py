@@ -1,6 +1,7 @@
 """Suffix sorting and the removal of repeated passages, against counting every window."""
 
 import itertools
+import random
 from collections import Counter
 
 import numpy as np
@@ -69,6 +70,18 @@ def test_cuts_are_those_of_counting_every_window(spark, length, most_runs):
     assert sorted(map(tuple, cuts.collect())) == list(brute_force(texts, length))
 
 
+def test_overlapping_and_nested_repeats_give_maximal_spans(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("ab", k=300)) for _ in range(50)]
+    text = prose(1, 60)
+    starts, counts, _, _ = bucket_runs(np.frombuffer(text.encode(), np.uint8), np.array([0]), 16, 4)
+    start, count = next((a, n) for a, n in zip(starts, counts) if n >= 8)
+    run, inside, overlapping = (0, count + 15), (1, 17), (20, 36)
+    texts += [text, *(text[start + a : start + b] for a, b in (run, inside, overlapping))]
+    cuts = cut_repeats(documents(spark, texts), length=16)
+    assert sorted(map(tuple, cuts.collect())) == list(brute_force(texts, 16))
+
+
 def test_removal_keeps_columns_and_whole_characters(spark):
     passage = prose(1, 20)
     rows = documents(spark, [f"one {passage}é two", f"three:{passage}è four", passage, None, ""])
