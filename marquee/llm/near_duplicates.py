@@ -154,6 +154,7 @@ def _tiles(
 
     In a circle of several blocks, the *main* component needs no comparison with itself. Nor do the
     *remote* texts with each other, and those more remote still need none at all (see `_odds`).
+    Remoteness holds only within the crowd of such circles, so a small circle keeps all its texts.
     """
     size = F.greatest(F.octet_length("text"), F.lit(_LEAST_DOCUMENT_BYTES))
     rows = materialize(circles.join(texts.select("doc_id", size.alias("bytes")), "doc_id"))
@@ -178,7 +179,7 @@ def _tiles(
     )
     rows = materialize(
         join_skewed(rows, odds, ["component"], "left")
-        .where(F.zeroifnull("odds") <= reach)
+        .where(F.isnull("main") | (F.zeroifnull("odds") <= reach))
         .select("leader", "doc_id", "component", "bytes", kind.alias("kind"))
     )
     return _block_pairs(rows.join(texts, "doc_id", "left"), _block_counts(rows, tile_bytes))

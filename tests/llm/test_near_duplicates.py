@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marquee.llm import near_duplicates
 from marquee.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from marquee.llm.probminhash import Bags
 from tests.llm.corpus import ODD_TEXTS, documents, edited, least_reachable, prose, untidy_documents
@@ -77,6 +78,15 @@ def test_groups_are_those_of_all_pairs(spark, tile_bytes):
     assert sorted(map(tuple, groups.collect())) == [(i, r, i == r) for i, r in enumerate(roots)]
 
 
+def test_a_text_remote_from_a_crowd_still_meets_its_copy_in_a_small_circle(spark):
+    texts = [f"{prose(1, 100)} {prose(10 + seed, 100)}" for seed in range(6)]
+    rows = documents(spark, [*texts, edited(texts[0], 1, 1)]).select("doc_id", "text")
+    followers = [*((100, i, i) for i in range(6)), (101, 0, 0), (101, 6, 6)]
+    circles = spark.createDataFrame(followers, "leader long, doc_id long, component long")
+    tiles = near_duplicates._tiles(circles, rows, 0.8, 5, tile_bytes=8192)
+    assert list(map(sorted, near_duplicates._tile_links(tiles, 0.8, 5).collect())) == [[0, 6]]
+
+
 def test_one_document_of_a_group_stays_with_its_columns(spark):
     rows = untidy_documents(spark, [prose(1, 200), edited(prose(1, 200), 1, 1), prose(2, 200)])
     kept = drop_near_duplicates(rows)
