@@ -56,12 +56,16 @@ class TextEncoder:
             encode = self._tokenizer.encode
             ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
             return [np.array(each, "<u4").tobytes() for each in ids]
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(texts)
         return joined_by_distinct(words, self._encode_punctuated).to_pylist()
 
     def _encode_punctuated(self, words: pa.Array) -> pa.Array:
+        """Only plain words are lowered here: case matters to special tokens and to accents."""
         spaced = pc.replace_substring_regex(words, _LETTER_BEFORE_MARK, r"\1 \2")
-        return self._cache.encode_lists(pc.ascii_split_whitespace(spaced))
+        lists = pc.ascii_split_whitespace(spaced)
+        pieces = lists.flatten()
+        pieces = pc.if_else(pc.ascii_is_alpha(pieces), pc.ascii_lower(pieces), pieces)
+        return self._cache.encode_lists(pa.ListArray.from_arrays(lists.offsets, pieces))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         packed = list(map(self._encode_plain, words))

@@ -42,6 +42,7 @@ def stored():
 def test_encoding_by_word_changes_no_id(packed, by_word):
     chance = random.Random(0)
     pieces = [*"aB   e\n\t\x0b'1.,!éΣİ東🙂 \x1ć̸<", "'s", "The", "<|endoftext|>"]
+    pieces += ["<|ENDOFTEXT|>", "J\u030c", "'S"]
     encoder = TextEncoder(Path(vocabulary_path(WORD_TOKENIZER)).read_text("utf-8"), by_word)
     for _ in range(4):
         texts = ["".join(chance.choices(pieces, k=size)) for size in range(80)]
