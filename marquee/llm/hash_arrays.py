@@ -2,7 +2,8 @@
 
 The sorted keys are split in two. Their leading bits index a directory of buckets of about eight
 keys, and only the next 32 bits are stored, so a key takes four bytes and an absent one is taken for
-present about twice in a billion lookups. Each distinct row of counts is stored once.
+present about twice in a billion lookups. Each distinct row of counts is stored once. Most n-grams
+occur once and so have the same row; a bitmap marks the other keys, and only they have a code.
 """
 
 from __future__ import annotations
@@ -19,10 +20,15 @@ def write_hash_array(uri: str, keys: np.ndarray, values: np.ndarray, exact: bool
     bits = max(len(keys).bit_length() - 3, 1)
     buckets, remainders = _split(keys, bits, np.dtype(np.uint64 if exact else np.uint32))
     distinct, codes = factorize(hash_columns(values))
+    usual = np.bincount(codes).argmax()
+    is_marked = codes != usual
+    marks = np.packbits(np.pad(is_marked, (0, -len(keys) % 64)), bitorder="little").view("<u8")
     parts = {
         "directory": _narrow(bounds_of(np.bincount(buckets, minlength=2**bits))),
         "remainders": remainders,
-        "codes": _narrow(codes + 1),
+        "marks": marks,
+        "marks_before": _narrow(bounds_of(np.bitwise_count(marks))),
+        "codes": _narrow(np.append(usual, codes[is_marked]) + 1),
         "values": np.pad(values[:, distinct], ((0, 0), (1, 0))).ravel(),
     }
     row = {
@@ -38,9 +44,12 @@ class HashArray:
 
     def __init__(self, local_path: str):
         with pa.memory_map(local_path) as file:
-            width, *parts = pa.ipc.open_file(file).get_batch(0).columns
-        self._directory, self._remainders, self._codes, flat = (p.values.to_numpy() for p in parts)
-        self._values = flat.reshape(width[0].as_py(), -1)
+            (row,) = pa.ipc.open_file(file).get_batch(0).to_struct_array()
+        parts = {name: row[name].values.to_numpy() for name in row if name != "width"}
+        self._directory, self._remainders = parts["directory"], parts["remainders"]
+        self._marks, self._marks_before = parts["marks"], parts["marks_before"]
+        self._codes = parts["codes"]
+        self._values = parts["values"].reshape(row["width"].as_py(), -1)
         self._bits = len(self._directory).bit_length() - 1
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
@@ -52,8 +61,16 @@ class HashArray:
         for power in reversed(range(int((lasts - places).max(initial=0)).bit_length())):
             probes = np.minimum(places + 2**power, lasts)
             places = np.where(self._remainders[probes] <= wanted, probes, places)
-        found = filled & (self._remainders.take(places, mode="clip") == wanted)
-        return self._values.take(self._codes.take(places, mode="clip") * found, axis=1)
+        places = np.minimum(places, len(self._remainders) - 1)
+        found = filled & (self._remainders[places] == wanted)
+        return self._values.take(self._codes_at(places) * found, axis=1)
+
+    def _codes_at(self, places: np.ndarray) -> np.ndarray:
+        """A marked key's code is found by counting the marks up to it; the usual one is first."""
+        words = places >> 6
+        marks = self._marks[words] << (~places & 63).view(np.uint64)
+        numbers = self._marks_before[words] + np.bitwise_count(marks)
+        return self._codes[numbers * (marks >= 2**63)]
 
 
 def _split(keys: np.ndarray, bits: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -66,6 +66,15 @@ def test_hash_array_finds_its_keys_and_no_others(tmp_path, size, exact):
     assert not stored.lookup(np.append(absent, np.array([0, 2**64 - 1], np.uint64))).any()
 
 
+def test_keys_with_the_usual_count_take_under_five_bytes(tmp_path):
+    chance = np.random.default_rng(0)
+    keys = np.sort(chance.integers(2**64, size=60_000, dtype=np.uint64))
+    counts = np.where(chance.random((1, len(keys))) < 0.95, 1, keys % 400 + 2).astype(np.uint32)
+    write_hash_array(f"file:{tmp_path}/counts", keys, counts)
+    assert (HashArray(f"{tmp_path}/counts").lookup(keys) == counts).all()
+    assert (tmp_path / "counts").stat().st_size < 5 * len(keys)
+
+
 @pytest.mark.parametrize("order, shard_bytes", [(1, 2**20), (3, 8000), (4, 2**20)])
 def test_scores_follow_the_textbook(spark, tmp_path, order, shard_bytes):
     training = [*zipf_texts(1, 120), *ODD_TEXTS]
