@@ -40,6 +40,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _DICTIONARY_BYTES = 112 * 2**10
 _DICTIONARY_SAMPLES = 1000
 _DICTIONARY_SAMPLE_BYTES = 8 * 2**10
+# Shorter pages teach nothing, and the trainer crashes if most of its samples are empty.
+_LEAST_SAMPLE_BYTES = 8
 _RECORD_SCHEMA = """path string, offset long, record_type string, record_id string, date string,
     url string, refers_to string, http_status int, payload binary, payload_bytes long,
     payload_digest string, error string"""
@@ -245,7 +247,8 @@ def _train_dictionary(payloads: DataFrame) -> bytes:
     drawn = payloads.where(F.xxhash64("page_id") % stride == 0).select(
         "page_id", F.substring("payload", 1, _DICTIONARY_SAMPLE_BYTES).alias("opening")
     )
-    samples = [bytes(row.opening) for row in drawn.orderBy("page_id").take(2 * _DICTIONARY_SAMPLES)]
+    rows = drawn.orderBy("page_id").take(2 * _DICTIONARY_SAMPLES)
+    samples = [bytes(row.opening) for row in rows if len(row.opening) >= _LEAST_SAMPLE_BYTES]
     if sum(map(len, samples)) < _DICTIONARY_BYTES:
         return b""
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()

@@ -93,6 +93,14 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path):
     assert records[1].url == "http://example.org/%C3%BC%201%0D%0AX:%20y"
 
 
+def test_pages_that_are_mostly_empty_are_archived(spark, tmp_path):
+    htmls = [None, ""] * 100 + [prose(seed, 1500) for seed in range(15)]
+    pages = spark.createDataFrame([(i, None, html) for i, html in enumerate(htmls)], PAGES)
+    records = read_archives(write_archives(pages, str(tmp_path), NOON))
+    payloads = [row.payload for row in records.orderBy(page_id_of("record_id")).collect()]
+    assert payloads == [(html or "").encode() for html in htmls]
+
+
 def test_faults_fail_the_job_unless_tolerated(spark, tmp_path):
     (tmp_path / "broken").write_bytes(zstandard.compress(RECORD) + b"rubbish")
     files = spark.createDataFrame([(f"file:{tmp_path}/broken",), (None,)], "path string")
