@@ -64,6 +64,7 @@ def size_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's idle cores serve another; wait for all."""
     with ThreadPoolExecutor() as pool:
-        inheriting = map(inheritable_thread_target(spark), steps)
+        # Spark passes a query's settings to its tasks in thread properties, so each needs its own.
+        inheriting = [inheritable_thread_target(spark)(step) for step in steps]
         running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from marquee.plans.daily import daily_fact
 from marquee.plans.ingest import past_marks
 from marquee.plans.models import Models
 from marquee.reports import queries as reports
-from marquee.session import INITIAL_PARTITIONS, size_shuffles
+from marquee.session import INITIAL_PARTITIONS, side_by_side, size_shuffles
 from marquee.sources.csv_files import validated_archive
 from marquee.sources.inputs import read_input
 from tests.compare import assert_same_rows
@@ -127,3 +128,14 @@ def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark):
     size_shuffles(session, 2**40)
     size_shuffles(session, 2**45)
     assert session.conf.get(INITIAL_PARTITIONS) == "16384"
+
+
+def test_steps_side_by_side_keep_their_own_thread_properties(spark):
+    both_set = Barrier(2)
+
+    def step(name):
+        spark.sparkContext.setLocalProperty("step", name)
+        both_set.wait(30)
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert side_by_side(spark, lambda: step("one"), lambda: step("two")) == ["one", "two"]
