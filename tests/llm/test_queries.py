@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
-from marquee.llm import queries
+from marquee.llm import queries, tasks
 from marquee.llm.probminhash import Bags
 from marquee.sources.inputs import input_path
 from marquee.sqltext import statement
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import least_reachable
 
 
@@ -90,3 +91,19 @@ def test_base_scores_come_from_the_training_documents_alone(spark, medium_folder
         expected.append((doc_id, doc_id in held_out, len(own), np.count_nonzero(seen), total, base))
     scored = queries.document_perplexities(spark, medium_folder)
     assert_same_rows(scored.drop("score", "perplexity"), expected)
+
+
+@pytest.mark.parametrize("name", ["archived_pages", "stored_tokens", "document_perplexities"])
+def test_tasks_lost_after_writing_change_no_row(spark, small_folder, monkeypatch, tmp_path, name):
+    query, report = getattr(queries, name), tasks._batch
+    undisturbed = rows_of(query(spark, small_folder))
+
+    def report_on_second_attempt(*result):
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "lost").touch()
+            raise ConnectionError("made-up loss of a task")
+        return report(*result)
+
+    monkeypatch.setattr(tasks, "_batch", report_on_second_attempt)
+    assert_same_rows(query(spark, small_folder), undisturbed)
+    assert (tmp_path / "lost").exists()
