@@ -94,7 +94,9 @@ def validated_batch(batch: DataFrame) -> DataFrame:
     others only `bad_line`. `place` orders the lines of one file.
     """
     place = F.struct("block", F.monotonically_increasing_id().alias("row"))
-    lines = materialize(batch.withColumn("place", place))
+    # Spark plans a task for every few files, however small, and each would write a file of its own.
+    tasks = 2 * batch.sparkSession.sparkContext.defaultParallelism
+    lines = materialize(batch.coalesce(tasks).withColumn("place", place))
     return _validated(lines, _described(lines))
 
 

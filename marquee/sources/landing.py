@@ -15,9 +15,13 @@ _FULL_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # By default a stream passes over files that are a week older than the newest it has seen.
 _EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "100000d"}
 
-# A backlog is worked off in batches of at most so many files, however long it is.
+# A backlog of files of unknown size is worked off in batches of so many, however long it is.
 FILES_PER_BATCH = 2000
 
+# Files known to be small fill a batch up to so many bytes. Each also weighs its listing entry.
+_SMALL_FILES_BYTES = 256 * 2**20
+_ENTRY_BYTES = 2**11
+
 
 def land(rows: DataFrame, folder: str, file_format: str, rows_per_file: int = 0) -> None:
     """Add rows to a landing folder."""
@@ -45,9 +49,16 @@ def watch_landed(
     return reader.options(maxFilesPerTrigger=files_per_batch, **_EVERY_FILE, **options).load(folder)
 
 
-def batch_size(files: int, batches: int) -> int:
-    """The files per batch that give `batches` batches, or more if those would be too large."""
-    return min(max(ceil(files / batches), 1), FILES_PER_BATCH)
+def batch_size(files: int, batches: int, total_bytes: int | None = None) -> int:
+    """The files per batch that give `batches` batches, or more if those would be too large.
+
+    Every batch has a fixed cost and adds folders that later ones must open. Given the files'
+    `total_bytes`, the number of batches follows their volume instead of their count.
+    """
+    most = FILES_PER_BATCH
+    if files and total_bytes is not None:
+        most = max(most, _SMALL_FILES_BYTES // (total_bytes // files + _ENTRY_BYTES))
+    return min(max(ceil(files / batches), 1), most)
 
 
 def replay(rows: DataFrame, file_format: str, batches: int) -> DataFrame:

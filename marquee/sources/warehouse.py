@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from marquee import schemas
 from marquee.functions.dates import instant, month_text
 from marquee.schemas import LONG, TEXT, TIME, declare
-from marquee.session import size_shuffles
+from marquee.session import size_listings, size_shuffles
 from marquee.sources.files import Location
 from marquee.sources.inputs import input_path
 from marquee.sources.scratch import scratch_path
@@ -50,6 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        size_listings(spark)
 
         # A raw row also tells which source table or file brought it, where that is known.
         raw = declare(schemas.RAW_REVENUES, source_table=TEXT, file_name=TEXT)

@@ -21,7 +21,8 @@ def _landed_lines(spark: SparkSession, folder: str, batches: int) -> DataFrame:
     archive = read_input(spark, folder, "landing_files")
     landing = scratch_path(spark, "landing")
     delivered = csv_files.deliver(archive, landing)
-    return csv_files.watch_lines(spark, landing, batch_size(delivered, batches))
+    (volume,) = archive.agg(F.sum(F.octet_length("content"))).first()
+    return csv_files.watch_lines(spark, landing, batch_size(delivered, batches, volume))
 
 
 def csv_landing_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@ from marquee import schemas
 from marquee.functions.dates import instant
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
+from marquee.sources.landing import FILES_PER_BATCH, batch_size
 from marquee.sources.scratch import materialize
+from marquee.streaming.queries import stream_landing_files
 from tests.compare import assert_same_rows
-from tests.rows import NIGHT, day
+from tests.rows import NIGHT, day, write_folder
 from tests.work import measured
 
 
@@ -51,3 +53,21 @@ def test_a_wave_of_requests_reads_only_its_own_rows(spark, warehouse, measure):
     landed = fetch_metadata(titles, service, warehouse, NIGHT.date(), details=details)
     assert waves == [(2000, 0)] * 3
     assert_same_rows(landed.select("clean_title", "body"), details)
+
+
+def test_batches_of_small_files_follow_their_volume():
+    assert batch_size(90_000, 3, total_bytes=90_000 * 3000) == 30_000
+    assert batch_size(90_000, 3, total_bytes=90_000 * 2**20) == FILES_PER_BATCH
+    assert batch_size(90_000, 3) == FILES_PER_BATCH
+    assert batch_size(10**9, 3, total_bytes=0) == batch_size(10**8, 3, total_bytes=0)
+
+
+def test_small_files_do_not_cost_a_task_each(spark, tmp_path, measure):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    archive = [(f"{n}.csv", NIGHT, f"id,date\n{n},2025-01-01") for n in range(400)]
+    folder = write_folder(tmp_path, landing_files=archive)
+    with measure() as work:
+        assert stream_landing_files(session, folder, batches=1).count() == 400
+    assert work["tasks"] < 150
