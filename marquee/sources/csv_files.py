@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import read_iso_date
 from marquee.operators.columns import computed_once
 from marquee.operators.joins import join_skewed
+from marquee.operators.sieve import picked_by
 from marquee.schemas import TEXT, TIME, declare
 from marquee.sources.files import Location
 from marquee.sources.landing import FILES_PER_BATCH, watch_landed
@@ -80,8 +81,10 @@ def _described(lines: DataFrame) -> DataFrame:
     own_time = F.convert_timezone(None, F.lit("UTC"), F.col("modified").cast(TIME))
     files = lines.select("file", "modified").distinct()
     if sample and Location(spark, sample.manifest).exists():
-        listed = spark.read.parquet(sample.manifest)
-        files = files.join(listed, own_name == F.col("stored_as"), "left")
+        # The manifest lists every file ever delivered; only this batch's entries are moved.
+        files = materialize(files.withColumn("stored_as", own_name))
+        listed = picked_by(spark.read.parquet(sample.manifest), files, ["stored_as"])
+        files = files.join(listed.hint("merge"), "stored_as", "left")
         own_name, own_time = F.coalesce("file_name", own_name), F.coalesce("landed_at", own_time)
     named = files.groupBy("file", own_name.alias("file_name"))
     return named.agg(F.max(own_time).alias("landed_at"))

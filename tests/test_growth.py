@@ -7,11 +7,14 @@ from marquee import schemas
 from marquee.functions.dates import instant
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
+from marquee.operators.sieve import picked_by
+from marquee.sources.csv_files import deliver, watch_lines
 from marquee.sources.landing import FILES_PER_BATCH, batch_size
 from marquee.sources.scratch import materialize
+from marquee.streaming import files
 from marquee.streaming.queries import stream_landing_files
 from tests.compare import assert_same_rows
-from tests.rows import NIGHT, day, write_folder
+from tests.rows import NIGHT, day, frame, write_folder
 from tests.work import measured
 
 
@@ -71,3 +74,32 @@ def test_small_files_do_not_cost_a_task_each(spark, tmp_path, measure):
     with measure() as work:
         assert stream_landing_files(session, folder, batches=1).count() == 400
     assert work["tasks"] < 150
+
+
+@pytest.fixture
+def many_keys(monkeypatch):
+    """Treat any set of keys as too large to broadcast."""
+    monkeypatch.setattr("marquee.operators.sieve.FEW_KEYS", 0)
+
+
+def test_rows_are_picked_exactly_and_the_others_stay_put(spark, measure, many_keys):
+    table = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("k"), "id")
+    keys = spark.range(0, 60_000, 100).select(F.nullif("id", F.lit(0)).cast("int").alias("k"))
+    with measure() as work:
+        picked = picked_by(table, keys.union(keys), ["k"])
+        assert_same_rows(picked, [(n, n) for n in range(100, 50_000, 100)])
+    assert work["rows_shuffled"] < 5000
+
+
+def test_a_batch_of_files_does_not_move_the_whole_manifest(spark, warehouse, tmp_path_factory):
+    landing = str(tmp_path_factory.mktemp("landing"))
+    archive = frame(spark, [("a.csv", NIGHT, "id,date\na,2025-01-01")], schemas.LANDING_FILES)
+    deliver(archive, landing)
+    name = F.sha2(F.col("id").cast("string"), 256)
+    entry = {"file_name": name, "landed_at": instant(NIGHT), "stored_as": name}
+    earlier = spark.range(30_000).withColumns(entry).drop("id")
+    earlier.write.parquet(f"{landing}/_manifest", "append")
+    with measured(spark, tmp_path_factory.mktemp("events")) as work:
+        files.load_files_into_raw(watch_lines(spark, landing), warehouse).awaitTermination()
+    assert work["bytes_collected"] + work["bytes_shuffled"] < 1_000_000
+    assert_same_rows(warehouse.raw_revenues.read().select("file_name", "id"), [("a.csv", "a")])
