@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import instant
+from marquee.jobs import ingest, refresh
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
@@ -14,7 +15,7 @@ from marquee.sources.scratch import materialize
 from marquee.streaming import files
 from marquee.streaming.queries import stream_landing_files
 from tests.compare import assert_same_rows
-from tests.rows import NIGHT, day, frame, write_folder
+from tests.rows import NIGHT, day, document, frame, write_folder
 from tests.work import measured
 
 
@@ -103,3 +104,32 @@ def test_a_batch_of_files_does_not_move_the_whole_manifest(spark, warehouse, tmp
         files.load_files_into_raw(watch_lines(spark, landing), warehouse).awaitTermination()
     assert work["bytes_collected"] + work["bytes_shuffled"] < 1_000_000
     assert_same_rows(warehouse.raw_revenues.read().select("file_name", "id"), [("a.csv", "a")])
+
+
+@pytest.fixture
+def built(spark, warehouse, history):
+    """A warehouse with the staging table and the marts of `history`."""
+    documents = [document(f"m{n}", f"Film {n}") for n in range(900)]
+    warehouse.movie_documents.append(frame(spark, documents, schemas.MOVIE_DOCUMENTS))
+    ingest.append_raw(warehouse, history, NIGHT)
+    refresh.set_up(warehouse, NIGHT)
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def restated(history):
+    """Later figures for all days of two releases, one with a movie and one without."""
+    later = {"revenue": F.lit("7777"), "ingestion_timestamp": instant(NIGHT.replace(hour=2))}
+    return materialize(history.where("title IN ('film 5', 'film 950')").withColumns(later))
+
+
+def test_amendments_are_applied_without_shuffling_the_table(spark, warehouse, measure, many_keys):
+    rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("k"), F.lit(1).alias("v"))
+    table = warehouse.table("numbers", schemas.declare(k=schemas.LONG, v=schemas.INT))
+    table.append(rows)
+    changes = rows.where("k IS NULL OR k < 200").withColumn("v", F.lit(2))
+    table.amend(changes.withColumn("change", F.expr("if(k >= 100, 'deleted', 'updated')")), ["k"])
+    expected = [(n or None, 2) for n in range(100)] + [(n, 1) for n in range(200, 50_000)]
+    with measure() as work:
+        assert_same_rows(table.read(), expected)
+    assert work["rows_shuffled"] < 5000
