@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import instant
-from marquee.jobs import ingest, refresh
+from marquee.jobs import ingest, refresh, staging
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
+from marquee.plans.staging import stage
 from marquee.sources.csv_files import deliver, watch_lines
 from marquee.sources.landing import FILES_PER_BATCH, batch_size
 from marquee.sources.scratch import materialize
@@ -133,3 +134,31 @@ def test_amendments_are_applied_without_shuffling_the_table(spark, warehouse, me
     with measure() as work:
         assert_same_rows(table.read(), expected)
     assert work["rows_shuffled"] < 5000
+
+
+def test_staging_shuffles_each_row_once_into_few_files(warehouse, history, measure, monkeypatch):
+    monkeypatch.setattr("marquee.operators.layout.ROWS_PER_TASK", 8000)
+    with measure() as work:
+        staging.rebuild_staging(history, warehouse, NIGHT)
+    assert work["rows_shuffled"] < 1.2 * history.count()
+    assert sum(map(len, warehouse.stage_revenue.file_sizes().values())) == 5 + 1
+    expected = stage(history)
+    assert_same_rows(warehouse.stage_revenue.read().select(expected.columns), expected)
+
+
+def test_staging_drops_the_copies_of_a_hot_key_before_it_shuffles(spark, warehouse, measure):
+    copies = spark.range(150_000).selectExpr("'a' id", "'2025-01-01' revenue_date", "id theaters")
+    with measure() as work:
+        staging.rebuild_staging(fitted_to(copies, schemas.RAW_REVENUES), warehouse, NIGHT)
+    assert work["rows_shuffled"] < 100
+    assert_same_rows(warehouse.stage_revenue.read().select("id", "theaters"), [("a", 99_999)])
+
+
+def test_a_change_of_columns_takes_no_shuffle(warehouse, history, measure):
+    table = warehouse.raw_revenues
+    older = schemas.declare(schemas.RAW_REVENUES, revenue_month=schemas.TEXT)
+    warehouse.table("raw_revenues", older, table.partitioning).append(history)
+    with measure() as work:
+        assert table.sync_schema().added == ["source_table", "file_name"]
+    assert work["rows_shuffled"] == 0
+    assert_same_rows(table.read().select(history.columns), history)
