@@ -1,4 +1,4 @@
-"""Three ways to bring the staging table up to date."""
+"""Ways to bring the staging table up to date."""
 
 from __future__ import annotations
 
@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.plans.staging import ROW_KEY, against_stored, stage_by_month
+from marquee.functions.dates import instant
+from marquee.operators.columns import fitted_to
+from marquee.plans.staging import ROW_KEY, against_stored, merged_by_month, stage_by_month
 from marquee.sources.scratch import materialize
-from marquee.sources.warehouse import Warehouse, stamped
+from marquee.sources.warehouse import LOAD_STAMP, Warehouse, stamped
 
 _COMPARED = ["original_title", "revenue", "theaters", "distributor"]
 
+# A load with so many rows and such a share of the table is cheaper to merge by rewriting the table.
+BULK_ROWS = 100_000
+_BULK_SHARE = 0.2
+
 
 def rebuild_staging(
     raw: DataFrame, warehouse: Warehouse, run_time: datetime, batch: str | None = None
@@ -38,6 +44,24 @@ def stage_new_days(raw: DataFrame, warehouse: Warehouse, run_time: datetime) ->
     table.append(stamped(new_days, run_time), dealt=True)
 
 
+def merge_in_bulk(loaded: DataFrame, warehouse: Warehouse, run_time: datetime, batch: str) -> bool:
+    """Rewrite the staging table with the named load if that is large, and tell whether it is.
+
+    A rewrite costs a bounded multiple of the load and leaves no amendments for reads to apply. A
+    replay of a load that went in this way changes nothing and gets the same answer.
+    """
+    table = warehouse.stage_revenue
+    if table.has_batch(batch):
+        return True
+    count = loaded.count()
+    if count < BULK_ROWS or count < _BULK_SHARE * table.stored_rows():
+        return False
+    stored = fitted_to(table.read(), table.schema).drop(table.partitioning.column)
+    merged = merged_by_month(loaded, stored, **{LOAD_STAMP: instant(run_time)})
+    table.replace(merged, batch, dealt=True)
+    return True
+
+
 def staged_batch(loaded: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Stage raw rows and hold them `against_stored` rows of their months."""
     table = warehouse.stage_revenue

@@ -44,6 +44,20 @@ def stage_by_month(raw: DataFrame) -> DataFrame:
     return typed(_latest_by_month(_reports(raw), RAW_RANK))
 
 
+def merged_by_month(raw: DataFrame, stored: DataFrame, **further: Column) -> DataFrame:
+    """`stage_by_month` together with `stored` rows, which stay as they are unless they are beaten.
+
+    The new rows get the `further` columns.
+    """
+    reports = _reports(raw).withColumnsRenamed(_STAGED_NAMES)
+    both = stored.withColumn("stored", F.lit(True)).unionByName(reports, allowMissingColumns=True)
+    completed = {
+        name: F.when(F.col("stored"), F.col(name)).otherwise(value)
+        for name, value in (_typed_columns() | further).items()
+    }
+    return _latest_by_month(both, [*STAGED_RANK, "stored"]).withColumns(completed).drop("stored")
+
+
 def _reports(raw: DataFrame) -> DataFrame:
     return raw.where(has_key()).select(*ROW_KEY, *RAW_RANK)
 

@@ -117,6 +117,12 @@ class StoredTable:
             for value, paths in self.folders().items()
         }
 
+    def stored_rows(self) -> int:
+        """The rows in the current files, amendments included. Only file footers are read."""
+        version = self._current()
+        folders = chain(*version.folders.values(), *version.amendments.values())
+        return self._scan(version, list(folders)).count()
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows: all, or those of some partitions, without opening any other."""
         version = self._current()

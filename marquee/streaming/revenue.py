@@ -2,6 +2,9 @@
 
 A stream that keeps totals writes them before the staging table. Until that last write the old
 staged rows are still there, so a replayed batch finds the same figures to take back.
+
+A batch that is a large share of the table, as in a backlog, is merged in bulk instead, and the
+totals are then added up afresh. Its replay finds the merge done and adds them up again.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.dates import monday_of, month_text, utc_now
 from marquee.jobs.incremental import renew
 from marquee.jobs.ingest import append_raw
-from marquee.jobs.staging import staged_batch
+from marquee.jobs.staging import merge_in_bulk, staged_batch
 from marquee.operators.joins import with_keys_in
 from marquee.operators.keyed import differences, upserted, with_differences
 from marquee.plans.dimensions import distributor_totals, release_totals
@@ -111,6 +114,9 @@ def keep_movie_weeks(
     staging, table = warehouse.stage_revenue, warehouse.movie_weeks
 
     def apply(rows: DataFrame, batch: str) -> None:
+        if merge_in_bulk(rows, warehouse, utc_now(), batch):
+            table.replace(movie_weeks(staging.read(), movies))
+            return
         changes, week_start = _changes(rows, warehouse), monday_of(F.col("revenue_date"))
         reported = old_and_new(changes, "clean_title", "revenue_date")
         weeks = reported.select("clean_title", week_start.alias("week_start"))

@@ -10,10 +10,11 @@ from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
 from marquee.plans.staging import stage
+from marquee.plans.weekly import movie_weeks
 from marquee.sources.csv_files import deliver, watch_lines
-from marquee.sources.landing import FILES_PER_BATCH, batch_size
+from marquee.sources.landing import FILES_PER_BATCH, batch_size, land, watch_landed
 from marquee.sources.scratch import materialize
-from marquee.streaming import files
+from marquee.streaming import files, revenue
 from marquee.streaming.queries import stream_landing_files
 from tests.compare import assert_same_rows
 from tests.rows import NIGHT, day, document, frame, write_folder
@@ -162,3 +163,37 @@ def test_a_change_of_columns_takes_no_shuffle(warehouse, history, measure):
         assert table.sync_schema().added == ["source_table", "file_name"]
     assert work["rows_shuffled"] == 0
     assert_same_rows(table.read().select(history.columns), history)
+
+
+@pytest.fixture
+def backlog(spark, history, restated, tmp_path, measure, monkeypatch, stopped_before):
+    """Stream half of `history`, a few restatements and all of it, with a stop before `victim`.
+
+    Returns the rows shuffled for each row of the last batch.
+    """
+    monkeypatch.setattr("marquee.jobs.staging.BULK_ROWS", 1000)
+
+    def run(start, victim):
+        def work_off():
+            start(watch_landed(spark, landing, history.schema, "parquet")).awaitTermination()
+
+        landing = str(tmp_path / "landing")
+        for rows in (history.where("revenue_date < '2025-01-30'"), restated):
+            land(rows, landing, "parquet")
+            work_off()
+        land(history, landing, "parquet")
+        with measure() as work:
+            with stopped_before(victim):
+                work_off()
+            work_off()
+        return work["rows_shuffled"] / history.count()
+
+    return run
+
+
+def test_a_backlog_of_weeks_is_merged_in_bulk(warehouse, history, restated, backlog):
+    movies = materialize(history.selectExpr("id AS imdb_id", "title AS clean_title").distinct())
+    table = warehouse.movie_weeks
+    assert backlog(lambda rows: revenue.keep_movie_weeks(rows, movies, warehouse), table) < 3.5
+    expected = movie_weeks(stage(history.union(restated)), movies)
+    assert_same_rows(table.read().select(expected.columns), expected)
