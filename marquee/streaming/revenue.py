@@ -77,12 +77,19 @@ def keep_distributor_totals(
     """
     staging, summaries = warehouse.stage_revenue, warehouse.release_months
     totals = warehouse.dim_distributors
-    if staging.exists() and not summaries.exists():
-        history = release_totals(staging.read(), F.col("revenue_month"))
+
+    def add_up_afresh() -> None:
+        history = materialize(release_totals(staging.read(), F.col("revenue_month")))
         totals.replace(stamped(distributor_totals(history), utc_now()))
         summaries.replace(history)
 
+    if staging.exists() and not summaries.exists():
+        add_up_afresh()
+
     def apply(rows: DataFrame, batch: str) -> None:
+        if merge_in_bulk(rows, warehouse, utc_now(), batch):
+            add_up_afresh()
+            return
         month = month_text(F.col("revenue_date"))
         changes = _changes(rows, warehouse).withColumn("revenue_month", month)
         months = staging.partitions_of(changes)

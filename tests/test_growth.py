@@ -9,6 +9,7 @@ from marquee.jobs import ingest, refresh, staging
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
+from marquee.plans.dimensions import distributor_dimension
 from marquee.plans.staging import stage
 from marquee.plans.weekly import movie_weeks
 from marquee.sources.csv_files import deliver, watch_lines
@@ -197,3 +198,10 @@ def test_a_backlog_of_weeks_is_merged_in_bulk(warehouse, history, restated, back
     assert backlog(lambda rows: revenue.keep_movie_weeks(rows, movies, warehouse), table) < 3.5
     expected = movie_weeks(stage(history.union(restated)), movies)
     assert_same_rows(table.read().select(expected.columns), expected)
+
+
+def test_a_backlog_of_distributor_totals_is_merged_in_bulk(warehouse, history, restated, backlog):
+    table = warehouse.dim_distributors
+    assert backlog(lambda rows: revenue.keep_distributor_totals(rows, warehouse), table) < 3
+    expected = distributor_dimension(stage(history.union(restated)))
+    assert_same_rows(table.read().select(expected.columns), expected)
