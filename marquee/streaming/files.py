@@ -41,7 +41,7 @@ def load_files_into_staging(
 
     def apply(rows: DataFrame, batch: str) -> None:
         reports = _accepted(rows, batch, warehouse)
-        stage_batch(reports.withColumnRenamed("landed_at", "ingestion_timestamp"), warehouse)
+        stage_batch(reports.withColumnRenamed("landed_at", "ingestion_timestamp"), warehouse, batch)
 
     tables = ["stage_revenue", "quarantine"]
     return start("files_into_staging", lines, apply, warehouse, tables, every)

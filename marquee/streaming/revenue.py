@@ -52,16 +52,17 @@ def _changes(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return staged_batch(raw, warehouse, utc_now()).where("wins")
 
 
-def stage_batch(raw: DataFrame, warehouse: Warehouse) -> None:
+def stage_batch(raw: DataFrame, warehouse: Warehouse, batch: str) -> None:
     """Merge raw rows into the staging table, where the newer report wins."""
-    warehouse.stage_revenue.upsert(_changes(raw, warehouse), ROW_KEY)
+    if not merge_in_bulk(raw, warehouse, utc_now(), batch):
+        warehouse.stage_revenue.upsert(_changes(raw, warehouse), ROW_KEY)
 
 
 def keep_staging(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the staging table current, with late rows and restatements applied."""
 
     def apply(rows: DataFrame, batch: str) -> None:
-        stage_batch(rows, warehouse)
+        stage_batch(rows, warehouse, batch)
 
     return start("staging", raw, apply, warehouse, ["stage_revenue"], every)
 

@@ -205,3 +205,12 @@ def test_a_backlog_of_distributor_totals_is_merged_in_bulk(warehouse, history, r
     assert backlog(lambda rows: revenue.keep_distributor_totals(rows, warehouse), table) < 3
     expected = distributor_dimension(stage(history.union(restated)))
     assert_same_rows(table.read().select(expected.columns), expected)
+
+
+def test_a_backlog_is_staged_in_bulk_and_keeps_unbeaten_rows(warehouse, history, restated, backlog):
+    table = warehouse.stage_revenue
+    assert backlog(lambda rows: revenue.keep_staging(rows, warehouse), table) < 3.5
+    expected = stage(history.union(restated))
+    assert_same_rows(table.read().select(expected.columns), expected)
+    by_load = table.read().groupBy("loaded_at").count().drop("loaded_at")
+    assert_same_rows(by_load, [(19_960,), (80,), (19_960,)])
