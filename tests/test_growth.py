@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import instant
-from marquee.jobs import ingest, refresh, staging
+from marquee.jobs import incremental, ingest, refresh, staging
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
+from marquee.plans.daily import daily_fact
 from marquee.plans.dimensions import distributor_dimension
 from marquee.plans.staging import stage
 from marquee.plans.weekly import movie_weeks
@@ -214,3 +215,13 @@ def test_a_backlog_is_staged_in_bulk_and_keeps_unbeaten_rows(warehouse, history,
     assert_same_rows(table.read().select(expected.columns), expected)
     by_load = table.read().groupBy("loaded_at").count().drop("loaded_at")
     assert_same_rows(by_load, [(19_960,), (80,), (19_960,)])
+
+
+def test_a_daily_update_moves_only_the_touched_series(built, history, restated, measure, many_keys):
+    staging.merge_into_staging(restated, built, NIGHT)
+    movies = built.dim_movies.read()
+    with measure() as work:
+        incremental.update_daily_fact(restated, movies, built, NIGHT)
+    assert work["rows_shuffled"] < history.count() / 2
+    expected = daily_fact(built.stage_revenue.read(), movies)
+    assert_same_rows(built.daily_fact.read().select(expected.columns), expected)
