@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import instant
-from marquee.jobs import incremental, ingest, refresh, staging
+from marquee.jobs import incremental, ingest, marts, refresh, staging
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
@@ -16,6 +16,7 @@ from marquee.plans.weekly import movie_weeks
 from marquee.sources.csv_files import deliver, watch_lines
 from marquee.sources.landing import FILES_PER_BATCH, batch_size, land, watch_landed
 from marquee.sources.scratch import materialize
+from marquee.sources.warehouse import stamped
 from marquee.streaming import files, revenue
 from marquee.streaming.queries import stream_landing_files
 from tests.compare import assert_same_rows
@@ -225,3 +226,13 @@ def test_a_daily_update_moves_only_the_touched_series(built, history, restated,
     assert work["rows_shuffled"] < history.count() / 2
     expected = daily_fact(built.stage_revenue.read(), movies)
     assert_same_rows(built.daily_fact.read().select(expected.columns), expected)
+
+
+def test_daily_keys_are_added_after_the_last_shuffle(built, measure):
+    expected = daily_fact(built.stage_revenue.read(), built.dim_movies.read())
+    with measure() as whole_rows:
+        built.daily_fact.replace(stamped(expected, NIGHT))
+    with measure() as work:
+        marts.build_marts(built, NIGHT, only="daily_fact")
+    assert work["bytes_shuffled"] < 0.7 * whole_rows["bytes_shuffled"]
+    assert_same_rows(built.daily_fact.read().select(expected.columns), expected)
