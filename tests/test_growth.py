@@ -12,7 +12,7 @@ from marquee.operators.sieve import picked_by
 from marquee.plans.daily import daily_fact
 from marquee.plans.dimensions import distributor_dimension
 from marquee.plans.staging import stage
-from marquee.plans.weekly import movie_weeks
+from marquee.plans.weekly import movie_weeks, weekly_fact, weekly_rollup
 from marquee.sources.csv_files import deliver, watch_lines
 from marquee.sources.landing import FILES_PER_BATCH, batch_size, land, watch_landed
 from marquee.sources.scratch import materialize
@@ -236,3 +236,13 @@ def test_daily_keys_are_added_after_the_last_shuffle(built, measure):
         marts.build_marts(built, NIGHT, only="daily_fact")
     assert work["bytes_shuffled"] < 0.7 * whole_rows["bytes_shuffled"]
     assert_same_rows(built.daily_fact.read().select(expected.columns), expected)
+
+
+def test_weekly_keys_are_added_after_the_last_shuffle(built, measure):
+    expected = weekly_fact(weekly_rollup(built.stage_revenue.read(), built.dim_movies.read()))
+    with measure() as whole_rows:
+        built.weekly_fact.replace(stamped(expected, NIGHT))
+    with measure() as work:
+        marts.build_marts(built, NIGHT, only="weekly_fact")
+    assert work["bytes_shuffled"] < 0.9 * whole_rows["bytes_shuffled"]
+    assert_same_rows(built.weekly_fact.read().select(expected.columns), expected)
