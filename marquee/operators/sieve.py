@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.columns import computed_once
 from marquee.operators.joins import join_alike, join_skewed, with_keys_in
+from marquee.sources.scratch import materialize
 
 # So many keys are broadcast as they are.
 FEW_KEYS = 10_000
@@ -60,3 +61,13 @@ def left_by(table: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame
     marked = _marked(table, keys, count)
     cleared = join_alike(marked.where("_passes"), keys, key, "left_anti")
     return marked.where("NOT _passes").union(cleared).drop("_passes")
+
+
+def possible_copies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that equals another in `columns`, and a few that do not; a null equals a null.
+
+    Only a 64-bit hash of each row is shuffled. The caller compares the rows that are left.
+    """
+    hashed = table.withColumn("_hash", F.xxhash64(*columns))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return _marked(hashed, repeated, repeated.count()).where("_passes").drop("_hash", "_passes")

@@ -13,6 +13,8 @@ from pyspark.sql.types import NumericType
 
 from marquee import schemas
 from marquee.operators.joins import join_skewed
+from marquee.operators.sieve import possible_copies
+from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -117,6 +119,9 @@ def failing_rows(check: Check, tables: Tables) -> DataFrame:
     rows = tables[check.table]
     if check.rule in _ROW_RULES:
         return rows.where(_ROW_RULES[check.rule](check.column))
+    if check.rule == "unique":
+        rows = materialize(possible_copies(rows.where(F.isnotnull(check.column)), [check.column]))
+        tables = {check.table: rows}
     return join_skewed(rows, _failing_values(check, tables), [check.column], "left_semi")
 
 

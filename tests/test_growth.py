@@ -13,6 +13,7 @@ from marquee.plans.daily import daily_fact
 from marquee.plans.dimensions import distributor_dimension
 from marquee.plans.staging import stage
 from marquee.plans.weekly import movie_weeks, weekly_fact, weekly_rollup
+from marquee.quality.checks import Check, failing_rows
 from marquee.sources.csv_files import deliver, watch_lines
 from marquee.sources.landing import FILES_PER_BATCH, batch_size, land, watch_landed
 from marquee.sources.scratch import materialize
@@ -246,3 +247,12 @@ def test_weekly_keys_are_added_after_the_last_shuffle(built, measure):
         marts.build_marts(built, NIGHT, only="weekly_fact")
     assert work["bytes_shuffled"] < 0.9 * whole_rows["bytes_shuffled"]
     assert_same_rows(built.weekly_fact.read().select(expected.columns), expected)
+
+
+def test_only_rows_that_may_repeat_a_key_are_compared(spark, measure):
+    key = F.when(F.col("id") < 40_050, F.md5((F.col("id") % 40_000).cast("string")))
+    rows = spark.range(40_060).withColumn("key", key)
+    with measure() as work:
+        failing = failing_rows(Check("rows", "key", "unique"), {"rows": rows}).select("id")
+        assert_same_rows(failing, [(n,) for n in (*range(50), *range(40_000, 40_050))])
+    assert work["bytes_shuffled"] < 20 * 40_000
