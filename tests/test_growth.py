@@ -256,3 +256,13 @@ def test_only_rows_that_may_repeat_a_key_are_compared(spark, measure):
         failing = failing_rows(Check("rows", "key", "unique"), {"rows": rows}).select("id")
         assert_same_rows(failing, [(n,) for n in (*range(50), *range(40_000, 40_050))])
     assert work["bytes_shuffled"] < 20 * 40_000
+
+
+def test_the_manifest_counts_keys_without_shuffling_them(built, measure):
+    fact = built.daily_fact
+    fact.append(fact.read(["2025-01"]).limit(7))
+    with measure() as work:
+        entries = marts.manifest(built).collect()
+    counts = [tuple(row[1:4]) for row in entries if row.table_name == "daily_fact"]
+    assert_same_rows(counts, [("2025-01", 22_007, 22_000), ("2025-02", 18_000, 18_000)])
+    assert work["bytes_shuffled"] < 20 * sum(row.row_count for row in entries)
