@@ -266,3 +266,13 @@ def test_the_manifest_counts_keys_without_shuffling_them(built, measure):
     counts = [tuple(row[1:4]) for row in entries if row.table_name == "daily_fact"]
     assert_same_rows(counts, [("2025-01", 22_007, 22_000), ("2025-02", 18_000, 18_000)])
     assert work["bytes_shuffled"] < 20 * sum(row.row_count for row in entries)
+
+
+def test_a_weekly_update_moves_only_the_touched_movies(built, restated, measure):
+    staging.merge_into_staging(restated, built, NIGHT)
+    movies = built.dim_movies.read()
+    with measure() as work:
+        incremental.update_weekly_fact(restated, movies, built, NIGHT)
+    assert work["rows_shuffled"] < built.weekly_fact.read().count()
+    expected = weekly_fact(weekly_rollup(built.stage_revenue.read(), movies))
+    assert_same_rows(built.weekly_fact.read().select(expected.columns), expected)
