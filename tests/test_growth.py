@@ -276,3 +276,14 @@ def test_a_weekly_update_moves_only_the_touched_movies(built, restated, measure)
     assert work["rows_shuffled"] < built.weekly_fact.read().count()
     expected = weekly_fact(weekly_rollup(built.stage_revenue.read(), movies))
     assert_same_rows(built.weekly_fact.read().select(expected.columns), expected)
+
+
+def test_a_backfill_leaves_the_raw_table_in_place(warehouse, history, restated, measure, many_keys):
+    ingest.append_raw(warehouse, history, NIGHT)
+    marks = frame(warehouse.spark, [("main", NIGHT, 1)], schemas.INGESTION_LOG)
+    warehouse.ingestion_log.append(marks)
+    rows = restated.union(history.where("title = 'film 6'")).drop("ingestion_timestamp")
+    with measure() as work:
+        found = ingest.backfill(rows.withColumn("source_table", F.lit("main")), warehouse, NIGHT)
+    assert work["rows_shuffled"] < history.count() / 10
+    assert_same_rows(found.groupBy("kind").count(), [("restated", 80)])
