@@ -12,6 +12,7 @@ from marquee.functions.titles import lookup_title
 from marquee.operators.keyed import latest
 from marquee.operators.layout import dealt_evenly
 from marquee.operators.ordering import CROWDED_ABOVE
+from marquee.operators.sieve import picked_by
 
 ROW_KEY = ["id", "revenue_date"]
 
@@ -88,7 +89,7 @@ def _typed_columns() -> dict[str, Column]:
 
 def against_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to staged rows the `old` row of their key, if any, and whether the new one `wins`."""
-    rivals = stored.join(batch.select(ROW_KEY), ROW_KEY, "left_semi")
+    rivals = picked_by(stored, batch, ROW_KEY)
     old = rivals.select(*ROW_KEY, F.struct("*").alias("old"))
     old_rank = F.struct(*(F.col("old")[name].alias(name) for name in STAGED_RANK))
     wins = F.isnull("old") | (F.struct(*STAGED_RANK) > old_rank)

@@ -287,3 +287,11 @@ def test_a_backfill_leaves_the_raw_table_in_place(warehouse, history, restated,
         found = ingest.backfill(rows.withColumn("source_table", F.lit("main")), warehouse, NIGHT)
     assert work["rows_shuffled"] < history.count() / 10
     assert_same_rows(found.groupBy("kind").count(), [("restated", 80)])
+
+
+def test_a_merge_leaves_staging_in_place(warehouse, history, restated, measure, many_keys):
+    staging.rebuild_staging(history, warehouse, NIGHT)
+    with measure() as work:
+        changes = staging.merge_into_staging(restated, warehouse, NIGHT)
+    assert work["rows_shuffled"] < history.count() / 10
+    assert_same_rows(changes.groupBy("change").count(), [("updated", 80)])
