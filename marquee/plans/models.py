@@ -14,12 +14,13 @@ from marquee.functions.titles import movie_title
 from marquee.operators.joins import with_keys_in
 from marquee.plans.daily import daily_fact, linked_revenue
 from marquee.plans.dimensions import date_dimension, distributor_dimension, movie_dimension
-from marquee.plans.staging import stage
+from marquee.plans.staging import stage, stage_by_month
 from marquee.plans.weekly import weekly_fact, weekly_rollup
 from marquee.session import side_by_side, size_shuffles
 from marquee.sources.files import Location
 from marquee.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from marquee.sources.scratch import materialize
+from marquee.sources.table import CODEC
 from marquee.sources.warehouse import Warehouse
 
 
@@ -51,7 +52,7 @@ class Models:
         if self.is_stored:
             return self._warehouse.stored(name).read().select(schema.names)
         rows = derive().select(schema.names)
-        return materialize(rows) if self._reuse else rows
+        return materialize(rows, CODEC) if self._reuse else rows
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -71,7 +72,8 @@ class Models:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return self._model("stage_revenue", schemas.STAGE_REVENUE, lambda: stage(self.raw))
+        derive = stage_by_month if self._reuse else stage
+        return self._model("stage_revenue", schemas.STAGE_REVENUE, lambda: derive(self.raw))
 
     @cached_property
     def dates(self) -> DataFrame:

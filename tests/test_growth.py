@@ -11,6 +11,7 @@ from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
 from marquee.plans.daily import daily_fact
 from marquee.plans.dimensions import distributor_dimension
+from marquee.plans.models import Models
 from marquee.plans.staging import stage
 from marquee.plans.weekly import movie_weeks, weekly_fact, weekly_rollup
 from marquee.quality.checks import Check, failing_rows
@@ -20,7 +21,7 @@ from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import stamped
 from marquee.streaming import files, revenue
 from marquee.streaming.queries import stream_landing_files
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import NIGHT, day, document, frame, write_folder
 from tests.work import measured
 
@@ -295,3 +296,18 @@ def test_a_merge_leaves_staging_in_place(warehouse, history, restated, measure,
         changes = staging.merge_into_staging(restated, warehouse, NIGHT)
     assert work["rows_shuffled"] < history.count() / 10
     assert_same_rows(changes.groupBy("change").count(), [("updated", 80)])
+
+
+@pytest.fixture(scope="module")
+def data_folder(history, tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("data"), raw_revenues=rows_of(history))
+
+
+def test_reused_models_are_stored_compactly(spark, data_folder, measure):
+    with measure() as plain:
+        models = Models(spark, data_folder)
+        expected = materialize(daily_fact(materialize(models.staged), models.movies))
+    with measure() as work:
+        daily = Models(spark, data_folder, reuse=True).daily
+    assert work["bytes_written"] < 0.75 * plain["bytes_written"]
+    assert_same_rows(daily, expected)
