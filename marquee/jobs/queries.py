@@ -184,7 +184,7 @@ def daily_fact(
     """Write the daily fact by month and return it."""
     staged, movies = Models(spark, folder, reuse=True).staged_and_movies()
     table = Warehouse.scratch(spark).daily_fact
-    table.replace(stamped(daily.daily_fact(staged, movies), run_time))
+    table.replace(stamped(daily.daily_fact(staged, movies, by_month=True), run_time), dealt=True)
     return table.read().select(schemas.DAILY_FACT.names)
 
 

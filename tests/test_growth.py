@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import instant
-from marquee.jobs import incremental, ingest, marts, refresh, staging
+from marquee.jobs import incremental, ingest, marts, queries, refresh, staging
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
@@ -21,7 +21,7 @@ from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import stamped
 from marquee.streaming import files, revenue
 from marquee.streaming.queries import stream_landing_files
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 from tests.rows import NIGHT, day, document, frame, write_folder
 from tests.work import measured
 
@@ -311,3 +311,13 @@ def test_reused_models_are_stored_compactly(spark, data_folder, measure):
         daily = Models(spark, data_folder, reuse=True).daily
     assert work["bytes_written"] < 0.75 * plain["bytes_written"]
     assert_same_rows(daily, expected)
+
+
+def test_the_daily_fact_query_shuffles_no_keys(spark, warehouse, data_folder, measure):
+    with measure() as whole_rows:
+        staged, movies = Models(spark, data_folder, reuse=True).staged_and_movies()
+        warehouse.daily_fact.replace(stamped(daily_fact(staged, movies), NIGHT))
+    with measure() as work:
+        fact = queries.daily_fact(spark, data_folder)
+    assert work["bytes_shuffled"] < 0.8 * whole_rows["bytes_shuffled"]
+    assert_matches_statement(fact, "daily_fact", data_folder)
