@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.jobs.ingest import INGEST_PREFIX
+from marquee.operators.sieve import surplus_rows
 from marquee.sources.table import StoredTable
 from marquee.sources.warehouse import Warehouse
 
@@ -74,17 +75,16 @@ def compact_raw(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> DataFrame
     files = warehouse.spark.createDataFrame(
         counts, "revenue_month string, files_before long, files_after long"
     )
-    loads = (
-        raw.read()
-        .groupBy("revenue_month", *schemas.RAW_REVENUES.names)
-        .count()
-        .groupBy("revenue_month", "ingestion_timestamp")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct"))
-    )
-    months = loads.groupBy("revenue_month").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("distinct").alias("distinct_rows"),
-        F.count("ingestion_timestamp").alias("load_count"),
+    rows = raw.read()
+    months = rows.groupBy("revenue_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("ingestion_timestamp").alias("load_count"),
         F.max("ingestion_timestamp").alias("last_loaded"),
     )
-    return months.join(files, "revenue_month")
+    copies = surplus_rows(rows, ["revenue_month"], schemas.RAW_REVENUES.names)
+    distinct = (F.col("row_count") - F.zeroifnull("surplus")).alias("distinct_rows")
+    return (
+        months.join(copies, "revenue_month", "left")
+        .select("revenue_month", "row_count", distinct, "load_count", "last_loaded")
+        .join(files, "revenue_month")
+    )

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from marquee.operators.columns import fitted_to
 from marquee.operators.keyed import latest
+from marquee.operators.layout import alike_together
 from marquee.operators.sieve import left_by
 from marquee.schemas import LONG, TEXT, declare
 from marquee.sources.files import Location, OwnFolders
@@ -43,11 +44,13 @@ class Partitioning:
     """A partition column with few, never null values, and how to derive it if rows lack it.
 
     Files are sorted by `clustered_by`, which lets a filter on that column skip most of their pages.
+    Rows with one value of `alike_by` repeat most others, so they are shuffled side by side.
     """
 
     column: str
     clustered_by: str
     derive: Callable[[], Column] | None = None
+    alike_by: str | None = None
 
 
 class SchemaChange(NamedTuple):
@@ -392,7 +395,7 @@ class StoredTable:
         rows = self._derive(rows).select(schema.names).to(schema)
         if self.partitioning:
             column = self.partitioning.column
-            spread = rows if dealt else _spread(rows, column, files)
+            spread = rows if dealt else _spread(rows, self.partitioning, files)
             ordered = spread.sortWithinPartitions(column, self.partitioning.clustered_by)
             ordered.write.partitionBy(column).parquet(self._resolve(folder), compression=CODEC)
             names = Location(self.spark, self._resolve(folder)).matches(f"{column}=*")
@@ -409,8 +412,11 @@ def _of(listing: dict[str, list[str]], entries: Collection[str]) -> list[str]:
     return [folder for entry in entries for folder in listing.get(entry, [])]
 
 
-def _spread(rows: DataFrame, column: str, files: dict[str, int] | None) -> DataFrame:
+def _spread(rows: DataFrame, partitioning: Partitioning, files: dict[str, int] | None) -> DataFrame:
     """Give a small partition one task and a large one many: as `files` says, or by rebalancing."""
+    column = partitioning.column
+    if partitioning.alike_by:
+        rows = alike_together(rows, partitioning.alike_by)
     if not files:
         return rows.hint("rebalance", column)
     counts = F.create_map(*map(F.lit, chain.from_iterable(files.items())))

@@ -54,7 +54,7 @@ class Warehouse:
 
         # A raw row also tells which source table or file brought it, where that is known.
         raw = declare(schemas.RAW_REVENUES, source_table=TEXT, file_name=TEXT)
-        self.raw_revenues = self._monthly("raw_revenues", raw, "revenue_date", "revenue_date")
+        self.raw_revenues = self._monthly("raw_revenues", raw, "revenue_date", "revenue_date", "id")
         self.ingestion_log = self.table("ingestion_log", schemas.INGESTION_LOG)
         self.quarantine = self.table("quarantine", declare(schemas.QUARANTINE, _STAMP))
 
@@ -136,9 +136,16 @@ class Warehouse:
         """Where the named stream keeps its progress, next to the tables it writes."""
         return f"{self.root}/_streams/{stream}"
 
-    def _monthly(self, name: str, schema: StructType, day: str, clustered_by: str) -> StoredTable:
+    def _monthly(
+        self,
+        name: str,
+        schema: StructType,
+        day: str,
+        clustered_by: str,
+        alike_by: str | None = None,
+    ) -> StoredTable:
         def month() -> Column:
             return F.coalesce(month_text(F.col(day)), F.lit(UNDATED))
 
-        by_month = Partitioning("revenue_month", clustered_by, month)
+        by_month = Partitioning("revenue_month", clustered_by, month, alike_by)
         return self.table(name, declare(schema, revenue_month=TEXT), by_month)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.dates import instant
-from marquee.jobs import incremental, ingest, marts, queries, refresh, staging
+from marquee.jobs import incremental, ingest, marts, queries, refresh, staging, upkeep
 from marquee.jobs.fetch import ask, fetch_metadata
 from marquee.operators.columns import fitted_to
 from marquee.operators.sieve import picked_by
@@ -321,3 +321,12 @@ def test_the_daily_fact_query_shuffles_no_keys(spark, warehouse, data_folder, me
         fact = queries.daily_fact(spark, data_folder)
     assert work["bytes_shuffled"] < 0.8 * whole_rows["bytes_shuffled"]
     assert_matches_statement(fact, "daily_fact", data_folder)
+
+
+def test_compaction_shuffles_little_of_each_row(warehouse, history, measure):
+    with measure() as work:
+        for rows in (history, history.where("title = 'film 6'")):
+            ingest.append_raw(warehouse, rows, NIGHT)
+        months = rows_of(upkeep.compact_raw(warehouse).select("row_count", "distinct_rows"))
+    assert_same_rows(months, [(22_022, 22_000), (18_018, 18_000)])
+    assert work["bytes_shuffled"] < 80 * history.count()
