@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import read_decimal, read_int
-from marquee.operators.joins import join_skewed
 from marquee.operators.keyed import latest
 from marquee.operators.ordering import cumulative_counts, quantile
+from marquee.operators.sieve import possible_copies
 from marquee.plans.staging import RAW_RANK, ROW_KEY, has_key
 from marquee.schemas import MONEY_TOTAL
-from marquee.sources.scratch import materialize
 
 _FIGURES = ["title", "revenue", "theaters", "distributor"]
 
@@ -19,10 +18,8 @@ _FIGURES = ["title", "revenue", "theaters", "distributor"]
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """The release days with several raw rows, as 'copy', 'conflict' (in one load) or 'restated'.
 
-    Few keys repeat, so they are found by a count on the key alone before versions are compared.
+    Few keys repeat, so only the rows whose key may repeat are shuffled to compare their versions.
     """
-    keyed = raw.where(has_key())
-    repeated = materialize(keyed.groupBy(ROW_KEY).count().where(F.col("count") > 1))
     revenue = read_decimal(F.col("revenue"))
     kind = (
         F.when(F.col("version_count") == 1, "copy")
@@ -30,7 +27,7 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
         .otherwise("restated")
     )
     return (
-        join_skewed(keyed, repeated, ROW_KEY, "left_semi")
+        possible_copies(raw.where(has_key()), ROW_KEY)
         .groupBy(*ROW_KEY, "ingestion_timestamp", *_FIGURES)
         .count()
         .groupBy(ROW_KEY)
@@ -41,6 +38,7 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*_FIGURES)).alias("version_count"),
             (F.max(revenue) - F.min(revenue)).cast(MONEY_TOTAL).alias("revenue_spread"),
         )
+        .where(F.col("row_count") > 1)
         .withColumn("kind", kind)
         .select(*ROW_KEY, "row_count", "load_count", "version_count", "kind", "revenue_spread")
     )

@@ -15,6 +15,7 @@ from marquee.plans.models import Models
 from marquee.plans.staging import stage
 from marquee.plans.weekly import movie_weeks, weekly_fact, weekly_rollup
 from marquee.quality.checks import Check, failing_rows
+from marquee.quality.raw_audit import repeated_keys
 from marquee.sources.csv_files import deliver, watch_lines
 from marquee.sources.landing import FILES_PER_BATCH, batch_size, land, watch_landed
 from marquee.sources.scratch import materialize
@@ -330,3 +331,10 @@ def test_compaction_shuffles_little_of_each_row(warehouse, history, measure):
         months = rows_of(upkeep.compact_raw(warehouse).select("row_count", "distinct_rows"))
     assert_same_rows(months, [(22_022, 22_000), (18_018, 18_000)])
     assert work["bytes_shuffled"] < 80 * history.count()
+
+
+def test_repeated_keys_are_found_without_shuffling_the_others(history, restated, measure):
+    with measure() as work:
+        kinds = rows_of(repeated_keys(history.union(restated)).groupBy("kind", "row_count").count())
+    assert kinds == [("restated", 2, 80)]
+    assert work["rows_shuffled"] < 1.3 * history.count()
